@@ -119,6 +119,22 @@ def _trim_and_coerce(rows: DataFrame) -> DataFrame:
     return rows.withColumns(out)
 
 
+def line_key(rows: DataFrame) -> F.Column:
+    """A 256-bit digest of a dated row's comparison key, for deduplication across runs.
+
+    Rows equal by the ``clean_sales`` rule get the same key.  Stored next to the
+    clean fact so later arrivals can be checked without the original text.
+    """
+    keys = _dedup_keys(rows)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[v.alias(k) for k, v in keys.items()])), 256))
+
+
+def finish_clean(rows: DataFrame, extra=()) -> DataFrame:
+    """Trim text, coerce numbers and fill profit and discount of deduplicated rows."""
+    cleaned = fill_defaults(_trim_and_coerce(rows))
+    return cleaned.select(*[F.col(c).cast(t).alias(c) for c, t in ORDER_LINE_COLUMNS], *extra)
+
+
 def clean_sales(rows: DataFrame, keep_source: bool = False) -> DataFrame:
     """Type and clean text rows of the landing files.
 
