@@ -38,8 +38,10 @@ def field_value(lines: DataFrame, field: str) -> Column | None:
 
 def apply_slicers(lines: DataFrame, filters: DataFrame, broadcast_rows: int = BROADCAST_SELECTION_ROWS) -> DataFrame:
     """One row per (view, passing line): ``view_id`` followed by the line's columns."""
-    filters = filters.select("view_id", "field", "value").where(
-        F.col("view_id").isNotNull() & F.col("field").isNotNull() & F.col("value").isNotNull()
+    filters = (
+        filters.select("view_id", "field", "value")
+        .where(F.col("view_id").isNotNull() & F.col("field").isNotNull() & F.col("value").isNotNull())
+        .distinct()
     )
     n_rows = filters.count()
     small = n_rows <= broadcast_rows
