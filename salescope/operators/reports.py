@@ -47,7 +47,13 @@ def pick_column(df: DataFrame, candidates) -> str | None:
 
 
 def with_margin(lines: DataFrame) -> DataFrame:
-    """Adds the line margin in hundredths of a percent, the base of mean margins."""
+    """Adds the line margin in hundredths of a percent, the base of mean margins.
+
+    Kept when already present, so it can be computed once before lines are
+    multiplied (for example once per saved view).
+    """
+    if M_UNITS in lines.columns:
+        return lines
     return lines.withColumn(M_UNITS, margin_units())
 
 

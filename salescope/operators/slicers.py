@@ -5,11 +5,13 @@ field the view names, its value is one of the selected ones (OR within a
 field, AND across fields).  ``order_year`` compares the four-digit year of
 ``order_date``; other fields compare the column of that name exactly.
 
-Plan: for each field named by any view, one left hash join of the lines with
-the selections of that field (value -> the views selecting it, each with the
-number of fields the view names).  A view passes when it is found in as many
-field joins as it names fields.  The selection table is broadcast only after
-its row count is checked; above the limit the same joins run as shuffle joins.
+Plan: views are numbered and the selections folded into one small table,
+(field, value) -> bit mask of the views selecting it, checkpointed.  For each
+field, one left hash join of the lines with that field's masks; views that do
+not name the field pass it anyway.  The AND of the per-field masks is the set
+of views the line passes, computed with native integer operations inside
+whole-stage code generation.  The mask table is broadcast only after its row
+count is checked; above the limit the same joins run as shuffle joins.
 Lines are never regrouped or paired with views they do not match.
 """
 
@@ -22,9 +24,12 @@ from salescope.functions.dates import year_month, year_text
 from salescope.operators.measures import margin_of
 from salescope.operators.reports import regional_analysis
 from salescope.functions.numeric import distinct_with_null
+from salescope.session import work_dir
 
 # Selections up to this many rows are broadcast to every task.
 BROADCAST_SELECTION_ROWS = 200_000
+# Views are numbered 0..V-1 and packed 64 to a bit mask (a BIGINT).
+VIEWS_PER_MASK = 64
 
 
 def field_value(lines: DataFrame, field: str) -> Column | None:
@@ -36,45 +41,73 @@ def field_value(lines: DataFrame, field: str) -> Column | None:
     return None
 
 
+def _bit(idx: Column) -> Column:
+    """The view's bit inside its 64-bit mask."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (idx % VIEWS_PER_MASK).cast("int"))
+
+
 def apply_slicers(lines: DataFrame, filters: DataFrame, broadcast_rows: int = BROADCAST_SELECTION_ROWS) -> DataFrame:
-    """One row per (view, passing line): ``view_id`` followed by the line's columns."""
+    """One row per (view, passing line): ``view_id`` followed by the line's columns.
+
+    Views are numbered and packed into 64-bit masks.  For each field, a hash
+    join gives the mask of views selecting the line's value; views that do
+    not name the field always pass it.  The AND over fields is the mask of
+    views the line passes, computed with native integer operations.
+    """
+    spark = lines.sparkSession
     filters = (
         filters.select("view_id", "field", "value")
         .where(F.col("view_id").isNotNull() & F.col("field").isNotNull() & F.col("value").isNotNull())
         .distinct()
     )
-    n_rows = filters.count()
-    small = n_rows <= broadcast_rows
-    fields = [r[0] for r in filters.select("field").distinct().collect()]
-    per_view = filters.groupBy("view_id").agg(F.count_distinct("field").alias("n_fields"))
-    selections = filters.join(per_view, "view_id").select(
-        "field", "value", F.struct("view_id", "n_fields").alias("v")
+    view_ids = [r[0] for r in filters.select("view_id").distinct().orderBy("view_id").collect()]
+    if not view_ids:
+        return lines.select(F.lit(None).cast("bigint").alias("view_id"), *lines.columns).where(F.lit(False))
+    index = spark.createDataFrame(list(enumerate(view_ids)), "idx int, view_id bigint")
+    chunks = (len(view_ids) + VIEWS_PER_MASK - 1) // VIEWS_PER_MASK
+    indexed = filters.join(F.broadcast(index), "view_id").withColumn(
+        "chunk", (F.col("idx") / VIEWS_PER_MASK).cast("int")
     )
+    masks = indexed.groupBy("field", "value", "chunk").agg(F.bit_or(_bit(F.col("idx"))).alias("mask"))
+    work_dir(spark)
+    masks = masks.checkpoint(eager=True)
+    small = masks.count() <= broadcast_rows
+    named = {
+        (r["field"], r["chunk"]): r["mask"]
+        for r in indexed.select("field", "chunk", "idx").distinct()
+        .groupBy("field", "chunk")
+        .agg(F.bit_or(_bit(F.col("idx"))).alias("mask"))
+        .collect()
+    }
+    fields = sorted({f for f, _ in named})
     df = lines
-    hit_cols = []
-    for i, field in enumerate(sorted(fields)):
+    passes = [None] * chunks
+    for i, field in enumerate(fields):
         value = field_value(lines, field)
-        if value is None:
-            continue
-        sel = (
-            selections.where(F.col("field") == F.lit(field))
-            .groupBy("value")
-            .agg(F.collect_list("v").alias(f"_views{i}"))
-            .withColumnRenamed("value", f"_value{i}")
-        )
-        sel = F.broadcast(sel) if small else sel
-        df = df.withColumn(f"_key{i}", value).join(sel, F.col(f"_key{i}") == F.col(f"_value{i}"), "left")
-        df = df.drop(f"_key{i}", f"_value{i}")
-        hit_cols.append(F.coalesce(F.col(f"_views{i}"), F.array().cast("array<struct<view_id:bigint,n_fields:bigint>>")))
-    if not hit_cols:
-        return lines.select(F.lit(None).cast("bigint").alias("view_id"), *lines.columns).where(F.lit(False))
-    hits = F.concat(*hit_cols)
-    passing = F.filter(
-        F.array_distinct(hits),
-        lambda x: F.size(F.filter(hits, lambda y: y["view_id"] == x["view_id"])) == x["n_fields"],
-    )
-    out = df.withColumn("_pass", passing).select(F.explode("_pass").alias("_v"), *lines.columns)
-    return out.select(F.col("_v.view_id").cast("bigint").alias("view_id"), *lines.columns)
+        for c in range(chunks):
+            not_named = F.lit(~named.get((field, c), 0)).cast("bigint")
+            if value is None:
+                hit = not_named
+            else:
+                sel = masks.where((F.col("field") == F.lit(field)) & (F.col("chunk") == c)).select(
+                    F.col("value").alias(f"_value{i}_{c}"), F.col("mask").alias(f"_mask{i}_{c}")
+                )
+                sel = F.broadcast(sel) if small else sel
+                df = df.withColumn(f"_key{i}_{c}", value).join(
+                    sel, F.col(f"_key{i}_{c}") == F.col(f"_value{i}_{c}"), "left"
+                )
+                hit = F.coalesce(F.col(f"_mask{i}_{c}"), F.lit(0).cast("bigint")).bitwiseOR(not_named)
+            passes[c] = hit if passes[c] is None else passes[c].bitwiseAND(hit)
+    df = df.select(*lines.columns, *[passes[c].alias(f"_pass{c}") for c in range(chunks)])
+    slots = []
+    for c in range(chunks):
+        width = min(VIEWS_PER_MASK, len(view_ids) - c * VIEWS_PER_MASK)
+        mask = F.col(f"_pass{c}")
+        for b in range(width):
+            on = F.shiftright(mask, b).bitwiseAND(F.lit(1)) == 1
+            slots.append(F.when(on, F.lit(view_ids[c * VIEWS_PER_MASK + b]).cast("bigint")))
+    out = df.select(F.explode(F.array_compact(F.array(*slots))).alias("view_id"), *lines.columns)
+    return out
 
 
 def sliced_revenue_trend(sliced: DataFrame) -> DataFrame:

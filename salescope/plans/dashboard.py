@@ -11,6 +11,7 @@ from salescope.operators import (
     features,
     measures,
     ranking,
+    reports,
     slicers,
     time_intelligence,
 )
@@ -173,7 +174,9 @@ def sliced_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sliced_regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    return slicers.sliced_regional_analysis(apply_slicers(spark, base_dir))
+    # The line margin is computed once per line, before lines are repeated per view.
+    lines = reports.with_margin(_lines(spark, base_dir))
+    return slicers.sliced_regional_analysis(slicers.apply_slicers(lines, dashboard_filters(spark, base_dir)))
 
 
 def sliced_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,5 +226,5 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or new_run_dir(spark, "dashboard_refresh")
     lines = features.add_features(_lines(spark, base_dir)).checkpoint(eager=True)
-    sliced = slicers.apply_slicers(lines.select(*order_lines(spark, base_dir).columns), dashboard_filters(spark, base_dir))
+    sliced = slicers.apply_slicers(reports.with_margin(lines), dashboard_filters(spark, base_dir))
     return write_bundle(spark, dashboard_bundle(lines, sliced), out_dir)
