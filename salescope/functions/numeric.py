@@ -11,7 +11,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -62,6 +62,45 @@ def round_ratio(num, den) -> Column:
     )
 
 
+# Four-place values below this magnitude have unscaled values that, times 10**4,
+# still fit a 64-bit integer; the fast paths below apply only to them.
+LONG_SAFE = 5 * 10**10
+
+
+def unscaled_long(c, scale: int = MONEY_SCALE) -> Column:
+    """Unscaled whole number of a decimal as BIGINT; exact while ``abs(c) < LONG_SAFE``.
+
+    The double product is within 0.2 of the integer there, so rounding recovers it.
+    """
+    return F.rint(_col(c).cast("double") * F.lit(float(10**scale))).cast("bigint")
+
+
+def round_ratio_long(num, den) -> Column:
+    """``round_ratio`` for BIGINT operands whose magnitude stays below 2**62."""
+    n0, d0 = _col(num), _col(den)
+    flip = F.when(d0 < 0, F.lit(-1).cast("bigint")).otherwise(F.lit(1).cast("bigint"))
+    n = n0 * flip
+    d = F.abs(d0)
+    r = F.pmod(n, d)
+    q = F.call_function("div", n - r, d)
+    twice = r * 2
+    step = (
+        F.when(twice > d, F.lit(1).cast("bigint"))
+        .when((twice == d) & (F.pmod(q, F.lit(2).cast("bigint")) == 1), F.lit(1).cast("bigint"))
+        .otherwise(F.lit(0).cast("bigint"))
+    )
+    return F.when(d0.isNull() | (d0 == 0) | n0.isNull(), F.lit(None).cast("bigint")).otherwise(q + step)
+
+
+def fits_long(*cols) -> Column:
+    """True when every four-place value is small enough for the fast paths."""
+    cond = None
+    for c in cols:
+        ok = F.abs(_col(c)) < F.lit(LONG_SAFE)
+        cond = ok if cond is None else cond & ok
+    return cond
+
+
 def scaled_double(units: Column, places: int) -> Column:
     """A whole number of ``10**-places`` units as a double (``1234, 2 -> 12.34``).
 
@@ -112,3 +151,43 @@ def distinct_with_null(c) -> Column:
 def sum_or_zero(c) -> Column:
     """Sum that skips NULLs and gives 0 when nothing is left."""
     return F.coalesce(F.sum(_col(c)), F.lit(0))
+
+
+def add_round_ratio(
+    df: DataFrame, name: str, fast_num: Column, fast_den: Column, exact_num: Column, exact_den: Column, fits: Column
+) -> DataFrame:
+    """Adds ``name``: ``num / den`` rounded half to even, as ``decimal(38,0)``.
+
+    Rows where ``fits`` holds use 64-bit arithmetic (``fast_num``/``fast_den``);
+    the others use wide decimals.  The operands are first stored as columns so
+    the rounding expression refers to them instead of repeating their trees,
+    which keeps the generated code small.
+    """
+    t = f"_{name}_"
+    df = df.withColumns(
+        {
+            t + "fn": F.when(fits, fast_num),
+            t + "fd": F.when(fits, fast_den),
+            t + "en": F.when(~fits, exact_num).cast(WHOLE),
+            t + "ed": F.when(~fits, exact_den).cast(WHOLE),
+        }
+    )
+    value = F.coalesce(
+        round_ratio_long(F.col(t + "fn"), F.col(t + "fd")).cast(WHOLE),
+        round_ratio(F.col(t + "en"), F.col(t + "ed")),
+    )
+    return df.withColumn(name, value).drop(t + "fn", t + "fd", t + "en", t + "ed")
+
+
+def add_money_ratio(df: DataFrame, name: str, num, den, num_factor: int = 1, den_factor: int = 1) -> DataFrame:
+    """Adds ``name`` = round_half_even(num * num_factor / (den * den_factor)) for four-place decimals."""
+    n, d = _col(num), _col(den)
+    return add_round_ratio(
+        df,
+        name,
+        unscaled_long(n) * F.lit(num_factor),
+        unscaled_long(d) * F.lit(den_factor),
+        unscaled(n) * F.lit(num_factor).cast(WHOLE),
+        unscaled(d) * F.lit(den_factor).cast(WHOLE),
+        fits_long(n, d),
+    )

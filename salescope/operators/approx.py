@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import year_month
-from salescope.operators.features import margin_pct
+from salescope.functions.numeric import scaled_double
+from salescope.operators.features import with_margin_units
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
@@ -33,7 +34,8 @@ def approx_orders_by_month(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
 
 def approx_region_median_margin(lines: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median line margin per region and the exact line count."""
-    df = lines.where(F.col("region").isNotNull()).withColumn("_m", margin_pct())
+    df = with_margin_units(lines.where(F.col("region").isNotNull()), "_mu")
+    df = df.withColumn("_m", scaled_double(F.col("_mu"), 2))
     return df.groupBy("region").agg(
         F.percentile_approx("_m", 0.5, accuracy).alias("approx_median_margin"),
         F.count("*").cast("bigint").alias("lines"),

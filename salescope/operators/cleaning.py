@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import parse_date
-from salescope.functions.numeric import r2_ratio, unscaled
+from salescope.functions.numeric import add_money_ratio, scaled_double
 from salescope.functions.text import numeric_key, plain_number, strip, whole_number
 from salescope.sources.tables import (
     DATE_COLUMNS,
@@ -70,13 +70,13 @@ def duplicate_row_audit(lines: DataFrame) -> DataFrame:
     ).withColumn("duplicates_dropped", F.col("rows_in") - F.col("rows_out"))
 
 
-def ratio_margin(profit="profit", sales="sales") -> F.Column:
-    """Fractional line margin ``profit / sales`` rounded half to even to 2 places.
+def with_ratio_margin(df: DataFrame, name: str, profit="profit", sales="sales") -> DataFrame:
+    """Adds the fractional line margin ``profit / sales`` rounded half to even to 2 places.
 
     NULL when sales is 0 or either value is NULL.
     """
-    p, s = F.col(profit), F.col(sales)
-    return F.when(s != 0, r2_ratio(unscaled(p), unscaled(s)))
+    df = add_money_ratio(df, "_ratio_margin", profit, sales, num_factor=100)
+    return df.withColumn(name, scaled_double(F.col("_ratio_margin"), 2)).drop("_ratio_margin")
 
 
 def light_clean(lines: DataFrame) -> DataFrame:
@@ -85,12 +85,10 @@ def light_clean(lines: DataFrame) -> DataFrame:
     No trimming and no filling.  The derived columns depend only on the row, so
     dropping duplicates first gives the same rows with less work.
     """
-    return distinct_lines(lines).select(
-        *ORDER_LINE_NAMES,
-        F.month("order_date").alias("order_month"),
-        F.year("order_date").alias("order_year"),
-        ratio_margin().alias("profit_margin"),
+    df = distinct_lines(lines).withColumns(
+        {"order_month": F.month("order_date"), "order_year": F.year("order_date")}
     )
+    return with_ratio_margin(df, "profit_margin")
 
 
 def parse_dates(rows: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
@@ -178,14 +176,16 @@ def light_clean_rows(rows: DataFrame) -> DataFrame:
     ``file_name`` and ``line_no`` kept once (text untrimmed).  Other columns
     stay text; nothing is trimmed or filled.
     """
-    dated = parse_dates(rows)
-    sales = plain_number(strip(F.col("sales")), "decimal(38,4)")
-    profit = plain_number(strip(F.col("profit")), "decimal(38,4)")
-    margin = F.when(sales != 0, r2_ratio(unscaled(profit), unscaled(sales)))
-    out = dated.select(
+    dated = parse_dates(rows).withColumns(
+        {
+            "_sales_value": plain_number(strip(F.col("sales")), "decimal(38,4)"),
+            "_profit_value": plain_number(strip(F.col("profit")), "decimal(38,4)"),
+        }
+    )
+    out = with_ratio_margin(dated, "profit_margin", "_profit_value", "_sales_value").select(
         *ORDER_LINE_NAMES,
         F.month("order_date").alias("order_month"),
         F.year("order_date").alias("order_year"),
-        margin.alias("profit_margin"),
+        "profit_margin",
     )
     return out.dropDuplicates(ORDER_LINE_NAMES)

@@ -12,15 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.numeric import round_ratio, sum_or_zero, unscaled
+from salescope.functions.numeric import add_money_ratio, sum_or_zero
 
 RATIO_UNITS = "_ratio_units"
 
 
-def ratio_units() -> Column:
-    """Fractional margin in hundredths; NULL where undefined."""
-    p, s = F.col("profit"), F.col("sales")
-    return F.when(s != 0, round_ratio(unscaled(p) * F.lit(100), unscaled(s)))
+def with_ratio_units(lines: DataFrame) -> DataFrame:
+    """Adds the fractional margin in hundredths; NULL where sales is 0 or a value is NULL."""
+    return add_money_ratio(lines, RATIO_UNITS, "profit", "sales", num_factor=100)
 
 
 def mean_ratio() -> Column:
@@ -30,7 +29,7 @@ def mean_ratio() -> Column:
 
 def summary_metrics(lines: DataFrame) -> DataFrame:
     """Total sales, total profit and the mean fractional line margin, in one row."""
-    df = lines.withColumn(RATIO_UNITS, ratio_units())
+    df = with_ratio_units(lines)
     return df.agg(
         sum_or_zero("sales").cast("double").alias("total_sales"),
         sum_or_zero("profit").cast("double").alias("total_profit"),
@@ -56,7 +55,7 @@ def sales_by(lines: DataFrame, key: str | Column, name: str | None = None, order
 def margin_pivot(lines: DataFrame, row_key: str, column_key: str) -> DataFrame:
     """Mean fractional margin per occurring (row, column) pair, in long form."""
     df = lines.where(F.col(row_key).isNotNull() & F.col(column_key).isNotNull())
-    df = df.withColumn(RATIO_UNITS, ratio_units())
+    df = with_ratio_units(df)
     return df.groupBy(row_key, column_key).agg(
         F.when(F.count(RATIO_UNITS) > 0, mean_ratio()).alias("avg_margin_ratio")
     )

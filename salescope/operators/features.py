@@ -1,7 +1,8 @@
 """The ten derived columns that reports and the dashboard read.
 
-All are row-local expressions added in one projection, so they fuse into the
-scan's code-generated stage.
+All are row-local expressions that fuse into the scan's code-generated stage;
+the two rounded ratios are staged through helper columns so that stage stays
+small enough to compile.
 """
 
 from __future__ import annotations
@@ -10,7 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import month_name, year_month
-from salescope.functions.numeric import round_ratio, scaled_double, unscaled, whole
+from salescope.functions.numeric import (
+    LONG_SAFE,
+    WHOLE,
+    add_money_ratio,
+    add_round_ratio,
+    fits_long,
+    scaled_double,
+    unscaled,
+    unscaled_long,
+    whole,
+)
 
 FEATURE_COLUMNS = [
     "order_year",
@@ -35,26 +46,21 @@ DISCOUNT_BANDS = [
 ]
 
 
-def margin_units(profit="profit", sales="sales") -> Column:
-    """Line margin in hundredths of a percent: ``profit / sales * 100`` to 2 places.
+def with_margin_units(df: DataFrame, name: str, profit="profit", sales="sales") -> DataFrame:
+    """Adds the line margin in hundredths of a percent: ``profit / sales * 100`` to 2 places.
 
-    0 when sales is 0, NULL when sales or profit is NULL.  Exact half-to-even.
+    0 when sales is 0, NULL when sales or profit is NULL.  Exact half-to-even,
+    as a whole number (``decimal(38,0)``) so that sums and means stay exact.
     """
-    p, s = F.col(profit), F.col(sales)
-    ratio = round_ratio(unscaled(p) * F.lit(10000).cast("decimal(38,0)"), unscaled(s))
-    return F.when(s == 0, F.lit(0).cast("decimal(38,0)")).otherwise(ratio)
+    df = add_money_ratio(df, name, profit, sales, num_factor=10000)
+    return df.withColumn(name, F.when(F.col(sales) == 0, F.lit(0).cast(WHOLE)).otherwise(F.col(name)))
 
 
-def margin_pct(profit="profit", sales="sales") -> Column:
-    """``profit_margin_pct`` as a double."""
-    return scaled_double(margin_units(profit, sales), 2)
-
-
-def revenue_per_unit(sales="sales", quantity="quantity") -> Column:
-    """Sales per unit to 2 places; 0 when quantity is 0, NULL when either is NULL."""
+def with_unit_revenue_cents(df: DataFrame, name: str, sales="sales", quantity="quantity") -> DataFrame:
+    """Adds sales per unit in cents, rounded half to even; NULL when quantity is 0 or NULL."""
     s, q = F.col(sales), F.col(quantity)
-    cents = round_ratio(unscaled(s), whole(q) * F.lit(100).cast("decimal(38,0)"))
-    return F.when(q == 0, F.lit(0.0)).otherwise(scaled_double(cents, 2))
+    fits = fits_long(s) & (F.abs(q) < F.lit(LONG_SAFE))
+    return add_round_ratio(df, name, unscaled_long(s), q * F.lit(100), unscaled(s), whole(q) * F.lit(100), fits)
 
 
 def shipping_days(ship="ship_date", order="order_date") -> Column:
@@ -72,7 +78,9 @@ def discount_band(discount="discount", bands=DISCOUNT_BANDS) -> Column:
     return expr
 
 
-def feature_columns(lines: DataFrame) -> dict:
+def add_features(lines: DataFrame) -> DataFrame:
+    """Date parts, shipping days, line margin, unit revenue, profit flag and discount band."""
+    df = with_unit_revenue_cents(with_margin_units(lines, "_feat_mu"), "_feat_rpu")
     d = F.col("order_date")
     feats = {
         "order_year": F.year(d),
@@ -83,13 +91,10 @@ def feature_columns(lines: DataFrame) -> dict:
     }
     if "ship_date" in lines.columns:
         feats["shipping_days"] = shipping_days()
-    feats["profit_margin_pct"] = margin_pct()
-    feats["revenue_per_unit"] = revenue_per_unit()
+    feats["profit_margin_pct"] = scaled_double(F.col("_feat_mu"), 2)
+    feats["revenue_per_unit"] = F.when(F.col("quantity") == 0, F.lit(0.0)).otherwise(
+        scaled_double(F.col("_feat_rpu"), 2)
+    )
     feats["is_profitable"] = F.coalesce(F.col("profit") > 0, F.lit(False))
     feats["discount_band"] = discount_band()
-    return feats
-
-
-def add_features(lines: DataFrame) -> DataFrame:
-    """Date parts, shipping days, line margin, unit revenue, profit flag and discount band."""
-    return lines.withColumns(feature_columns(lines))
+    return df.withColumns(feats).drop("_feat_mu", "_feat_rpu")

@@ -28,7 +28,7 @@ from salescope.functions.numeric import (
     unscaled,
     whole,
 )
-from salescope.operators.features import discount_band, margin_units, shipping_days
+from salescope.operators.features import discount_band, shipping_days, with_margin_units
 
 M_UNITS = "_margin_units"
 
@@ -54,7 +54,7 @@ def with_margin(lines: DataFrame) -> DataFrame:
     """
     if M_UNITS in lines.columns:
         return lines
-    return lines.withColumn(M_UNITS, margin_units())
+    return with_margin_units(lines, M_UNITS)
 
 
 def mean_margin() -> Column:
