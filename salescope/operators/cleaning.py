@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.dates import parse_date
 from salescope.functions.numeric import add_money_ratio, scaled_double
-from salescope.functions.text import numeric_key, plain_number, strip, whole_number
+from salescope.functions.text import normalize_name, numeric_key, plain_number, strip, whole_number
 from salescope.sources.tables import (
     DATE_COLUMNS,
     NUMERIC_COLUMNS,
@@ -41,6 +41,20 @@ _NUMBER_TYPES = {
 }
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename columns by the header rule (strip, lower-case, space and hyphen to ``_``).
+
+    Raises when two columns would get the same name.
+    """
+    names = [normalize_name(c) for c in df.columns]
+    seen = {}
+    for old, new in zip(df.columns, names):
+        if new in seen:
+            raise ValueError(f"columns {seen[new]!r} and {old!r} both normalize to {new!r}")
+        seen[new] = old
+    return df.toDF(*names)
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Exact duplicate rows count once (every column equal, NULLs equal)."""
     return lines.select(*ORDER_LINE_NAMES).distinct()

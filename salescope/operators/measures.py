@@ -103,3 +103,57 @@ def measures_by_year_region(lines: DataFrame) -> DataFrame:
     """The nine core measures for every (order year, region) group."""
     df = lines.withColumn("order_year", F.year("order_date"))
     return evaluate(df, by=["order_year", "region"])
+
+
+def measure_ignoring(
+    lines: DataFrame,
+    measure: str,
+    by: Sequence[str] = (),
+    filters: Mapping[str, Sequence] | None = None,
+    column: str = "region",
+    name: str | None = None,
+) -> DataFrame:
+    """A measure per group of ``by`` with ``column``'s filter and grouping removed.
+
+    The measure is computed at the coarser grain (``by`` without ``column``,
+    other filters kept) and joined back null-safely onto the full grain, as a
+    dashboard does when a measure ignores one slicer.
+    """
+    name = name or f"{measure}_all_{column}"
+    others = {k: v for k, v in (filters or {}).items() if k != column}
+    coarse_by = [b for b in by if b != column]
+    coarse = evaluate(lines, [measure], coarse_by, others).withColumnRenamed(measure, name)
+    fine = evaluate(lines, [measure], by, filters)
+    if not coarse_by:
+        return fine.withColumn(name, coarse.select(name).scalar())
+    renamed = coarse.select(*[F.col(b).alias(f"_c_{b}") for b in coarse_by], name)
+    cond = [fine[b].eqNullSafe(renamed[f"_c_{b}"]) for b in coarse_by]
+    return fine.join(renamed, cond, "left").drop(*[f"_c_{b}" for b in coarse_by])
+
+
+def measure_at(
+    lines: DataFrame,
+    measure: str,
+    by: Sequence[str] = (),
+    filters: Mapping[str, Sequence] | None = None,
+    column: str = "order_year",
+    value_of=None,
+    name: str | None = None,
+) -> DataFrame:
+    """A measure per group of ``by`` with ``column``'s filter replaced by one value.
+
+    ``value_of(c)`` maps the group's own ``column`` value to the target value
+    (by default the value itself; ``lambda y: y - 1`` gives the previous
+    year).  Other filters are kept; the replaced column's filter is applied to
+    the groups only after the lookup, so a 2013 slice can still read 2012.
+    """
+    name = name or f"{measure}_at_{column}"
+    value_of = value_of or (lambda c: c)
+    others = {k: v for k, v in (filters or {}).items() if k != column}
+    keys = [b for b in by if b != column]
+    at_grain = evaluate(lines, [measure], [*keys, column], others)
+    fine = evaluate(lines, [measure], by, filters)
+    target = fine.withColumn("_target", value_of(F.col(column)))
+    src = at_grain.select(*[F.col(b).alias(f"_s_{b}") for b in keys], F.col(column).alias("_s_at"), F.col(measure).alias(name))
+    cond = [target["_target"] == src["_s_at"]] + [target[b].eqNullSafe(src[f"_s_{b}"]) for b in keys]
+    return target.join(src, cond, "left").drop("_target", "_s_at", *[f"_s_{b}" for b in keys])

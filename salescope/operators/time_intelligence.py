@@ -51,6 +51,16 @@ def date_dimension(lines: DataFrame, date_col: str = "order_date") -> DataFrame:
     )
 
 
+def join_calendar(lines: DataFrame, calendar: DataFrame, date_col: str = "order_date") -> DataFrame:
+    """Relate lines to the calendar (many lines to one day) so calendar columns group and filter them.
+
+    The calendar has one row per day of the data's years; the join is left to
+    adaptive execution, which broadcasts it once its size is measured.
+    """
+    cal = calendar.withColumnRenamed("date", "_cal_date")
+    return lines.join(cal, lines[date_col] == cal["_cal_date"], "left").drop("_cal_date")
+
+
 def daily_totals(lines: DataFrame) -> DataFrame:
     """Per order date: summed sales and profit (decimal) and the line count."""
     return (

@@ -49,3 +49,35 @@ def test_slicers_match_brute_force(spark):
     filters = spark.createDataFrame(views, "view_id long, field string, value string")
     got = sorted((r.view_id, r.row_id) for r in apply_slicers(lines, filters).collect())
     assert got == [(1, 1), (2, 2), (2, 3), (4, 1), (4, 2), (4, 3), (4, 4)]
+
+
+def test_measure_at_reads_the_prior_year_outside_the_slice(spark):
+    from decimal import Decimal as D
+
+    from salescope.operators.measures import measure_at, measure_ignoring
+
+    # Made-up lines: revenue 100, 200, 400 in 2011, 2012, 2014 for one region, 50 in 2012 for another.
+    rows = [(2011, "East", D("100")), (2012, "East", D("200")), (2014, "East", D("400")), (2012, "West", D("50"))]
+    lines = spark.createDataFrame(rows, "order_year int, region string, sales decimal(18,4)")
+    got = {
+        (r.order_year, r.region): r.total_revenue_at_order_year
+        for r in measure_at(lines, "total_revenue", ["order_year", "region"], {"order_year": [2012, 2014]},
+                            "order_year", lambda y: y - 1).collect()
+    }
+    assert got == {(2012, "East"): 100.0, (2014, "East"): None, (2012, "West"): None}
+    share = {
+        r.region: (r.total_revenue, r.total_revenue_all_region)
+        for r in measure_ignoring(lines, "total_revenue", ["region"], {"region": ["East"]}, "region").collect()
+    }
+    assert share == {"East": (700.0, 750.0)}
+
+
+def test_normalize_columns_rejects_collisions(spark):
+    import pytest
+
+    from salescope.operators.cleaning import normalize_columns
+
+    df = spark.createDataFrame([(1, 2)], "`Sub-Category` int, ` Order Date ` int")
+    assert normalize_columns(df).columns == ["sub_category", "order_date"]
+    with pytest.raises(ValueError):
+        normalize_columns(spark.createDataFrame([(1, 2)], "`Sub Category` int, `sub-category` int"))
