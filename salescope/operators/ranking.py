@@ -81,6 +81,31 @@ def is_bottom_product(lines: DataFrame, n: int = 10) -> DataFrame:
     return ranks.select("product_name", label.alias("label"))
 
 
+def customer_profitability(lines: DataFrame) -> DataFrame:
+    """Per customer: revenue, profit, weighted margin, distinct orders and profit rank.
+
+    One aggregation per customer (partial aggregation absorbs a customer with a
+    large share of the lines), then the skew-safe competition rank by profit,
+    largest first.  ``customer_name`` is the customer's smallest non-NULL name.
+    """
+    members = lines.groupBy("customer_id").agg(
+        F.min("customer_name").alias("customer_name"),
+        F.sum("sales").alias("_s"),
+        F.sum("profit").alias("_p"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+    )
+    ranked = competition_rank(members, F.coalesce(F.col("_p"), F.lit(0)), ascending=False, rank_col="profit_rank")
+    return ranked.select(
+        "customer_id",
+        "customer_name",
+        F.col("_s").cast("double").alias("revenue"),
+        F.col("_p").cast("double").alias("profit"),
+        div_or_zero(F.col("_p"), F.col("_s")).alias("margin"),
+        "orders",
+        "profit_rank",
+    )
+
+
 def winners(members: DataFrame, name: str, measure: str, largest: bool = True) -> DataFrame:
     """The member(s) with the best measure: tied names joined in ascending order, no separator.
 

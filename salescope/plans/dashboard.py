@@ -97,6 +97,10 @@ def is_bottom_product(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.is_bottom_product(_lines(spark, base_dir))
 
 
+def customer_profitability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ranking.customer_profitability(_lines(spark, base_dir))
+
+
 def top_region_by_margin(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking.top_region_by_margin(_lines(spark, base_dir))
 

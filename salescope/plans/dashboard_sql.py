@@ -294,3 +294,10 @@ WITH r AS (
 SELECT r.*, CASE WHEN avg_margin < med.med THEN '⚠ Underperformer' ELSE '✓ On Target' END AS performance_flag
 FROM r JOIN med USING (view_id)
 """
+
+CUSTOMER_PROFITABILITY_SQL = f"""
+SELECT customer_id, min(customer_name) AS customer_name, sum(sales)::DOUBLE AS revenue, sum(profit)::DOUBLE AS profit,
+       {margin()} AS margin, count(DISTINCT order_id)::BIGINT AS orders,
+       (rank() OVER (ORDER BY coalesce(sum(profit), 0) DESC))::INTEGER AS profit_rank
+FROM {L} GROUP BY customer_id
+"""

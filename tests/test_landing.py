@@ -88,3 +88,15 @@ def test_cleaning_rules(spark):
     assert out[0].sales == D("2.0000") and out[0].profit == D("0") and out[0].discount == D("0.2000")
     assert out[3].sales is None and out[3].order_date is None
     assert out[4].sales is None and out[4].order_date == date(2012, 1, 3)
+
+
+def test_bundle_skips_empty_reports_and_round_trips(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from salescope.sources.sinks import write_bundle
+
+    full = spark.range(5).withColumn("x", F.col("id") * 2)
+    listing = {r.report: r.rows for r in write_bundle(spark, {"a": full, "b": full.where("id < 0"), "c": None}, str(tmp_path)).collect()}
+    assert listing == {"a": 5}
+    assert sorted(r.x for r in spark.read.parquet(str(tmp_path / "a")).collect()) == [0, 2, 4, 6, 8]
+    assert not (tmp_path / "b").exists()
