@@ -30,6 +30,8 @@ from salescope.session import work_dir
 BROADCAST_SELECTION_ROWS = 200_000
 # Views are numbered 0..V-1 and packed 64 to a bit mask (a BIGINT).
 VIEWS_PER_MASK = 64
+# Up to this many saved views use the bit-mask plan; more use the join plan.
+MASKED_VIEWS = 1024
 
 
 def field_value(lines: DataFrame, field: str) -> Column | None:
@@ -60,6 +62,8 @@ def apply_slicers(lines: DataFrame, filters: DataFrame, broadcast_rows: int = BR
         .where(F.col("view_id").isNotNull() & F.col("field").isNotNull() & F.col("value").isNotNull())
         .distinct()
     )
+    if filters.select("view_id").distinct().count() > MASKED_VIEWS:
+        return apply_slicers_by_join(lines, filters)
     view_ids = [r[0] for r in filters.select("view_id").distinct().orderBy("view_id").collect()]
     if not view_ids:
         return lines.select(F.lit(None).cast("bigint").alias("view_id"), *lines.columns).where(F.lit(False))
@@ -110,6 +114,32 @@ def apply_slicers(lines: DataFrame, filters: DataFrame, broadcast_rows: int = BR
     return out
 
 
+def apply_slicers_by_join(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """General form of ``apply_slicers`` for any number of views.
+
+    Each line is unfolded into one row per slicer field (field, value), joined
+    on (field, value) with the selections, and the matched fields are counted
+    per (view, line); a view passes when all its fields matched.  Lines are
+    distinct, so their columns identify them.  No view list reaches the
+    driver; the cost is one shuffle of the matched rows.
+    """
+    fields = ["order_year", *[c for c in lines.columns if dict(lines.dtypes)[c] == "string"]]
+    pairs = ", ".join(
+        f"'{f}', " + ("lpad(cast(year(order_date) as string), 4, '0')" if f == "order_year" else f"`{f}`")
+        for f in fields
+    )
+    unfolded = lines.selectExpr("*", f"stack({len(fields)}, {pairs}) as (_field, _value)").where(
+        F.col("_value").isNotNull()
+    )
+    need = filters.groupBy("view_id").agg(F.count_distinct("field").alias("_need"))
+    sel = filters.join(need, "view_id").select(
+        F.col("field").alias("_field"), F.col("value").alias("_value"), "view_id", "_need"
+    )
+    matched = unfolded.join(sel, ["_field", "_value"])
+    counted = matched.groupBy("view_id", "_need", *lines.columns).agg(F.count_distinct("_field").alias("_got"))
+    return counted.where(F.col("_got") == F.col("_need")).select(F.col("view_id").cast("bigint"), *lines.columns)
+
+
 def sliced_revenue_trend(sliced: DataFrame) -> DataFrame:
     """Monthly revenue of each view's passing lines (NULL date forms its own month)."""
     return (

@@ -81,3 +81,20 @@ def test_normalize_columns_rejects_collisions(spark):
     assert normalize_columns(df).columns == ["sub_category", "order_date"]
     with pytest.raises(ValueError):
         normalize_columns(spark.createDataFrame([(1, 2)], "`Sub Category` int, `sub-category` int"))
+
+
+def test_join_form_of_slicers_matches_mask_form(spark):
+    from salescope.operators import slicers
+    from salescope.operators.cleaning import report_lines
+    from salescope.sources.tables import dashboard_filters, order_lines
+    from conftest import data_dir
+
+    base = data_dir("odd")
+    lines = report_lines(order_lines(spark, base))
+    filters = dashboard_filters(spark, base).distinct()
+    def key(row):
+        return [(v is None, str(v)) for v in row]
+
+    masked = sorted((tuple(r) for r in slicers.apply_slicers(lines, filters).collect()), key=key)
+    joined = sorted((tuple(r) for r in slicers.apply_slicers_by_join(lines, filters).collect()), key=key)
+    assert masked == joined and len(masked) > 0
