@@ -119,11 +119,15 @@ def apply_slicers_by_join(lines: DataFrame, filters: DataFrame) -> DataFrame:
 
     Each line is unfolded into one row per slicer field (field, value), joined
     on (field, value) with the selections, and the matched fields are counted
-    per (view, line); a view passes when all its fields matched.  Lines are
-    distinct, so their columns identify them.  No view list reaches the
-    driver; the cost is one shuffle of the matched rows.
+    per (view, line); a view passes when all its fields matched.  Equal lines
+    are grouped with their count first, so their columns identify them.  No
+    view list reaches the driver; the cost is shuffles of the lines and of
+    the matched rows.
     """
-    fields = ["order_year", *[c for c in lines.columns if dict(lines.dtypes)[c] == "string"]]
+    cols = lines.columns
+    # Equal lines (possible once NULL profit reads as 0) are counted once and repeated at the end.
+    lines = lines.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    fields = ["order_year", *[c for c in cols if dict(lines.dtypes)[c] == "string"]]
     pairs = ", ".join(
         f"'{f}', " + ("lpad(cast(year(order_date) as string), 4, '0')" if f == "order_year" else f"`{f}`")
         for f in fields
@@ -136,8 +140,10 @@ def apply_slicers_by_join(lines: DataFrame, filters: DataFrame) -> DataFrame:
         F.col("field").alias("_field"), F.col("value").alias("_value"), "view_id", "_need"
     )
     matched = unfolded.join(sel, ["_field", "_value"])
-    counted = matched.groupBy("view_id", "_need", *lines.columns).agg(F.count_distinct("_field").alias("_got"))
-    return counted.where(F.col("_got") == F.col("_need")).select(F.col("view_id").cast("bigint"), *lines.columns)
+    counted = matched.groupBy("view_id", "_need", "_copies", *cols).agg(F.count_distinct("_field").alias("_got"))
+    passing = counted.where(F.col("_got") == F.col("_need"))
+    repeated = passing.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    return repeated.select(F.col("view_id").cast("bigint"), *cols)
 
 
 def sliced_revenue_trend(sliced: DataFrame) -> DataFrame:
