@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.dates import parse_date
 from salescope.functions.numeric import add_money_ratio, scaled_double
+from salescope.session import spread
 from salescope.functions.text import normalize_name, numeric_key, plain_number, strip, whole_number
 from salescope.sources.tables import (
     DATE_COLUMNS,
@@ -56,8 +57,11 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Exact duplicate rows count once (every column equal, NULLs equal)."""
-    return lines.select(*ORDER_LINE_NAMES).distinct()
+    """Exact duplicate rows count once (every column equal, NULLs equal).
+
+    Copies collapse in the map-side partial aggregate, before any shuffle.
+    """
+    return spread(lines.select(*ORDER_LINE_NAMES)).distinct()
 
 
 def fill_defaults(lines: DataFrame, columns=("profit", "discount")) -> DataFrame:

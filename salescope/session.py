@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from measured
 # sizes (a small side becomes a broadcast only once its size is known), splits
@@ -40,3 +40,17 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the input has fewer splits than cores.
+
+    Parsing and the map side of deduplication are per-row work; a table
+    stored as a few large row groups would otherwise be handled by a few
+    tasks.  Inputs that already have enough splits are returned unchanged, so
+    on large inputs this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
