@@ -110,10 +110,12 @@ def winners(members: DataFrame, name: str, measure: str, largest: bool = True) -
     """The member(s) with the best measure: tied names joined in ascending order, no separator.
 
     Members with a NULL name or measure do not compete; no row when none does.
+    Members are aggregated rows (one per region or category), so the best value
+    is a window over them rather than a second pass over the lines.
     """
     competing = members.where(F.col(name).isNotNull() & F.col(measure).isNotNull())
-    best = competing.agg((F.max if largest else F.min)(measure)).scalar()
-    top = competing.where(F.col(measure) == best)
+    best = (F.max if largest else F.min)(measure).over(Window.partitionBy())
+    top = competing.withColumn("_best", best).where(F.col(measure) == F.col("_best"))
     out = top.agg(
         F.count("*").alias("_n"),
         F.array_join(F.sort_array(F.collect_list(name)), "").alias("name"),
