@@ -8,7 +8,8 @@ code as the batch ETL, then:
 * copies inside the batch keep their first arrival (earliest ``arrived_at``,
   then smallest file name and line number);
 * lines whose key is already in the fact (taken from an earlier file) are
-  dropped with an anti-join on the stored 256-bit line key;
+  dropped: the stored 256-bit line keys are filtered in place by a broadcast
+  of the batch's keys (no shuffle of the history), then anti-joined;
 * the new rows are written to a staging folder and renamed into
   ``fact/ingest_batch=<id>`` in one step.  A batch that is replayed after a
   stop finds its folder and writes nothing, so a restart never loses or
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salescope.functions.dates import year_month
 from salescope.operators import cleaning
+from salescope.session import work_dir
 from salescope.sources import landing
 from salescope.sources.tables import ORDER_LINE_NAMES
 
@@ -39,6 +41,9 @@ LANDING_SCHEMA = "file_name string, line_no bigint, line binary, arrived_at time
 
 FACT_SOURCE_COLUMNS = ["file_name", "line_no", "arrived_at", "line_key"]
 
+# A micro-batch with up to this many distinct line keys is broadcast against the history.
+BROADCAST_BATCH_KEYS = 5_000_000
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -74,10 +79,26 @@ def new_lines(batch: DataFrame, history: DataFrame | None) -> DataFrame:
     )
     first = first.select("line_key", "_first.*")
     if history is not None:
-        first = first.join(history, "line_key", "left_anti")
+        # Store the batch's candidates once, so the key is a column for both joins below
+        # instead of an expression over the parsed text that the optimizer may repeat.
+        work_dir(batch.sparkSession)
+        first = first.checkpoint(eager=True)
+        first = first.join(already_stored(first.select("line_key"), history), "line_key", "left_anti")
     return cleaning.finish_clean(first, extra=FACT_SOURCE_COLUMNS)
 
 
+def already_stored(batch_keys: DataFrame, history: DataFrame, broadcast_keys: int = BROADCAST_BATCH_KEYS) -> DataFrame:
+    """The batch's keys that the fact already holds.
+
+    A semi-join of the stored keys with the batch's keys: with the batch keys
+    broadcast (after their count is checked), the history is only scanned and
+    filtered in place, never shuffled; the result is at most the batch's size.
+    """
+    keys = batch_keys.distinct()
+    small = keys.count() <= broadcast_keys
+    return history.join(F.broadcast(keys) if small else keys, "line_key", "left_semi")
+
+
 def _history(spark: SparkSession, fact_dir: str, before_batch: int) -> DataFrame | None:
     if not _exists(spark, fact_dir):
         return None
