@@ -62,9 +62,10 @@ def apply_slicers(lines: DataFrame, filters: DataFrame, broadcast_rows: int = BR
         .where(F.col("view_id").isNotNull() & F.col("field").isNotNull() & F.col("value").isNotNull())
         .distinct()
     )
-    if filters.select("view_id").distinct().count() > MASKED_VIEWS:
+    # At most MASKED_VIEWS + 1 ids reach the driver; more views take the join plan.
+    view_ids = [r[0] for r in filters.select("view_id").distinct().orderBy("view_id").limit(MASKED_VIEWS + 1).collect()]
+    if len(view_ids) > MASKED_VIEWS:
         return apply_slicers_by_join(lines, filters)
-    view_ids = [r[0] for r in filters.select("view_id").distinct().orderBy("view_id").collect()]
     if not view_ids:
         return lines.select(F.lit(None).cast("bigint").alias("view_id"), *lines.columns).where(F.lit(False))
     index = spark.createDataFrame(list(enumerate(view_ids)), "idx int, view_id bigint")
@@ -75,14 +76,9 @@ def apply_slicers(lines: DataFrame, filters: DataFrame, broadcast_rows: int = BR
     masks = indexed.groupBy("field", "value", "chunk").agg(F.bit_or(_bit(F.col("idx"))).alias("mask"))
     work_dir(spark)
     masks = masks.checkpoint(eager=True)
-    small = masks.count() <= broadcast_rows
-    named = {
-        (r["field"], r["chunk"]): r["mask"]
-        for r in indexed.select("field", "chunk", "idx").distinct()
-        .groupBy("field", "chunk")
-        .agg(F.bit_or(_bit(F.col("idx"))).alias("mask"))
-        .collect()
-    }
+    per_field = masks.groupBy("field", "chunk").agg(F.bit_or("mask").alias("mask"), F.count("*").alias("rows")).collect()
+    named = {(r["field"], r["chunk"]): r["mask"] for r in per_field}
+    small = sum(r["rows"] for r in per_field) <= broadcast_rows
     fields = sorted({f for f, _ in named})
     df = lines
     passes = [None] * chunks
