@@ -28,12 +28,27 @@ def test_stream_in_waves_equals_batch_and_restarts_are_idempotent(spark):
             again = landing_stream.start_ingest(spark, f"{root}/landing", f"{root}/fact", f"{root}/ckpt")
             again.awaitTermination()
     fact = landing_stream.read_fact(spark, f"{root}/fact")
-    batch = clean_sales(read_sales_csv(landing_lines(spark, base).join(files.select("file_name"), "file_name")))
+    rows = read_sales_csv(landing_lines(spark, base).join(files.select("file_name"), "file_name"))
+    batch = clean_sales(rows)
     cols = batch.columns
-    got = sorted(tuple(r) for r in fact.select(*cols).collect())
-    want = sorted(tuple(r) for r in batch.collect())
+
+    def key(r):
+        return [(v is None, str(v)) for v in r]
+
+    got = sorted((tuple(r) for r in fact.select(*cols).collect()), key=key)
+    want = sorted((tuple(r) for r in batch.collect()), key=key)
     assert got == want
 
+    # Each row is attributed to its first arrival: earliest arrival, then file name, then line.
+    attributed = clean_sales(rows.join(files, "file_name"), keep_source=True).drop("arrived_at")
+    got = sorted((tuple(r) for r in fact.collect()), key=key)
+    want = sorted((tuple(r) for r in attributed.select(*fact.columns).collect()), key=key)
+    assert got == want
+
+    recon = landing_stream.ingest_reconciliation(fact, landing_lines(spark, base), files).collect()
+    assert sum(r.kept for r in recon) == fact.count()
+    assert all(r.data_lines == r.kept + r.dropped and r.dropped >= 0 for r in recon)
+
     q = landing_stream.start_monthly_totals(spark, f"{root}/fact", f"{root}/monthly", f"{root}/mckpt")
     q.awaitTermination()
     monthly = {r.order_yearmonth: (r.lines, round(r.revenue, 4)) for r in landing_stream.read_monthly_totals(spark, f"{root}/monthly").collect()}
