@@ -4,7 +4,7 @@ Two inputs are cleaned here.
 
 * Text rows decoded from landing CSV files (``read_sales_csv``): dates are
   parsed, duplicate rows dropped, text trimmed, numbers coerced and profit and
-  discount filled (``clean_sales``), or the lighter notebook variant
+  discount filled (``clean_sales``), or the light variant for exploration
   (``light_clean_rows``).
 * The typed order-line export: exact duplicate rows are dropped
   (``distinct_lines``) and, for the reports, NULL profit and discount read as 0
@@ -98,7 +98,7 @@ def with_ratio_margin(df: DataFrame, name: str, profit="profit", sales="sales")
 
 
 def light_clean(lines: DataFrame) -> DataFrame:
-    """Notebook cleaning of typed lines: month, year, fractional margin, then distinct.
+    """Light cleaning of typed lines: month, year, fractional margin, then distinct.
 
     No trimming and no filling.  The derived columns depend only on the row, so
     dropping duplicates first gives the same rows with less work.
@@ -187,7 +187,7 @@ def clean_sales(rows: DataFrame, keep_source: bool = False) -> DataFrame:
 
 
 def light_clean_rows(rows: DataFrame) -> DataFrame:
-    """Notebook cleaning of landing text rows.
+    """Light cleaning of landing text rows.
 
     Dates parsed, month and year added, fractional margin from sales and
     profit read as decimal numbers, then rows equal in all columns but

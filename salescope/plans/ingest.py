@@ -72,7 +72,7 @@ def sales_etl_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
 
 
 def light_clean_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Notebook cleaning job over the landing files: profile, clean lightly, write.
+    """Light cleaning job over the landing files: profile, clean lightly, write.
 
     Writes ``profile`` (row count, column types and null counts of the raw
     rows) and ``light_clean`` under ``out_dir``; returns the stored rows.
