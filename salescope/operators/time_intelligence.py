@@ -96,6 +96,17 @@ def revenue_ytd(lines: DataFrame) -> DataFrame:
     return joined.select("date", F.sum("_sales").over(w).cast("double").alias("revenue_ytd"))
 
 
+def revenue_ytd_as_of(lines: DataFrame, as_of, by=()) -> DataFrame:
+    """Year-to-date revenue at one date: sales from 1 January of its year up to it, per ``by``.
+
+    NULL when the span holds no non-NULL sales.  One filtered aggregation, so
+    Parquet statistics can skip data outside the span.
+    """
+    day = F.to_date(F.lit(str(as_of)))
+    span = (F.col("order_date") >= F.make_date(F.year(day), F.lit(1), F.lit(1))) & (F.col("order_date") <= day)
+    return lines.where(span).groupBy(*by).agg(F.sum("sales").cast("double").alias("revenue_ytd"))
+
+
 def revenue_3m_rolling_avg(lines: DataFrame) -> DataFrame:
     """Revenue of each calendar month and the two before it, always divided by 3."""
     months = date_dimension(lines).where(F.dayofmonth("date") == 1).select(

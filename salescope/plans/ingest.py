@@ -40,6 +40,18 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_sales_csv(spark, base_dir))
 
 
+def summary_bundle(fact: DataFrame) -> dict:
+    """The ETL's check summaries; one whose grouping column is absent is left out."""
+    out = {}
+    if reports.pick_column(fact, reports.REGION_KEYS):
+        out["regional_summary"] = reports.regional_summary(fact)
+    if "order_year" in fact.columns or "order_date" in fact.columns:
+        out["yearly_summary"] = reports.yearly_summary(fact)
+    if reports.pick_column(fact, reports.CATEGORY_KEYS):
+        out["category_summary"] = reports.category_summary(fact)
+    return out
+
+
 def sales_etl_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """ETL job: landing files -> clean -> features -> stored fact, with its checks.
 
@@ -53,13 +65,7 @@ def sales_etl_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
     raw = read_sales_csv(spark, base_dir)
     featured = features.add_features(cleaning.clean_sales(raw))
     fact = write_clean(featured, f"{out_dir}/fact")
-    checks = {}
-    if reports.pick_column(fact, reports.REGION_KEYS):
-        checks["regional_summary"] = reports.regional_summary(fact)
-    if "order_year" in fact.columns:
-        checks["yearly_summary"] = reports.yearly_summary(fact)
-    if reports.pick_column(fact, reports.CATEGORY_KEYS):
-        checks["category_summary"] = reports.category_summary(fact)
+    checks = summary_bundle(fact)
     rows_read = raw.agg(F.count("*").alias("rows_read"))
     checks["duplicates"] = rows_read.select(
         "rows_read",

@@ -81,3 +81,24 @@ def test_filters_reach_the_scan(spark, base):
     assert "PushedFilters: [IsNotNull(region)]" in plan
     plan = dashboard.date_dimension(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<order_date:date>" in plan
+
+
+def test_ytd_as_of_matches_the_daily_series(spark, base):
+    import datetime
+
+    from salescope.operators.time_intelligence import revenue_ytd_as_of
+
+    lines_df = cleaning.report_lines(order_lines(spark, base))
+    daily = {r.date: r.revenue_ytd for r in dashboard.revenue_ytd(spark, base).collect()}
+    for day in (datetime.date(2012, 3, 15), datetime.date(2013, 12, 31), datetime.date(2014, 1, 1)):
+        got = revenue_ytd_as_of(lines_df, day).first().revenue_ytd
+        want = daily[day]
+        assert (got is None and want is None) or math.isclose(got, want, rel_tol=1e-12)
+
+
+def test_summary_bundle_skips_missing_keys(spark, base):
+    from salescope.plans.ingest import summary_bundle
+
+    fact = cleaning.report_lines(order_lines(spark, base))
+    assert set(summary_bundle(fact)) == {"regional_summary", "yearly_summary", "category_summary"}
+    assert set(summary_bundle(fact.drop("region", "category", "sub_category"))) == {"yearly_summary"}
