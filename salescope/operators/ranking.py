@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salescope.functions.numeric import div_or_zero, sum_or_zero
-from salescope.operators.time_intelligence import strongest_yoy_growth
+from salescope.operators.measures import growth, margin_of
+from salescope.operators.time_intelligence import with_prior_year
 
 
 def competition_rank(
@@ -145,16 +146,48 @@ def top_category_by_profit(lines: DataFrame) -> DataFrame:
 
 
 def headline_cards(lines: DataFrame) -> DataFrame:
-    """The four insight cards; a card whose source has no row is absent."""
+    """The four insight cards; a card whose source has no row is absent.
+
+    The three groupings the cards need (region, category, order year) come
+    from one aggregation with grouping sets, so the lines are read and
+    deduplicated once; each card is then derived from those few rows.
+    """
+    df = lines.withColumn("order_year", F.year("order_date"))
+    sets = [["region"], ["category"], ["order_year"]]
+    agg = df.groupingSets(sets, "region", "category", "order_year").agg(
+        F.sum("sales").alias("_s"),
+        F.sum("profit").alias("_p"),
+        F.grouping_id("region", "category", "order_year").alias("_g"),
+    )
+    # grouping_id bits, most significant first: region, category, order_year (1 = rolled up).
+    by_region = agg.where(F.col("_g") == 3).select("region", margin_of(F.col("_p"), F.col("_s")).alias("margin"))
+    by_category = agg.where(F.col("_g") == 5).select("category", F.coalesce(F.col("_p"), F.lit(0)).alias("profit"))
+    by_year = agg.where((F.col("_g") == 6) & F.col("order_year").isNotNull()).select(
+        "order_year", F.col("_s").cast("double").alias("revenue")
+    )
+    growth_by_year = with_prior_year(by_year, ["revenue"]).select(
+        "order_year", growth(F.col("revenue"), F.col("revenue_prior")).alias("growth")
+    )
+    best_year = (
+        growth_by_year.where(F.col("growth").isNotNull())
+        .agg(F.max(F.struct("growth", "order_year")).alias("b"))
+        .where(F.col("b").isNotNull())
+    )
     cards = [
-        top_region_by_margin(lines).select(F.lit("Top Region by Margin").alias("card"), "name", "value"),
-        top_category_by_profit(lines).select(F.lit("Top Category by Profit").alias("card"), "name", "value"),
-        strongest_yoy_growth(lines).select(
+        winners(by_region, "region", "margin", largest=True).select(
+            F.lit("Top Region by Margin").alias("card"), "name", "value"
+        ),
+        winners(by_category, "category", "profit", largest=True).select(
+            F.lit("Top Category by Profit").alias("card"), "name", "value"
+        ),
+        best_year.select(
             F.lit("Strongest YoY Growth").alias("card"),
-            F.col("order_year").cast("string").alias("name"),
-            F.col("growth").alias("value"),
+            F.col("b.order_year").cast("string").alias("name"),
+            F.col("b.growth").alias("value"),
+        ),
+        winners(by_region, "region", "margin", largest=False).select(
+            F.lit("Margin Risk Region").alias("card"), "name", "value"
         ),
-        margin_risk_region(lines).select(F.lit("Margin Risk Region").alias("card"), "name", "value"),
     ]
     out = cards[0]
     for c in cards[1:]:
