@@ -23,26 +23,30 @@ KPI_CARDS = ["Revenue", "Profit", "Margin", "Orders"]
 def kpi_cards(lines: DataFrame) -> DataFrame:
     """Revenue, profit, margin and orders with growth of the latest year over the year before.
 
-    One aggregation per year gives the yearly sums and distinct-order counts;
-    the all-lines distinct count needs its own aggregation (distinct counts do
-    not add up).  Both are single rows joined by a scalar subquery.
+    One grouping-sets aggregation gives the per-year sums and distinct-order
+    counts and, as its empty set, the all-lines distinct count (distinct counts
+    do not add up across years).
     """
     df = lines.withColumn("_y", F.year("order_date"))
-    yearly = df.groupBy("_y").agg(
-        F.sum("sales").alias("_s"), F.sum("profit").alias("_p"), distinct_with_null("order_id").alias("_o")
+    agg = df.groupingSets([["_y"], []], "_y").agg(
+        F.sum("sales").alias("_s"),
+        F.sum("profit").alias("_p"),
+        distinct_with_null("order_id").alias("_o"),
+        F.grouping_id("_y").alias("_g"),
     )
-    latest = F.max("_y").over(Window.partitionBy())
-    yearly = yearly.withColumn("_latest", latest)
+    agg = agg.withColumn("_latest", F.max(F.when(F.col("_g") == 0, F.col("_y"))).over(Window.partitionBy()))
+    yearly = F.col("_g") == 0
 
     def at(offset: int, c: str):
-        return F.sum(F.when(F.col("_y") == F.col("_latest") - offset, F.col(c)))
+        return F.sum(F.when(yearly & (F.col("_y") == F.col("_latest") - offset), F.col(c)))
 
     def has(offset: int):
-        return F.max(F.when(F.col("_y") == F.col("_latest") - offset, F.lit(1)))
+        return F.max(F.when(yearly & (F.col("_y") == F.col("_latest") - offset), F.lit(1)))
 
-    totals = yearly.agg(
-        F.sum("_s").alias("s"),
-        F.sum("_p").alias("p"),
+    totals = agg.agg(
+        F.sum(F.when(yearly, F.col("_s"))).alias("s"),
+        F.sum(F.when(yearly, F.col("_p"))).alias("p"),
+        F.max(F.when(F.col("_g") == 1, F.col("_o"))).alias("o"),
         at(0, "_s").alias("s_y"),
         at(0, "_p").alias("p_y"),
         at(0, "_o").alias("o_y"),
@@ -52,7 +56,6 @@ def kpi_cards(lines: DataFrame) -> DataFrame:
         at(1, "_o").alias("o_p"),
         has(1).alias("h_p"),
     )
-    orders_all = lines.agg(distinct_with_null("order_id")).scalar()
 
     def margin_or_null(p, s, present):
         return F.when(F.col(present).isNotNull(), margin_of(F.col(p), F.col(s)))
@@ -67,7 +70,7 @@ def kpi_cards(lines: DataFrame) -> DataFrame:
         yoy(F.col("p_y"), F.col("p_p")).alias("g1"),
         margin_of(F.col("p"), F.col("s")).alias("v2"),
         yoy(margin_or_null("p_y", "s_y", "h_y"), margin_or_null("p_p", "s_p", "h_p")).alias("g2"),
-        orders_all.cast("double").alias("v3"),
+        F.col("o").cast("double").alias("v3"),
         yoy(F.col("o_y"), F.col("o_p")).alias("g3"),
     )
     pairs = ", ".join(f"'{name}', v{i}, g{i}" for i, name in enumerate(KPI_CARDS))
@@ -221,13 +224,20 @@ def monthly_seasonality(lines: DataFrame) -> DataFrame:
 
 
 def shipping_analysis(lines: DataFrame) -> DataFrame:
-    """Distinct orders, share of all distinct orders and mean shipping days per ship mode."""
+    """Distinct orders, share of all distinct orders and mean shipping days per ship mode.
+
+    Per-mode and all-lines distinct counts come from one grouping-sets
+    aggregation (distinct counts do not add up, so the total is its own set).
+    """
     df = lines.withColumn("_days", F.datediff("ship_date", "order_date"))
-    per_mode = df.groupBy("ship_mode").agg(
+    agg = df.groupingSets([["ship_mode"], []], "ship_mode").agg(
         distinct_with_null("order_id").cast("bigint").alias("orders"),
         F.avg(F.col("_days").cast("double")).alias("avg_shipping_days"),
+        F.grouping_id("ship_mode").alias("_g"),
     )
-    all_orders = lines.agg(distinct_with_null("order_id")).scalar()
-    return per_mode.select(
-        "ship_mode", "orders", div(F.col("orders"), all_orders).alias("order_share"), "avg_shipping_days"
+    total = F.max(F.when(F.col("_g") == 1, F.col("orders"))).over(Window.partitionBy())
+    return (
+        agg.withColumn("_all", total)
+        .where(F.col("_g") == 0)
+        .select("ship_mode", "orders", div(F.col("orders"), F.col("_all")).alias("order_share"), "avg_shipping_days")
     )
