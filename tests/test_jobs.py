@@ -39,3 +39,26 @@ def test_report_job_bundle_matches_single_queries(spark, tmp_path):
     kpis = {r.kpi: r.value for r in spark.read.parquet(listing["KPIs"]).collect()}
     assert kpis == {r.kpi: r.value for r in reports.overall_kpis(spark, base).collect()}
     assert spark.read.parquet(listing["Monthly_Trend"]).where(F.col("order_yearmonth").isNull()).count() == 0
+
+
+def test_dashboard_refresh_matches_single_queries(spark, tmp_path):
+    from salescope.plans import dashboard
+
+    base = data_dir("sf0.001")
+    listing = {r.report: r.path for r in dashboard.dashboard_refresh(spark, base, str(tmp_path / "dash")).collect()}
+    assert len(listing) >= 20
+
+    def key(r):
+        return [(v is None, str(v)) for v in r]
+
+    for name, query in [
+        ("kpi_cards", dashboard.kpi_cards),
+        ("headline_cards", dashboard.headline_cards),
+        ("sliced_kpi_cards", dashboard.sliced_kpi_cards),
+        ("shipping_analysis", dashboard.shipping_analysis),
+        ("product_rank_by_sales", dashboard.product_rank_by_sales),
+    ]:
+        df = query(spark, base)
+        stored = sorted((tuple(r) for r in spark.read.parquet(listing[name]).select(*df.columns).collect()), key=key)
+        direct = sorted((tuple(r) for r in df.collect()), key=key)
+        assert stored == direct, name
