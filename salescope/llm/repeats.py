@@ -15,18 +15,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.common import broadcast_if_small, free_name, kept
 
-WORDS_A_TASK = 4_000_000
-PIECE_WORDS = 1 << 16
-FLUSH_WORDS = 1 << 20
+WORDS_A_PART = 1 << 26  # words whose lookups meet in one part at most; a part holds only the marks among them
+PIECE_WORDS = 1 << 16  # words of a document that are hashed at once
+FLUSH_WORDS = 1 << 18  # words whose lookups are packed together
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _PACKED = "part int, probe boolean, unit long, hashes binary, twice binary, docs binary, counts binary, places binary"
+_FOUND = "unit long, docs binary, counts binary, places binary"
+_ARROW = {"int": pa.int32(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}
 
 
 def repeated_runs(docs: DataFrame, window: int = 35) -> DataFrame:
@@ -38,7 +41,7 @@ def repeated_runs(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     words = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // 6
-    parts = int(words // WORDS_A_TASK) + 1
+    parts = max(int(words // WORDS_A_PART) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     block = (window + 1) // 2
 
     def blocks(text: str, _) -> Iterator[tuple]:
@@ -165,12 +168,12 @@ def _found_elsewhere(docs: DataFrame, hashes_of: Callable, parts: int, hash_byte
     first and are held as a set, and the lookups pass by in batches.
     """
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for doc, text, hits in zip(batch.doc_id, batch.text, batch.hits):
-                for hashes, at, marked in hashes_of(text, hits):
-                    held.append((np.full(len(at), doc, np.int64), hashes, at, marked))
+            for doc, text, hits in zip(*batch.columns):  # one text at a time is taken out of the batch
+                for hashes, at, marked in hashes_of(text.as_py(), hits.as_py()):
+                    held.append((np.full(len(at), doc.as_py(), np.int64), hashes, at, marked))
                     n += len(at)
                     if n >= FLUSH_WORDS:
                         yield _rows(held, parts, hash_bytes)
@@ -178,12 +181,17 @@ def _found_elsewhere(docs: DataFrame, hashes_of: Callable, parts: int, hash_byte
         if n:
             yield _rows(held, parts, hash_bytes)
 
-    packed = docs.select("doc_id", "text", "hits").mapInPandas(pack, _PACKED)
+    packed = docs.select("doc_id", "text", "hits").mapInArrow(pack, _PACKED)
     dealt = packed.repartition(parts, "part").sortWithinPartitions("part", "probe")
-    return dealt.mapInPandas(_look_up(hash_bytes), "unit long, docs binary, counts binary, places binary")
+    return dealt.mapInArrow(_look_up(hash_bytes), _FOUND)
 
 
-def _rows(held: list[tuple], parts: int, hash_bytes: int) -> pd.DataFrame:
+def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
+    schema = pa.schema([(name, _ARROW[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)], schema=schema)
+
+
+def _rows(held: list[tuple], parts: int, hash_bytes: int) -> pa.RecordBatch:
     doc, hashes, at, marked = map(np.concatenate, zip(*held))
     unit = int(hashes[0].astype(np.int64)) ^ int(doc[0]) ^ int(at[0])
     part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
@@ -200,11 +208,13 @@ def _rows(held: list[tuple], parts: int, hash_bytes: int) -> pd.DataFrame:
             # The lowest bit of a position tells whether it is marked itself.
             place = at[mine] * 2 + marked[mine]
             rows.append((p, True, unit, short.tobytes(), b"", *_pack_places(doc[mine], place)))
-    return pd.DataFrame(rows, columns=["part", "probe", "unit", "hashes", "twice", "docs", "counts", "places"])
+    return _batch(rows, _PACKED)
 
 
 def _pack_places(doc: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Documents with their number of positions, and the positions with like bytes together."""
+    if not len(doc):
+        return b"", b"", b""
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(doc)) + 1, [len(doc)]])
     planes = place.astype("<u8").view(np.uint8).reshape(-1, 8).T
     return doc[cuts[:-1]].tobytes(), np.diff(cuts).astype(np.int32).tobytes(), np.ascontiguousarray(planes).tobytes()
@@ -218,16 +228,16 @@ def _places(docs: bytes, counts: bytes, places: bytes) -> tuple[np.ndarray, np.n
 def _look_up(hash_bytes: int) -> Callable:
     kind = f"<u{hash_bytes}"
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, new, marks, twice = None, [], np.zeros(0, kind), np.zeros(0, bool)
         for batch in batches:
             found = []
-            for r in batch.itertuples():
-                if r.part != part:
-                    part, new, marks, twice = r.part, [], np.zeros(0, kind), np.zeros(0, bool)
-                hashes = np.frombuffer(r.hashes, kind)
-                if not r.probe:
-                    new.append((hashes, np.unpackbits(np.frombuffer(r.twice, np.uint8), count=len(hashes)).astype(bool)))
+            for own, probe, unit, hashes, flags, *places in zip(*batch.columns):
+                if own.as_py() != part:
+                    part, new, marks, twice = own.as_py(), [], np.zeros(0, kind), np.zeros(0, bool)
+                hashes = np.frombuffer(hashes.as_py(), kind)
+                if not probe.as_py():
+                    new.append((hashes, np.unpackbits(np.frombuffer(flags.as_py(), np.uint8), count=len(hashes)).astype(bool)))
                     if sum(len(h) for h, _ in new) > len(marks) + FLUSH_WORDS:
                         marks, twice, new = *_merged(marks, twice, new), []
                     continue
@@ -236,11 +246,11 @@ def _look_up(hash_bytes: int) -> Callable:
                 if len(marks):
                     i = np.minimum(np.searchsorted(marks, hashes), len(marks) - 1)
                     hit = np.flatnonzero(marks[i] == hashes)
-                    doc, at = _places(r.docs, r.counts, r.places)
-                    hit = hit[(at[hit] % 2 == 0) | twice[i[hit]]]
                     if len(hit):
-                        found.append((r.unit, *_pack_places(doc[hit], at[hit] // 2)))
-            yield pd.DataFrame(found, columns=["unit", "docs", "counts", "places"])
+                        doc, at = _places(*(p.as_py() for p in places))
+                        hit = hit[(at[hit] % 2 == 0) | twice[i[hit]]]
+                        found.append((unit.as_py(), *_pack_places(doc[hit], at[hit] // 2)))
+            yield _batch([f for f in found if f[1]], _FOUND)
 
     return run
 
