@@ -60,6 +60,8 @@ class _Page(HTMLParser):
             if tag == "body":
                 self._close("head")
         if tag in VOID:
+            if tag == "br" and not self.fresh:
+                self.lines[-1][0].append(" ")
             return
         _, skipped, region = self.open[-1]
         if not skipped:

@@ -25,7 +25,7 @@ SENTENCE_END = re.compile(r"[.!?\n]")
 PLAIN = bytes(46 if b in b".!?\n" else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 STARTS = (4, 5, 6)  # lengths of the word beginnings that are looked at
 REMEMBERED = 1 << 19  # words whose weight a task keeps
-BASE = -8.0  # log-odds of a sentence without telling words
+BASE = -10.0  # log-odds of a sentence without telling words
 SPARSITY = 1.0  # evidence, in documents, that a sign must exceed to count
 
 
