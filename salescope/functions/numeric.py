@@ -148,6 +148,14 @@ def distinct_with_null(c) -> Column:
     return F.count_distinct(col) + F.max(F.when(col.isNull(), F.lit(1)).otherwise(F.lit(0)))
 
 
+def ratio_order(num, den) -> Column:
+    """A whole number that orders four-place decimals' ratios ``num / den``, in units of 10**-12.
+
+    Equal ratios give the same number, which their doubles need not.
+    """
+    return round_ratio(unscaled(num) * F.lit(10**12).cast(WHOLE), unscaled(den))
+
+
 def sum_or_zero(c) -> Column:
     """Sum that skips NULLs and gives 0 when nothing is left."""
     return F.coalesce(F.sum(_col(c)), F.lit(0))

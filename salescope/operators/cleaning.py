@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import parse_date
-from salescope.functions.numeric import add_money_ratio, scaled_double
+from salescope.functions.numeric import add_money_ratio, round_ratio, scaled_double, unscaled
 from salescope.session import spread
 from salescope.functions.text import normalize_name, numeric_key, plain_number, strip, whole_number
 from salescope.sources.tables import (
@@ -119,7 +119,7 @@ def _dedup_keys(rows: DataFrame) -> dict:
     keys = {}
     for c in ORDER_LINE_NAMES:
         if c in NUMERIC_COLUMNS:
-            keys[f"_k_{c}"] = numeric_key(strip(F.col(c)))
+            keys[f"_k_{c}"] = numeric_key(F.col(c))
         else:
             keys[f"_k_{c}"] = F.col(c)
     return keys
@@ -196,11 +196,12 @@ def light_clean_rows(rows: DataFrame) -> DataFrame:
     """
     dated = parse_dates(rows).withColumns(
         {
-            "_sales_value": plain_number(strip(F.col("sales")), "decimal(38,4)"),
-            "_profit_value": plain_number(strip(F.col("profit")), "decimal(38,4)"),
+            "_sales_value": plain_number(strip(F.col("sales")), "decimal(38,12)"),
+            "_profit_value": plain_number(strip(F.col("profit")), "decimal(38,12)"),
         }
     )
-    out = with_ratio_margin(dated, "profit_margin", "_profit_value", "_sales_value").select(
+    margin = round_ratio(unscaled("_profit_value", 12) * 100, unscaled("_sales_value", 12))
+    out = dated.withColumn("profit_margin", scaled_double(margin, 2)).select(
         *ORDER_LINE_NAMES,
         F.month("order_date").alias("order_month"),
         F.year("order_date").alias("order_year"),

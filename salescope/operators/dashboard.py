@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salescope.functions.dates import month_name, year_month
-from salescope.functions.numeric import div, distinct_with_null
+from salescope.functions.numeric import distinct_with_null, div, ratio_order
 from salescope.operators.measures import growth, margin_of
 
 KPI_CARDS = ["Revenue", "Profit", "Margin", "Orders"]
@@ -122,17 +122,21 @@ def underperformer_flag(lines: DataFrame, key: str = "region") -> DataFrame:
     agg = lines.groupBy(key).agg(F.sum("profit").alias("_p"), F.sum("sales").alias("_s"))
     everyone = Window.partitionBy()
     overall = margin_of(F.sum("_p").over(everyone), F.sum("_s").over(everyone))
-    out = agg.select(key, margin_of(F.col("_p"), F.col("_s")).alias("region_margin"), overall.alias("overall_margin"))
-    flag = F.when(F.col("region_margin") < F.col("overall_margin"), F.lit("Underperformer")).otherwise(
-        F.lit("On Target")
+    # Compared as exact ratios: equal margins can differ as doubles.
+    own = F.coalesce(ratio_order("_p", "_s"), F.lit(0))
+    all_ = F.coalesce(ratio_order(F.sum("_p").over(everyone), F.sum("_s").over(everyone)), F.lit(0))
+    return agg.select(
+        key,
+        margin_of(F.col("_p"), F.col("_s")).alias("region_margin"),
+        overall.alias("overall_margin"),
+        F.when(own < all_, F.lit("Underperformer")).otherwise(F.lit("On Target")).alias("flag"),
     )
-    return out.withColumn("flag", flag)
 
 
 def region_margin_ranking(lines: DataFrame) -> DataFrame:
     """Regions by weighted margin, with the underperformer flag and their position."""
     flags = underperformer_flag(lines)
-    position = F.rank().over(Window.orderBy(F.desc("region_margin"))).cast("int")
+    position = F.rank().over(Window.orderBy(F.desc(F.round("region_margin", 12)))).cast("int")
     return flags.select(
         "region", F.col("region_margin").alias("margin"), "flag", position.alias("position")
     ).orderBy(F.desc("margin"), "region")
@@ -145,7 +149,7 @@ def region_performance(lines: DataFrame) -> DataFrame:
         F.sum("profit").cast("double").alias("profit"),
         margin_of(F.sum("profit"), F.sum("sales")).alias("margin"),
         distinct_with_null("order_id").cast("bigint").alias("orders"),
-        F.avg(F.col("discount").cast("double")).alias("avg_discount"),
+        div(F.sum("discount"), F.count("discount")).alias("avg_discount"),
     )
 
 
@@ -161,7 +165,7 @@ def revenue_hierarchy(lines: DataFrame) -> DataFrame:
 def discount_vs_margin(lines: DataFrame) -> DataFrame:
     """Mean discount against weighted margin per sub-category; below break-even when margin < 0."""
     out = lines.groupBy("sub_category").agg(
-        F.avg(F.col("discount").cast("double")).alias("avg_discount"),
+        div(F.sum("discount"), F.count("discount")).alias("avg_discount"),
         margin_of(F.sum("profit"), F.sum("sales")).alias("margin"),
     )
     return out.withColumn("below_break_even", F.col("margin") < 0)

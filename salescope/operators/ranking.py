@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salescope.functions.numeric import div_or_zero, sum_or_zero
-from salescope.operators.measures import growth, margin_of
-from salescope.operators.time_intelligence import with_prior_year
+from salescope.functions.numeric import div_or_zero, ratio_order, sum_or_zero
+from salescope.operators.measures import margin_of
+from salescope.operators.time_intelligence import fastest_growth
 
 
 def competition_rank(
@@ -107,16 +107,18 @@ def customer_profitability(lines: DataFrame) -> DataFrame:
     )
 
 
-def winners(members: DataFrame, name: str, measure: str, largest: bool = True) -> DataFrame:
+def winners(members: DataFrame, name: str, measure: str, largest: bool = True, order: str | None = None) -> DataFrame:
     """The member(s) with the best measure: tied names joined in ascending order, no separator.
 
     Members with a NULL name or measure do not compete; no row when none does.
     Members are aggregated rows (one per region or category), so the best value
-    is a window over them rather than a second pass over the lines.
+    is a window over them rather than a second pass over the lines.  ``order`` names a
+    column that compares measures exactly; by default they are compared themselves.
     """
+    order = order or measure
     competing = members.where(F.col(name).isNotNull() & F.col(measure).isNotNull())
-    best = (F.max if largest else F.min)(measure).over(Window.partitionBy())
-    top = competing.withColumn("_best", best).where(F.col(measure) == F.col("_best"))
+    best = (F.max if largest else F.min)(order).over(Window.partitionBy())
+    top = competing.withColumn("_best", best).where(F.col(order) == F.col("_best"))
     out = top.agg(
         F.count("*").alias("_n"),
         F.array_join(F.sort_array(F.collect_list(name)), "").alias("name"),
@@ -126,17 +128,23 @@ def winners(members: DataFrame, name: str, measure: str, largest: bool = True) -
 
 
 def _weighted_margin_by(lines: DataFrame, key: str) -> DataFrame:
-    return lines.groupBy(key).agg(div_or_zero(F.sum("profit"), F.sum("sales")).alias("margin"))
+    sums = lines.groupBy(key).agg(F.sum("profit").alias("_p"), F.sum("sales").alias("_s"))
+    return sums.select(key, *_margin_and_order())
+
+
+def _margin_and_order() -> list:
+    """The margin of the sums ``_p`` and ``_s``, and the whole number that compares it exactly."""
+    return [margin_of(F.col("_p"), F.col("_s")).alias("margin"), F.coalesce(ratio_order("_p", "_s"), F.lit(0)).alias("_order")]
 
 
 def top_region_by_margin(lines: DataFrame) -> DataFrame:
     """Region with the highest weighted margin, and that margin."""
-    return winners(_weighted_margin_by(lines, "region"), "region", "margin", largest=True)
+    return winners(_weighted_margin_by(lines, "region"), "region", "margin", largest=True, order="_order")
 
 
 def margin_risk_region(lines: DataFrame) -> DataFrame:
     """Region with the lowest weighted margin, and that margin."""
-    return winners(_weighted_margin_by(lines, "region"), "region", "margin", largest=False)
+    return winners(_weighted_margin_by(lines, "region"), "region", "margin", largest=False, order="_order")
 
 
 def top_category_by_profit(lines: DataFrame) -> DataFrame:
@@ -160,21 +168,14 @@ def headline_cards(lines: DataFrame) -> DataFrame:
         F.grouping_id("region", "category", "order_year").alias("_g"),
     )
     # grouping_id bits, most significant first: region, category, order_year (1 = rolled up).
-    by_region = agg.where(F.col("_g") == 3).select("region", margin_of(F.col("_p"), F.col("_s")).alias("margin"))
+    by_region = agg.where(F.col("_g") == 3).select("region", *_margin_and_order())
     by_category = agg.where(F.col("_g") == 5).select("category", F.coalesce(F.col("_p"), F.lit(0)).alias("profit"))
     by_year = agg.where((F.col("_g") == 6) & F.col("order_year").isNotNull()).select(
-        "order_year", F.col("_s").cast("double").alias("revenue")
-    )
-    growth_by_year = with_prior_year(by_year, ["revenue"]).select(
-        "order_year", growth(F.col("revenue"), F.col("revenue_prior")).alias("growth")
-    )
-    best_year = (
-        growth_by_year.where(F.col("growth").isNotNull())
-        .agg(F.max(F.struct("growth", "order_year")).alias("b"))
-        .where(F.col("b").isNotNull())
+        "order_year", F.col("_s").alias("revenue")
     )
+    best_year = fastest_growth(by_year)
     cards = [
-        winners(by_region, "region", "margin", largest=True).select(
+        winners(by_region, "region", "margin", largest=True, order="_order").select(
             F.lit("Top Region by Margin").alias("card"), "name", "value"
         ),
         winners(by_category, "category", "profit", largest=True).select(
@@ -182,10 +183,10 @@ def headline_cards(lines: DataFrame) -> DataFrame:
         ),
         best_year.select(
             F.lit("Strongest YoY Growth").alias("card"),
-            F.col("b.order_year").cast("string").alias("name"),
-            F.col("b.growth").alias("value"),
+            F.col("order_year").cast("string").alias("name"),
+            F.col("growth").alias("value"),
         ),
-        winners(by_region, "region", "margin", largest=False).select(
+        winners(by_region, "region", "margin", largest=False, order="_order").select(
             F.lit("Margin Risk Region").alias("card"), "name", "value"
         ),
     ]

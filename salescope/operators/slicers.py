@@ -5,19 +5,17 @@ field the view names, its value is one of the selected ones (OR within a
 field, AND across fields).  ``order_year`` compares the four-digit year of
 ``order_date``; other fields compare the column of that name exactly.
 
-Plan: views are numbered and the selections folded into one small table,
-(field, value) -> bit mask of the views selecting it, checkpointed.  For each
-field, one left hash join of the lines with that field's masks; views that do
-not name the field pass it anyway.  The AND of the per-field masks is the set
-of views the line passes, computed with native integer operations inside
-whole-stage code generation.  The mask table is broadcast only after its row
-count is checked; above the limit the same joins run as shuffle joins.
-Lines are never regrouped or paired with views they do not match.
+Plan: views are numbered, 64 to a word, and the selections folded into one small
+table: for each (field, value), the words whose bits say which views select it.  The
+lines are joined once with each field's part of that table; then, word by word, the
+masks of all fields are combined with integer operations and the bits left are the
+views that the line passes.  Views that do not name a field pass it.  Lines are never
+paired with views they do not match, and the plan is the same for any number of views.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.dates import year_month, year_text
@@ -26,12 +24,7 @@ from salescope.operators.reports import regional_analysis
 from salescope.functions.numeric import distinct_with_null
 from salescope.session import work_dir
 
-# Selections up to this many rows are broadcast to every task.
-BROADCAST_SELECTION_ROWS = 200_000
-# Views are numbered 0..V-1 and packed 64 to a bit mask (a BIGINT).
-VIEWS_PER_MASK = 64
-# Up to this many saved views use the bit-mask plan; more use the join plan.
-MASKED_VIEWS = 1024
+VIEWS_PER_WORD = 64
 
 
 def field_value(lines: DataFrame, field: str) -> Column | None:
@@ -39,107 +32,68 @@ def field_value(lines: DataFrame, field: str) -> Column | None:
     if field == "order_year":
         return year_text(F.col("order_date"))
     if field in lines.columns:
-        return F.col(field)
+        return F.col(field).cast("string")
     return None
 
 
-def _bit(idx: Column) -> Column:
-    """The view's bit inside its 64-bit mask."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (idx % VIEWS_PER_MASK).cast("int"))
+def _words(masks: DataFrame, *keys: str) -> DataFrame:
+    """One array of ``mask`` words for each key, indexed by ``word``, from rows (keys, word, mask, words)."""
+    by_word = masks.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "mask"))).alias("_m"), F.first("words").alias("_n")
+    )
+    filled = F.transform(F.sequence(F.lit(0), F.col("_n") - 1), lambda w: F.coalesce(F.col("_m")[w], F.lit(0).cast("bigint")))
+    return by_word.select(*keys, filled.alias("masks"))
 
 
-def apply_slicers(lines: DataFrame, filters: DataFrame, broadcast_rows: int = BROADCAST_SELECTION_ROWS) -> DataFrame:
+def apply_slicers(lines: DataFrame, filters: DataFrame) -> DataFrame:
     """One row per (view, passing line): ``view_id`` followed by the line's columns.
 
-    Views are numbered and packed into 64-bit masks.  For each field, a hash
-    join gives the mask of views selecting the line's value; views that do
-    not name the field always pass it.  The AND over fields is the mask of
-    views the line passes, computed with native integer operations.
+    Values are compared as text, exactly.  Selections with a null are ignored; a field that
+    the lines do not have passes nothing.
     """
-    spark = lines.sparkSession
+    work_dir(lines.sparkSession)
     filters = (
-        filters.select("view_id", "field", "value")
+        filters.select(F.col("view_id").cast("bigint").alias("view_id"), "field", "value")
         .where(F.col("view_id").isNotNull() & F.col("field").isNotNull() & F.col("value").isNotNull())
         .distinct()
     )
-    # At most MASKED_VIEWS + 1 ids reach the driver; more views take the join plan.
-    view_ids = [r[0] for r in filters.select("view_id").distinct().orderBy("view_id").limit(MASKED_VIEWS + 1).collect()]
-    if len(view_ids) > MASKED_VIEWS:
-        return apply_slicers_by_join(lines, filters)
-    if not view_ids:
+    number = F.row_number().over(Window.orderBy("view_id")) - 1
+    views = filters.select("view_id").distinct().withColumn("_i", number)
+    views = views.withColumns(
+        {"word": F.floor(F.col("_i") / VIEWS_PER_WORD).cast("int"), "bit": (F.col("_i") % VIEWS_PER_WORD).cast("int")}
+    ).withColumn("words", F.max("word").over(Window.partitionBy()) + 1)
+    views = views.checkpoint(eager=True)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("bit"))
+    chosen = filters.join(views, "view_id").groupBy("field", "value", "word", "words").agg(F.bit_or(bit).alias("mask"))
+    chosen = chosen.checkpoint(eager=True)
+    fields = [r.field for r in chosen.select("field").distinct().orderBy("field").collect()]
+    if not fields:
         return lines.select(F.lit(None).cast("bigint").alias("view_id"), *lines.columns).where(F.lit(False))
-    index = spark.createDataFrame(list(enumerate(view_ids)), "idx int, view_id bigint")
-    chunks = (len(view_ids) + VIEWS_PER_MASK - 1) // VIEWS_PER_MASK
-    indexed = filters.join(F.broadcast(index), "view_id").withColumn(
-        "chunk", (F.col("idx") / VIEWS_PER_MASK).cast("int")
-    )
-    masks = indexed.groupBy("field", "value", "chunk").agg(F.bit_or(_bit(F.col("idx"))).alias("mask"))
-    work_dir(spark)
-    masks = masks.checkpoint(eager=True)
-    per_field = masks.groupBy("field", "chunk").agg(F.bit_or("mask").alias("mask"), F.count("*").alias("rows")).collect()
-    named = {(r["field"], r["chunk"]): r["mask"] for r in per_field}
-    small = sum(r["rows"] for r in per_field) <= broadcast_rows
-    fields = sorted({f for f, _ in named})
+    selected = _words(chosen, "field", "value")
+    named = _words(chosen.groupBy("field", "word", "words").agg(F.bit_or("mask").alias("mask")), "field")
+    # Two single values: all view ids in order, and for each field the views that name it.
+    ids = views.agg(F.sort_array(F.collect_list("view_id")).alias("_ids"))
+    by_field = named.groupBy().agg(F.sort_array(F.collect_list(F.struct("field", "masks"))).alias("_named"))
     df = lines
-    passes = [None] * chunks
     for i, field in enumerate(fields):
         value = field_value(lines, field)
-        for c in range(chunks):
-            not_named = F.lit(~named.get((field, c), 0)).cast("bigint")
-            if value is None:
-                hit = not_named
-            else:
-                sel = masks.where((F.col("field") == F.lit(field)) & (F.col("chunk") == c)).select(
-                    F.col("value").alias(f"_value{i}_{c}"), F.col("mask").alias(f"_mask{i}_{c}")
-                )
-                sel = F.broadcast(sel) if small else sel
-                df = df.withColumn(f"_key{i}_{c}", value).join(
-                    sel, F.col(f"_key{i}_{c}") == F.col(f"_value{i}_{c}"), "left"
-                )
-                hit = F.coalesce(F.col(f"_mask{i}_{c}"), F.lit(0).cast("bigint")).bitwiseOR(not_named)
-            passes[c] = hit if passes[c] is None else passes[c].bitwiseAND(hit)
-    df = df.select(*lines.columns, *[passes[c].alias(f"_pass{c}") for c in range(chunks)])
-    slots = []
-    for c in range(chunks):
-        width = min(VIEWS_PER_MASK, len(view_ids) - c * VIEWS_PER_MASK)
-        mask = F.col(f"_pass{c}")
-        for b in range(width):
-            on = F.shiftright(mask, b).bitwiseAND(F.lit(1)) == 1
-            slots.append(F.when(on, F.lit(view_ids[c * VIEWS_PER_MASK + b]).cast("bigint")))
-    out = df.select(F.explode(F.array_compact(F.array(*slots))).alias("view_id"), *lines.columns)
-    return out
-
-
-def apply_slicers_by_join(lines: DataFrame, filters: DataFrame) -> DataFrame:
-    """General form of ``apply_slicers`` for any number of views.
-
-    Each line is unfolded into one row per slicer field (field, value), joined
-    on (field, value) with the selections, and the matched fields are counted
-    per (view, line); a view passes when all its fields matched.  Equal lines
-    are grouped with their count first, so their columns identify them.  No
-    view list reaches the driver; the cost is shuffles of the lines and of
-    the matched rows.
-    """
-    cols = lines.columns
-    # Equal lines (possible once NULL profit reads as 0) are counted once and repeated at the end.
-    lines = lines.groupBy(*cols).agg(F.count("*").alias("_copies"))
-    fields = ["order_year", *[c for c in cols if dict(lines.dtypes)[c] == "string"]]
-    pairs = ", ".join(
-        f"'{f}', " + ("lpad(cast(year(order_date) as string), 4, '0')" if f == "order_year" else f"`{f}`")
-        for f in fields
-    )
-    unfolded = lines.selectExpr("*", f"stack({len(fields)}, {pairs}) as (_field, _value)").where(
-        F.col("_value").isNotNull()
-    )
-    need = filters.groupBy("view_id").agg(F.count_distinct("field").alias("_need"))
-    sel = filters.join(need, "view_id").select(
-        F.col("field").alias("_field"), F.col("value").alias("_value"), "view_id", "_need"
-    )
-    matched = unfolded.join(sel, ["_field", "_value"])
-    counted = matched.groupBy("view_id", "_need", "_copies", *cols).agg(F.count_distinct("_field").alias("_got"))
-    passing = counted.where(F.col("_got") == F.col("_need"))
-    repeated = passing.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
-    return repeated.select(F.col("view_id").cast("bigint"), *cols)
+        own = selected.where(F.col("field") == field).select(F.col("value").alias(f"_value{i}"), F.col("masks").alias(f"_masks{i}"))
+        key = F.lit(None).cast("string") if value is None else value
+        df = df.withColumn(f"_key{i}", key).join(own, F.col(f"_key{i}") == F.col(f"_value{i}"), "left")
+    words = -(-views.count() // VIEWS_PER_WORD)
+    df = df.withColumn("_word", F.explode(F.sequence(F.lit(0), F.lit(words - 1)))) if words > 1 else df.withColumn("_word", F.lit(0))
+    passes = F.lit(-1).cast("bigint")
+    for i in range(len(fields)):
+        named_by = F.get(by_field.scalar()[i]["masks"], F.col("_word"))
+        mine = F.coalesce(F.get(f"_masks{i}", F.col("_word")), F.lit(0).cast("bigint"))
+        passes = passes.bitwiseAND(mine.bitwiseOR(F.bitwise_not(named_by)))
+    df = df.select(*lines.columns, "_word", passes.alias("_pass")).where("_pass <> 0")
+    last = min(VIEWS_PER_WORD, views.count())
+    bits = [F.when(F.shiftright("_pass", b).bitwiseAND(F.lit(1)) == 1, F.lit(b)) for b in range(last)]
+    df = df.withColumn("_bit", F.explode(F.array_compact(F.array(*bits))))
+    view = F.get(ids.scalar(), F.col("_word") * VIEWS_PER_WORD + F.col("_bit"))
+    # The last word's spare bits belong to no view.
+    return df.select(view.alias("view_id"), *lines.columns).where("view_id is not null")
 
 
 def sliced_revenue_trend(sliced: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salescope.functions.dates import month_index, month_name, year_month
+from salescope.functions.numeric import ratio_order
 from salescope.operators.measures import growth
 
 
@@ -130,19 +131,13 @@ def with_prior_year(
 
     ``agg`` has one row per (keys, year); keys match null-safely.
     """
-    prev = agg.select(
-        *[F.col(k).alias(f"_pk_{k}") for k in keys],
-        (F.col(year) + 1).alias("_pk_year"),
-        *[F.col(v).alias(f"{v}{suffix}") for v in values],
-    )
-    cond = [agg[year] == prev["_pk_year"]] + [agg[k].eqNullSafe(prev[f"_pk_{k}"]) for k in keys]
-    joined = agg.join(prev, cond, "left")
-    return joined.drop("_pk_year", *[f"_pk_{k}" for k in keys])
+    before = Window.partitionBy(*keys).orderBy(year).rangeBetween(-1, -1)
+    return agg.withColumns({f"{v}{suffix}": F.first(v).over(before) for v in values})
 
 
-def _by_year(lines: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+def _by_year(lines: DataFrame, keys: Sequence[str], value: str, name: str, kind: str = "double") -> DataFrame:
     df = lines.withColumn("order_year", F.year("order_date")).where(F.col("order_year").isNotNull())
-    return df.groupBy(*keys, "order_year").agg(F.sum(value).cast("double").alias(name))
+    return df.groupBy(*keys, "order_year").agg(F.sum(value).cast(kind).alias(name))
 
 
 def revenue_yoy(lines: DataFrame, key: str = "region") -> DataFrame:
@@ -208,8 +203,15 @@ def strongest_yoy_growth(lines: DataFrame) -> DataFrame:
     Years with NULL growth do not compete; the latest year wins a tie.  No row
     when no year competes.
     """
-    growth_by_year = annual_revenue_growth(lines).where(F.col("growth").isNotNull())
-    best = growth_by_year.agg(F.max(F.struct("growth", "order_year")).alias("b"))
-    return best.where(F.col("b").isNotNull()).select(
-        F.col("b.order_year").alias("order_year"), F.col("b.growth").alias("growth")
+    return fastest_growth(_by_year(lines, [], "sales", "revenue", "decimal(38,4)"))
+
+
+def fastest_growth(by_year: DataFrame) -> DataFrame:
+    """``order_year`` and ``growth`` of the year with the largest growth of its decimal ``revenue``."""
+    grown = with_prior_year(by_year, ["revenue"]).select(
+        ratio_order(F.col("revenue") - F.col("revenue_prior"), "revenue_prior").alias("_order"),
+        "order_year",
+        growth(F.col("revenue").cast("double"), F.col("revenue_prior").cast("double")).alias("growth"),
     )
+    best = grown.where(F.col("growth").isNotNull()).agg(F.max(F.struct("_order", "order_year", "growth")).alias("b"))
+    return best.where(F.col("b").isNotNull()).select("b.order_year", "b.growth")

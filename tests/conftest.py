@@ -7,6 +7,8 @@ import pytest
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
 
 
 def data_dir(name: str) -> str:
@@ -18,12 +20,11 @@ def data_dir(name: str) -> str:
 def spark():
     from salescope.session import build_session
 
+    work = tempfile.mkdtemp(prefix="salescope-tests-")
     session = build_session(
         "salescope-tests",
         master="local[4]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.checkpoint.dir": work},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="salescope-tests-"))
     yield session

@@ -37,15 +37,15 @@ def test_r2_of_exact_halves(spark):
 
 def test_line_features_of_sample_rows(spark):
     rows = [
-        (D("261.96"), 2, D("0"), D("41.9136")),
-        (D("957.5775"), 5, D("0.45"), D("-383.031")),
-        (D("22.368"), 2, D("0.2"), D("2.5164")),
+        (D("250.1"), 2, D("0"), D("40.016")),
+        (D("900.05"), 5, D("0.45"), D("-360.02")),
+        (D("20.4"), 2, D("0.2"), D("2.295")),
         (D("0"), 0, D("0"), D("5")),
         (None, 3, D("0.1"), D("1")),
     ]
     out = add_features(_lines(spark, rows)).orderBy("row_id").collect()
     assert [r.profit_margin_pct for r in out] == [16.0, -40.0, 11.25, 0.0, None]
-    assert [r.revenue_per_unit for r in out] == [130.98, 191.52, 11.18, 0.0, None]
+    assert [r.revenue_per_unit for r in out] == [125.05, 180.01, 10.2, 0.0, None]
     assert [r.discount_band for r in out] == ["No Discount", "30%+", "10–20%", "No Discount", "0–10%"]
     assert [r.is_profitable for r in out] == [True, False, True, True, True]
 

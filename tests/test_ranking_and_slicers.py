@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators.ranking import competition_rank, winners
@@ -83,18 +84,23 @@ def test_normalize_columns_rejects_collisions(spark):
         normalize_columns(spark.createDataFrame([(1, 2)], "`Sub Category` int, `sub-category` int"))
 
 
-def test_join_form_of_slicers_matches_mask_form(spark):
-    from salescope.operators import slicers
-    from salescope.operators.cleaning import report_lines
-    from salescope.sources.tables import dashboard_filters, order_lines
-    from conftest import data_dir
-
-    base = data_dir("odd")
-    lines = report_lines(order_lines(spark, base))
-    filters = dashboard_filters(spark, base).distinct()
-    def key(row):
-        return [(v is None, str(v)) for v in row]
-
-    masked = sorted((tuple(r) for r in slicers.apply_slicers(lines, filters).collect()), key=key)
-    joined = sorted((tuple(r) for r in slicers.apply_slicers_by_join(lines, filters).collect()), key=key)
-    assert masked == joined and len(masked) > 0
+@pytest.mark.parametrize("n_views", [1024, 1025, 5000])
+def test_any_number_of_views_matches_brute_force(spark, n_views):
+    rows = [(i, ["East", "West", None][i % 3], i % 4 if i % 5 else None) for i in range(12)]
+    lines = spark.createDataFrame(rows, "row_id bigint, region string, quantity bigint")
+    picks = []
+    for v in range(n_views):
+        picks.append((v, "quantity", "abc" if v % 7 == 0 else str(v % 4)))
+        if v % 2:
+            picks.append((v, "region", ["East", "West", "east"][v % 3]))
+    got = apply_slicers(lines, spark.createDataFrame(picks, "view_id bigint, field string, value string"))
+    chosen = {}
+    for view, field, value in picks:
+        chosen.setdefault(view, {})[field] = value
+    want = sorted(
+        (view, row_id)
+        for view, by in chosen.items()
+        for row_id, region, quantity in rows
+        if quantity is not None and by["quantity"] == str(quantity) and by.get("region", region) == region
+    )
+    assert sorted((r.view_id, r.row_id) for r in got.collect()) == want
