@@ -9,6 +9,7 @@ from salescope.session import work_dir
 
 # Largest table, in bytes, that is sent whole to every executor.
 BROADCAST_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -21,6 +22,18 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, after limiting the batches in which its session sends rows to Python to ``BATCH_BYTES``.
+
+    Each task holds a few batches in several forms, so texts fill an executor's memory
+    otherwise.  A session that asks for smaller batches keeps them.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < int(conf.get(key, "-1")) <= BATCH_BYTES:
+        conf.set(key, str(BATCH_BYTES))
+    return df
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or ``name`` with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

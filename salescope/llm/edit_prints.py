@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import kept
+from salescope.llm.common import in_small_batches, kept
 from salescope.llm.components import connected_components
 
 BITS = 256
@@ -106,7 +106,7 @@ def edit_fingerprints(docs: DataFrame, column: str = "fingerprint") -> DataFrame
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t).hex() for t in texts], dtype=object)
 
-    return docs.withColumn(column, of("text"))
+    return in_small_batches(docs).withColumn(column, of("text"))
 
 
 def similar_documents(prints: DataFrame, least: float = 0.8) -> DataFrame:
@@ -149,7 +149,7 @@ def in_order(docs: DataFrame, range_characters: int = 1 << 23) -> DataFrame:
     last.  Ranges hold about ``range_characters`` characters.  Rows with a null id are left out,
     null texts are empty, and rows of equal id are ordered by their texts.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = in_small_batches(docs).where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     n = int((docs.agg(F.sum(F.length("text"))).first()[0] or 0) // range_characters) + 1
     cuts = np.unique(docs.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.1 / n) if n > 1 else []).astype(np.int64)
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.common import in_small_batches
+
 # Elements that start a new line of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form "
@@ -156,4 +158,4 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(html: pd.Series) -> pd.Series:
         return html.map(main_text, na_action=None)
 
-    return pages.withColumn("text", extract("html")).drop("html")
+    return in_small_batches(pages).withColumn("text", extract("html")).drop("html")

@@ -18,12 +18,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import free_name
+from salescope.llm.common import free_name, in_small_batches
 
 SPACE = "▁"  # how a model writes a space
 SPACED_WORD = re.compile(r" +[^ ]*")
 PART = 1 << 20  # characters of a document that are taken apart at once
-REMEMBERED = 300_000  # words whose ids a task keeps
+REMEMBERED = 200_000  # words whose ids a task keeps
 
 
 def default_model() -> str:
@@ -110,7 +110,7 @@ def encode_texts(docs: DataFrame, model_path: str, column: str = "ids") -> DataF
     def encode(texts: pd.Series) -> pd.Series:
         return pd.Series([_encoder(model).encode(t) for t in texts], dtype=object)
 
-    return docs.withColumn(column, encode("text"))
+    return in_small_batches(docs).withColumn(column, encode("text"))
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids", column: str = "decoded") -> DataFrame:
@@ -121,7 +121,7 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids", column: st
     def decode(rows: pd.Series) -> pd.Series:
         return pd.Series([_encoder(model).pieces.decode([] if r is None else r.tolist()) for r in rows], dtype=object)
 
-    return encoded.withColumn(column, decode(ids))
+    return in_small_batches(encoded).withColumn(column, decode(ids))
 
 
 def encode_checked(docs: DataFrame, model_path: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import free_name
+from salescope.llm.common import free_name, in_small_batches
 from salescope.llm.sampling import labelled_sample
 
 KINDS = 32  # kinds of bytes the filters tell apart
@@ -181,7 +181,7 @@ def score_quality(docs: DataFrame, model: QualityModel, column: str = "score") -
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(model.probability(texts.tolist()), dtype=float)
 
-    return docs.withColumn(column, score("text"))
+    return in_small_batches(docs).withColumn(column, score("text"))
 
 
 def good_documents(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import broadcast_if_small, free_name, kept
+from salescope.llm.common import broadcast_if_small, free_name, in_small_batches, kept
 
 WORDS_A_PART = 1 << 26  # words whose lookups meet in one part at most; a part holds only the marks among them
 PIECE_WORDS = 1 << 16  # words of a document that are hashed at once
@@ -39,7 +39,7 @@ def repeated_runs(docs: DataFrame, window: int = 35) -> DataFrame:
     each longest stretch covered by windows of ``window`` words that also start elsewhere.
     Words are separated by ASCII white space; null texts have none.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    docs = in_small_batches(docs).where("doc_id is not null").select("doc_id", "text")
     words = (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // 6
     parts = max(int(words // WORDS_A_PART) + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     block = (window + 1) // 2

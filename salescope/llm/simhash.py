@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import kept
+from salescope.llm.common import in_small_batches, kept
 from salescope.llm.components import connected_components
 
 # Shingles whose bits are counted at once; bounds the memory a long document takes.
@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
         found = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", of("text").alias("fp"))
+    return in_small_batches(docs).select("doc_id", of("text").alias("fp"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import free_name
+from salescope.llm.common import free_name, in_small_batches
 from salescope.llm.sampling import labelled_sample
 
 SENTENCE_END = re.compile(r"[.!?\n]")
@@ -124,5 +124,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_least: float
     def judge(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(model.judge(texts, sentence_least), columns=["score", "toxic_sentences"])
 
-    judged = docs.drop("score", "toxic_sentences").withColumn(name, judge("text"))
+    judged = in_small_batches(docs).drop("score", "toxic_sentences").withColumn(name, judge("text"))
     return judged.select("*", f"{name}.score", f"{name}.toxic_sentences").drop(name)
