@@ -10,6 +10,7 @@ from salescope.session import work_dir
 # Largest table, in bytes, that is sent whole to every executor.
 BROADCAST_BYTES = 32 << 20
 BATCH_BYTES = 4 << 20
+DEFAULT_BATCH = "67108864b"  # what Spark reports when no size is set
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -25,11 +26,11 @@ def kept(df: DataFrame) -> DataFrame:
 def in_small_batches(df: DataFrame) -> DataFrame:
     """``df``, after limiting the batches in which its session sends rows to Python to ``BATCH_BYTES``.
 
-    Each task holds a few batches in several forms, so texts fill an executor's memory
-    otherwise.  A session that asks for smaller batches keeps them.
+    Each task holds a few batches in several forms, so texts would fill an executor's memory
+    at Spark's default size.  A session that sets a size of its own keeps it.
     """
     conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not 0 < int(conf.get(key, "-1")) <= BATCH_BYTES:
+    if conf.get(key) == DEFAULT_BATCH:
         conf.set(key, str(BATCH_BYTES))
     return df
 
