@@ -129,12 +129,25 @@ def _trim_and_coerce(rows: DataFrame) -> DataFrame:
     out = {}
     for c in TEXT_COLUMNS:
         out[c] = strip(F.col(c))
-    for c, t in _NUMBER_TYPES.items():
-        text = strip(F.col(c))
-        out[c] = whole_number(text) if t is None else plain_number(text, t)
+    out |= {c: _typed_number(c) for c in _NUMBER_TYPES}
     return rows.withColumns(out)
 
 
+def _typed_number(c: str) -> F.Column:
+    text, kind = strip(F.col(c)), _NUMBER_TYPES[c]
+    return whole_number(text) if kind is None else plain_number(text, kind)
+
+
+def rejected_values(rows: DataFrame) -> DataFrame:
+    """Every date or number of the landing rows that cleaning cannot read, with its place and text."""
+    typed = {c: parse_date(F.col(c)) for c in DATE_COLUMNS} | {c: _typed_number(c) for c in _NUMBER_TYPES}
+    faults = [
+        F.when(F.col(c).isNotNull() & value.isNull(), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
+        for c, value in typed.items()
+    ]
+    return rows.select("file_name", "line_no", F.inline(F.array_compact(F.array(*faults))))
+
+
 def line_key(rows: DataFrame) -> F.Column:
     """A 256-bit digest of a dated row's comparison key, for deduplication across runs.
 

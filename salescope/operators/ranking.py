@@ -12,6 +12,8 @@ members with a strictly better value, ties sharing a rank and leaving a gap.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,36 +24,39 @@ from salescope.operators.time_intelligence import fastest_growth
 
 
 def competition_rank(
-    members: DataFrame, value: str | Column, ascending: bool = False, rank_col: str = "rank", ranges: int = 64
+    members: DataFrame,
+    value: str | Column,
+    ascending: bool = False,
+    rank_col: str = "rank",
+    ranges: int = 64,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``rank_col``: 1 + the number of rows with a strictly better ``value``.
 
     Better is larger when ``ascending`` is False.  ``value`` must be non-NULL
     (map NULL to a number first).  ``ranges`` sets how many parallel ranges
-    the distinct values are split into.
+    the distinct values are split into.  With ``by`` (non-NULL columns) rows are ranked
+    among those of the same values there.
     """
     v = F.col(value) if isinstance(value, str) else value
     key = v if ascending else -v
     keyed = members.withColumn("_rank_key", key)
-    counts = keyed.groupBy("_rank_key").agg(F.count("*").alias("_n"))
+    counts = keyed.groupBy(*by, "_rank_key").agg(F.count("*").alias("_n"))
     probs = [i / ranges for i in range(1, ranges)]
     bounds = counts.agg(F.percentile_approx("_rank_key", probs, 10000).alias("_b")).scalar()
     counts = counts.withColumn("_bounds", bounds).withColumn(
         "_range", F.size(F.filter(F.coalesce(F.col("_bounds"), F.array()), lambda b: b < F.col("_rank_key")))
     ).drop("_bounds")
-    within = Window.partitionBy("_range").orderBy("_rank_key").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*by, "_range").orderBy("_rank_key").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    totals = counts.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
-    offsets = totals.select(
-        "_range",
-        F.coalesce(
-            F.sum("_range_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    ranked_keys = counts.join(F.broadcast(offsets), "_range").select(
-        "_rank_key", (F.col("_offset") + F.col("_before") + 1).cast("int").alias(rank_col)
+    totals = counts.groupBy(*by, "_range").agg(F.sum("_n").alias("_range_n"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_range", F.coalesce(F.sum("_range_n").over(earlier), F.lit(0)).alias("_offset"))
+    # Without ``by`` there is at most one row per range.
+    ranked_keys = counts.join(offsets if by else F.broadcast(offsets), [*by, "_range"]).select(
+        *by, "_rank_key", (F.col("_offset") + F.col("_before") + 1).cast("int").alias(rank_col)
     )
-    return keyed.join(ranked_keys, "_rank_key").drop("_rank_key")
+    return keyed.join(ranked_keys, [*by, "_rank_key"]).drop("_rank_key")
 
 
 def product_rank_by_sales(lines: DataFrame) -> DataFrame:

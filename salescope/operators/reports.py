@@ -46,6 +46,16 @@ def pick_column(df: DataFrame, candidates) -> str | None:
     return next((c for c in candidates if c in df.columns), None)
 
 
+def with_key(df: DataFrame, candidates) -> tuple[DataFrame, str]:
+    """The frame and its grouping column: the first candidate present.
+
+    Without any, the first candidate is added with NULLs only, so a report that leaves out
+    NULL keys is empty.
+    """
+    key = pick_column(df, candidates)
+    return (df, key) if key else (df.withColumn(candidates[0], F.lit(None).cast("string")), candidates[0])
+
+
 def with_margin(lines: DataFrame) -> DataFrame:
     """Adds the line margin in hundredths of a percent, the base of mean margins.
 
@@ -84,7 +94,7 @@ def _orders(lines: DataFrame) -> Column:
 
 def regional_summary(lines: DataFrame) -> DataFrame:
     """ETL check by region (else market): sales, profit, distinct orders, mean margin."""
-    key = pick_column(lines, REGION_KEYS)
+    lines, key = with_key(lines, REGION_KEYS)
     df = with_margin(lines).where(F.col(key).isNotNull())
     return df.groupBy(key).agg(
         money_r2("sales").alias("total_sales"),
@@ -106,7 +116,7 @@ def yearly_summary(lines: DataFrame) -> DataFrame:
 
 def category_summary(lines: DataFrame) -> DataFrame:
     """ETL check by category (else sub-category): sales, profit, mean margin."""
-    key = pick_column(lines, CATEGORY_KEYS)
+    lines, key = with_key(lines, CATEGORY_KEYS)
     df = with_margin(lines).where(F.col(key).isNotNull())
     return df.groupBy(key).agg(
         money_r2("sales").alias("total_sales"),
@@ -154,7 +164,7 @@ def regional_analysis(lines: DataFrame, by=()) -> DataFrame:
     taken within each outer group.
     """
     by = list(by)
-    key = pick_column(lines, REGION_KEYS)
+    lines, key = with_key(lines, REGION_KEYS)
     df = with_margin(lines).where(F.col(key).isNotNull())
     aggs = [
         money_r2("sales").alias("revenue"),
@@ -173,7 +183,7 @@ def regional_analysis(lines: DataFrame, by=()) -> DataFrame:
 
 def channel_analysis(lines: DataFrame) -> DataFrame:
     """Segment report: revenue, profit, mean margin, line count and share of revenue."""
-    key = pick_column(lines, SEGMENT_KEYS)
+    lines, key = with_key(lines, SEGMENT_KEYS)
     df = with_margin(lines).where(F.col(key).isNotNull())
     out = df.groupBy(key).agg(
         money_r2("sales").alias("revenue"),
@@ -193,6 +203,7 @@ def channel_analysis(lines: DataFrame) -> DataFrame:
 
 def category_analysis(lines: DataFrame) -> DataFrame:
     """Category and sub-category report; mean discount rounded before scaling (whole percent)."""
+    lines, _ = with_key(lines, CATEGORY_KEYS)
     keys = [c for c in CATEGORY_KEYS if c in lines.columns]
     df = with_margin(lines)
     for k in keys:
@@ -211,6 +222,27 @@ def category_analysis(lines: DataFrame) -> DataFrame:
     )
 
 
+GROUPED_REPORTS = {"Regional": REGION_KEYS, "Channel_Segment": SEGMENT_KEYS, "Category": CATEGORY_KEYS}
+
+
+def dimension_totals(lines: DataFrame) -> DataFrame:
+    """Revenue, profit and mean margin of the grouped reports, each by its first grouping column present.
+
+    All reports come from one pass.  A report without any of its columns has no rows.
+    """
+    keys = {report: pick_column(lines, candidates) for report, candidates in GROUPED_REPORTS.items()}
+    entries = [
+        F.struct(F.lit(r).alias("report"), F.lit(k).alias("key_column"), F.col(k).cast("string").alias("key"))
+        for r, k in keys.items()
+        if k
+    ]
+    entries = F.array(*entries).cast("array<struct<report:string,key_column:string,key:string>>")
+    df = with_margin(lines).select("sales", "profit", M_UNITS, F.inline(entries)).where(F.col("key").isNotNull())
+    return df.groupBy("report", "key_column", "key").agg(
+        money_r2("sales").alias("revenue"), money_r2("profit").alias("profit"), mean_margin().alias("avg_margin")
+    )
+
+
 def discount_impact(lines: DataFrame) -> DataFrame:
     """Report by discount band: line count, revenue, profit and mean margin."""
     band = F.col("discount_band") if "discount_band" in lines.columns else discount_band()

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.operators import (
     approx,
     cleaning,
+    customers,
     dashboard,
     features,
     measures,
     ranking,
     reports,
+    scenarios,
     slicers,
     time_intelligence,
 )
@@ -174,7 +176,7 @@ def apply_slicers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sliced_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return slicers.sliced_revenue_trend(apply_slicers(spark, base_dir))
+    return slicers.sliced_revenue_trend(_lines(spark, base_dir), dashboard_filters(spark, base_dir))
 
 
 def sliced_regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -184,7 +186,24 @@ def sliced_regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sliced_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
-    return slicers.sliced_kpi_cards(apply_slicers(spark, base_dir))
+    return slicers.sliced_kpi_cards(_lines(spark, base_dir), dashboard_filters(spark, base_dir))
+
+
+def sliced_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return slicers.sliced_growth(_lines(spark, base_dir), dashboard_filters(spark, base_dir))
+
+
+def sliced_product_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return slicers.sliced_product_ranks(_lines(spark, base_dir), dashboard_filters(spark, base_dir))
+
+
+def customer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    # Months with an order do not depend on duplicates, so the raw export is read as is.
+    return customers.customer_retention(order_lines(spark, base_dir))
+
+
+def discount_cap_scenario(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scenarios.discount_cap_scenario(_lines(spark, base_dir))
 
 
 def dashboard_bundle(lines: DataFrame, sliced: DataFrame) -> dict:

@@ -301,3 +301,57 @@ SELECT customer_id, min(customer_name) AS customer_name, sum(sales)::DOUBLE AS r
        (rank() OVER (ORDER BY coalesce(sum(profit), 0) DESC))::INTEGER AS profit_rank
 FROM {L} GROUP BY customer_id
 """
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM order_lines
+           WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+     c AS (SELECT customer_id, min(m) AS first FROM o GROUP BY 1),
+     n AS (SELECT first, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT strftime(first, '%Y-%m') AS cohort_month, datediff('month', first, m)::INTEGER AS months_since,
+       count(*) AS customers, any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS retention
+FROM o JOIN c USING (customer_id) JOIN n USING (first) GROUP BY 1, 2
+"""
+
+_CAPPED = "discount > 0.15 AND discount < 1"
+
+DISCOUNT_CAP_SCENARIO_SQL = f"""
+WITH t AS (
+  SELECT sub_category, coalesce(sum(sales), 0)::DOUBLE AS s, coalesce(sum(profit), 0)::DOUBLE AS p,
+         coalesce(sum(CASE WHEN {_CAPPED} THEN sales::DOUBLE * 0.85 / (1 - discount::DOUBLE) - sales::DOUBLE END), 0) AS x
+  FROM {L} WHERE sub_category IS NOT NULL GROUP BY 1)
+SELECT sub_category, s <> 0 AND p / s < 0 AS below_break_even, s AS revenue, p AS profit,
+       CASE WHEN s = 0 THEN 0 ELSE p / s END AS margin, s + x AS capped_revenue, p + x AS capped_profit,
+       CASE WHEN s + x = 0 THEN 0 ELSE (p + x) / (s + x) END AS capped_margin
+FROM t
+"""
+
+SLICED_GROWTH_SQL = f"""
+WITH lines AS MATERIALIZED (SELECT row_number() OVER () AS lid, * FROM {L}),
+     latest AS (SELECT view_id, max(year(order_date))::INTEGER AS latest_year, sum(sales)::DOUBLE AS revenue,
+                       sum(profit)::DOUBLE AS profit FROM ({APPLY_SLICERS_SQL}) GROUP BY 1),
+     other AS (SELECT * FROM dashboard_filters WHERE field <> 'order_year'),
+     need AS (SELECT view_id, count(DISTINCT field) AS n FROM other GROUP BY 1),
+     hits AS (SELECT l.lid, f.view_id, count(DISTINCT f.field) AS n
+              FROM lines l JOIN other f ON {_FIELD_VALUE} = f.value GROUP BY 1, 2),
+     prior AS (SELECT v.view_id, sum(l.sales)::DOUBLE AS prior_revenue, sum(l.profit)::DOUBLE AS prior_profit
+               FROM latest v JOIN lines l ON year(l.order_date) = v.latest_year - 1
+               LEFT JOIN need ON need.view_id = v.view_id
+               LEFT JOIN hits h ON h.lid = l.lid AND h.view_id = v.view_id
+               WHERE coalesce(need.n, 0) = coalesce(h.n, 0) GROUP BY 1)
+SELECT view_id, latest_year, revenue, profit, prior_revenue, prior_profit,
+       CASE WHEN prior_revenue <> 0 THEN (coalesce(revenue, 0) - prior_revenue) / prior_revenue END AS revenue_yoy,
+       CASE WHEN prior_profit <> 0 THEN (coalesce(profit, 0) - prior_profit) / prior_profit END AS profit_yoy
+FROM latest LEFT JOIN prior USING (view_id)
+"""
+
+SLICED_PRODUCT_RANKS_SQL = f"""
+WITH m AS (SELECT view_id, product_name, sum(sales) AS s, sum(profit) AS p, true AS sold
+           FROM ({APPLY_SLICERS_SQL}) GROUP BY 1, 2),
+     every AS (SELECT * FROM (SELECT DISTINCT view_id FROM m) CROSS JOIN (SELECT DISTINCT product_name FROM order_lines)),
+     ranked AS (
+       SELECT e.view_id, e.product_name, s::DOUBLE AS revenue, p::DOUBLE AS profit, sold,
+              rank() OVER (PARTITION BY e.view_id ORDER BY coalesce(s, 0) DESC)::INTEGER AS rank_by_sales,
+              rank() OVER (PARTITION BY e.view_id ORDER BY coalesce(p, 0))::INTEGER AS rank_by_profit
+       FROM every e LEFT JOIN m ON m.view_id = e.view_id AND m.product_name IS NOT DISTINCT FROM e.product_name)
+SELECT * EXCLUDE (sold) FROM ranked WHERE sold
+"""
