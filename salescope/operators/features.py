@@ -23,17 +23,18 @@ from salescope.functions.numeric import (
     whole,
 )
 
+# The derived columns and their types.
 FEATURE_COLUMNS = [
-    "order_year",
-    "order_month",
-    "order_quarter",
-    "order_monthname",
-    "order_yearmonth",
-    "shipping_days",
-    "profit_margin_pct",
-    "revenue_per_unit",
-    "is_profitable",
-    "discount_band",
+    ("order_year", "int"),
+    ("order_month", "int"),
+    ("order_quarter", "int"),
+    ("order_monthname", "string"),
+    ("order_yearmonth", "string"),
+    ("shipping_days", "int"),
+    ("profit_margin_pct", "double"),
+    ("revenue_per_unit", "double"),
+    ("is_profitable", "boolean"),
+    ("discount_band", "string"),
 ]
 
 # Discount bands: right-closed intervals (low, high] and their labels (en dashes).

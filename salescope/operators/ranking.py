@@ -112,24 +112,27 @@ def customer_profitability(lines: DataFrame) -> DataFrame:
     )
 
 
-def winners(members: DataFrame, name: str, measure: str, largest: bool = True, order: str | None = None) -> DataFrame:
+def winners(
+    members: DataFrame, name: str, measure: str, largest: bool = True, order: str | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """The member(s) with the best measure: tied names joined in ascending order, no separator.
 
     Members with a NULL name or measure do not compete; no row when none does.
     Members are aggregated rows (one per region or category), so the best value
     is a window over them rather than a second pass over the lines.  ``order`` names a
     column that compares measures exactly; by default they are compared themselves.
+    With ``by`` (non-NULL columns) there are winners for each value there.
     """
     order = order or measure
     competing = members.where(F.col(name).isNotNull() & F.col(measure).isNotNull())
-    best = (F.max if largest else F.min)(order).over(Window.partitionBy())
+    best = (F.max if largest else F.min)(order).over(Window.partitionBy(*by))
     top = competing.withColumn("_best", best).where(F.col(order) == F.col("_best"))
-    out = top.agg(
+    out = top.groupBy(*by).agg(
         F.count("*").alias("_n"),
         F.array_join(F.sort_array(F.collect_list(name)), "").alias("name"),
         F.max(measure).cast("double").alias("value"),
     )
-    return out.where(F.col("_n") > 0).select("name", "value")
+    return out.where(F.col("_n") > 0).select(*by, "name", "value")
 
 
 def _weighted_margin_by(lines: DataFrame, key: str) -> DataFrame:
@@ -158,7 +161,7 @@ def top_category_by_profit(lines: DataFrame) -> DataFrame:
     return winners(members, "category", "profit", largest=True)
 
 
-def headline_cards(lines: DataFrame) -> DataFrame:
+def headline_cards(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four insight cards; a card whose source has no row is absent.
 
     The three groupings the cards need (region, category, order year) come
@@ -166,33 +169,34 @@ def headline_cards(lines: DataFrame) -> DataFrame:
     deduplicated once; each card is then derived from those few rows.
     """
     df = lines.withColumn("order_year", F.year("order_date"))
-    sets = [["region"], ["category"], ["order_year"]]
-    agg = df.groupingSets(sets, "region", "category", "order_year").agg(
+    sets = [[*by, key] for key in ("region", "category", "order_year")]
+    agg = df.groupingSets(sets, *by, "region", "category", "order_year").agg(
         F.sum("sales").alias("_s"),
         F.sum("profit").alias("_p"),
-        F.grouping_id("region", "category", "order_year").alias("_g"),
+        F.grouping_id().alias("_g"),
     )
     # grouping_id bits, most significant first: region, category, order_year (1 = rolled up).
-    by_region = agg.where(F.col("_g") == 3).select("region", *_margin_and_order())
-    by_category = agg.where(F.col("_g") == 5).select("category", F.coalesce(F.col("_p"), F.lit(0)).alias("profit"))
+    by_region = agg.where(F.col("_g") == 3).select(*by, "region", *_margin_and_order())
+    by_category = agg.where(F.col("_g") == 5).select(*by, "category", F.coalesce(F.col("_p"), F.lit(0)).alias("profit"))
     by_year = agg.where((F.col("_g") == 6) & F.col("order_year").isNotNull()).select(
-        "order_year", F.col("_s").alias("revenue")
+        *by, "order_year", F.col("_s").alias("revenue")
     )
-    best_year = fastest_growth(by_year)
+    best_year = fastest_growth(by_year, by)
     cards = [
-        winners(by_region, "region", "margin", largest=True, order="_order").select(
-            F.lit("Top Region by Margin").alias("card"), "name", "value"
+        winners(by_region, "region", "margin", largest=True, order="_order", by=by).select(
+            *by, F.lit("Top Region by Margin").alias("card"), "name", "value"
         ),
-        winners(by_category, "category", "profit", largest=True).select(
-            F.lit("Top Category by Profit").alias("card"), "name", "value"
+        winners(by_category, "category", "profit", largest=True, by=by).select(
+            *by, F.lit("Top Category by Profit").alias("card"), "name", "value"
         ),
         best_year.select(
+            *by,
             F.lit("Strongest YoY Growth").alias("card"),
             F.col("order_year").cast("string").alias("name"),
             F.col("growth").alias("value"),
         ),
-        winners(by_region, "region", "margin", largest=False, order="_order").select(
-            F.lit("Margin Risk Region").alias("card"), "name", "value"
+        winners(by_region, "region", "margin", largest=False, order="_order", by=by).select(
+            *by, F.lit("Margin Risk Region").alias("card"), "name", "value"
         ),
     ]
     out = cards[0]

@@ -3,7 +3,7 @@
 Every comparison is between *aggregated* rows: lines are first summed per day,
 month or (group, year), and the calendar, windows and prior-year joins run on
 those few rows.  "Prior year" means the calendar year before (``year - 1``),
-found by a join on ``year + 1``, so a missing year gives NULL growth instead of
+found by a window over years, so a missing year gives NULL growth instead of
 comparing with an older year.  Dashboard semantics apply: a NULL key forms its
 own group (matched null-safely) and a sum over no non-NULL value is NULL.
 """
@@ -21,16 +21,18 @@ from salescope.functions.numeric import ratio_order
 from salescope.operators.measures import growth
 
 
-def date_dimension(lines: DataFrame, date_col: str = "order_date") -> DataFrame:
+def date_dimension(lines: DataFrame, date_col: str = "order_date", by: Sequence[str] = ()) -> DataFrame:
     """One row per day from 1 January of the first year to 31 December of the last.
 
     The span is derived from the data (one global aggregate), then expanded
-    with ``sequence``; no row when every date is NULL.
+    with ``sequence``; no row when every date is NULL.  With ``by`` (non-NULL columns),
+    one calendar for each value there.
     """
-    bounds = lines.where(F.col(date_col).isNotNull()).agg(
+    bounds = lines.where(F.col(date_col).isNotNull()).groupBy(*by).agg(
         F.min(F.year(date_col)).alias("y0"), F.max(F.year(date_col)).alias("y1")
     )
     days = bounds.select(
+        *by,
         F.explode(
             F.sequence(
                 F.make_date(F.col("y0"), F.lit(1), F.lit(1)),
@@ -42,6 +44,7 @@ def date_dimension(lines: DataFrame, date_col: str = "order_date") -> DataFrame:
     d = F.col("date")
     quarter = F.concat(F.lit("Q"), F.quarter(d).cast("string"))
     return days.select(
+        *by,
         d,
         F.year(d).alias("year"),
         F.month(d).alias("month"),
@@ -62,11 +65,11 @@ def join_calendar(lines: DataFrame, calendar: DataFrame, date_col: str = "order_
     return lines.join(cal, lines[date_col] == cal["_cal_date"], "left").drop("_cal_date")
 
 
-def daily_totals(lines: DataFrame) -> DataFrame:
+def daily_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per order date: summed sales and profit (decimal) and the line count."""
     return (
         lines.where(F.col("order_date").isNotNull())
-        .groupBy("order_date")
+        .groupBy(*by, "order_date")
         .agg(F.sum("sales").alias("_sales"), F.sum("profit").alias("_profit"), F.count("*").alias("_lines"))
     )
 
@@ -88,13 +91,13 @@ def daily_revenue_calendar(lines: DataFrame) -> DataFrame:
     )
 
 
-def revenue_ytd(lines: DataFrame) -> DataFrame:
+def revenue_ytd(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Year-to-date revenue for every calendar day; days without sales carry the total."""
-    cal = date_dimension(lines).select("date", "year")
-    daily = daily_totals(lines)
-    joined = cal.join(daily, cal["date"] == daily["order_date"], "left")
-    w = Window.partitionBy("year").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select("date", F.sum("_sales").over(w).cast("double").alias("revenue_ytd"))
+    cal = date_dimension(lines, by=by).select(*by, "date", "year")
+    daily = daily_totals(lines, by).withColumnRenamed("order_date", "date")
+    joined = cal.join(daily, [*by, "date"], "left")
+    w = Window.partitionBy(*by, "year").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(*by, "date", F.sum("_sales").over(w).cast("double").alias("revenue_ytd"))
 
 
 def revenue_ytd_as_of(lines: DataFrame, as_of, by=()) -> DataFrame:
@@ -108,20 +111,20 @@ def revenue_ytd_as_of(lines: DataFrame, as_of, by=()) -> DataFrame:
     return lines.where(span).groupBy(*by).agg(F.sum("sales").cast("double").alias("revenue_ytd"))
 
 
-def revenue_3m_rolling_avg(lines: DataFrame) -> DataFrame:
+def revenue_3m_rolling_avg(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue of each calendar month and the two before it, always divided by 3."""
-    months = date_dimension(lines).where(F.dayofmonth("date") == 1).select(
-        "year_month", month_index(F.col("date")).alias("_m")
+    months = date_dimension(lines, by=by).where(F.dayofmonth("date") == 1).select(
+        *by, "year_month", month_index(F.col("date")).alias("_m")
     )
     monthly = (
         lines.where(F.col("order_date").isNotNull())
-        .groupBy(month_index(F.col("order_date")).alias("_m"))
+        .groupBy(*by, month_index(F.col("order_date")).alias("_m"))
         .agg(F.sum("sales").alias("_sales"))
     )
-    joined = months.join(monthly, "_m", "left")
-    w = Window.orderBy("_m").rangeBetween(-2, 0)
+    joined = months.join(monthly, [*by, "_m"], "left")
+    w = Window.partitionBy(*by).orderBy("_m").rangeBetween(-2, 0)
     avg = (F.sum("_sales").over(w).cast("double") / F.lit(3.0)).alias("revenue_3m_avg")
-    return joined.select("year_month", avg)
+    return joined.select(*by, "year_month", avg)
 
 
 def with_prior_year(
@@ -172,11 +175,11 @@ def profit_prior_year(lines: DataFrame, key: str = "segment") -> DataFrame:
     return out.select("order_year", key, "profit", F.col("profit_prior").alias("profit_prior_year"))
 
 
-def annual_revenue_growth(lines: DataFrame) -> DataFrame:
+def annual_revenue_growth(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Revenue of every year and its growth over the previous calendar year."""
-    agg = _by_year(lines, [], "sales", "revenue")
-    out = with_prior_year(agg, ["revenue"])
-    return out.select("order_year", "revenue", growth(F.col("revenue"), F.col("revenue_prior")).alias("growth"))
+    agg = _by_year(lines, by, "sales", "revenue")
+    out = with_prior_year(agg, ["revenue"], by)
+    return out.select(*by, "order_year", "revenue", growth(F.col("revenue"), F.col("revenue_prior")).alias("growth"))
 
 
 def latest_year_revenue_yoy(lines: DataFrame, key: str = "region") -> DataFrame:
@@ -206,12 +209,13 @@ def strongest_yoy_growth(lines: DataFrame) -> DataFrame:
     return fastest_growth(_by_year(lines, [], "sales", "revenue", "decimal(38,4)"))
 
 
-def fastest_growth(by_year: DataFrame) -> DataFrame:
+def fastest_growth(by_year: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``order_year`` and ``growth`` of the year with the largest growth of its decimal ``revenue``."""
-    grown = with_prior_year(by_year, ["revenue"]).select(
+    grown = with_prior_year(by_year, ["revenue"], by).select(
+        *by,
         ratio_order(F.col("revenue") - F.col("revenue_prior"), "revenue_prior").alias("_order"),
         "order_year",
         growth(F.col("revenue").cast("double"), F.col("revenue_prior").cast("double")).alias("growth"),
     )
-    best = grown.where(F.col("growth").isNotNull()).agg(F.max(F.struct("_order", "order_year", "growth")).alias("b"))
-    return best.where(F.col("b").isNotNull()).select("b.order_year", "b.growth")
+    best = grown.where(F.col("growth").isNotNull()).groupBy(*by).agg(F.max(F.struct("_order", "order_year", "growth")).alias("b"))
+    return best.where(F.col("b").isNotNull()).select(*by, "b.order_year", "b.growth")

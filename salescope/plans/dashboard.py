@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import (
@@ -9,7 +11,6 @@ from salescope.operators import (
     cleaning,
     customers,
     dashboard,
-    features,
     measures,
     ranking,
     reports,
@@ -17,7 +18,7 @@ from salescope.operators import (
     slicers,
     time_intelligence,
 )
-from salescope.sources.sinks import new_run_dir, write_bundle
+from salescope.sources.sinks import new_run_dir, write_bundle, write_clean
 from salescope.sources.tables import dashboard_filters, order_lines
 
 
@@ -206,48 +207,57 @@ def discount_cap_scenario(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenarios.discount_cap_scenario(_lines(spark, base_dir))
 
 
-def dashboard_bundle(lines: DataFrame, sliced: DataFrame) -> dict:
-    """Every dataset behind the five pages: overview, regional, product, trends, insights."""
+def dashboard_bundle(lines: DataFrame, by: Sequence[str] = ()) -> dict:
+    """Every dataset behind the five pages, within each value of ``by``."""
     return {
         # Overview
-        "kpi_cards": dashboard.kpi_cards(lines),
-        "revenue_profit_trend": dashboard.revenue_profit_trend(lines),
-        "segment_share": dashboard.segment_share(lines),
-        "margin_matrix": dashboard.margin_matrix(lines),
-        "sales_by_region": dashboard.geo_performance(lines, "region"),
+        "kpi_cards": dashboard.kpi_cards(lines, by),
+        "revenue_profit_trend": dashboard.revenue_profit_trend(lines, by),
+        "segment_share": dashboard.segment_share(lines, by),
+        "margin_matrix": dashboard.margin_matrix(lines, by),
+        "sales_by_region": dashboard.margin_by(lines, *by, "region"),
         # Regional
-        "geo_performance": dashboard.geo_performance(lines),
-        "region_margin_ranking": dashboard.region_margin_ranking(lines),
-        "region_performance": dashboard.region_performance(lines),
-        "sliced_revenue_trend": slicers.sliced_revenue_trend(sliced),
+        "geo_performance": dashboard.geo_performance(lines, by=by),
+        "region_margin_ranking": dashboard.region_margin_ranking(lines, by),
+        "region_performance": dashboard.region_performance(lines, by),
         # Product
-        "revenue_hierarchy": dashboard.revenue_hierarchy(lines),
-        "product_rank_by_sales": ranking.product_rank_by_sales(lines),
-        "product_rank_by_profit": ranking.product_rank_by_profit(lines),
-        "discount_vs_margin": dashboard.discount_vs_margin(lines),
-        "discount_margin_trend": dashboard.discount_margin_trend(lines),
-        "profit_waterfall": dashboard.profit_waterfall(lines),
+        "revenue_hierarchy": dashboard.revenue_hierarchy(lines, by),
+        "discount_vs_margin": dashboard.discount_vs_margin(lines, by),
+        "discount_margin_trend": dashboard.discount_margin_trend(lines, by),
+        "profit_waterfall": dashboard.profit_waterfall(lines, by),
         # Trends
-        "annual_revenue_growth": time_intelligence.annual_revenue_growth(lines),
-        "monthly_seasonality": dashboard.monthly_seasonality(lines),
-        "revenue_ytd": time_intelligence.revenue_ytd(lines),
-        "revenue_3m_rolling_avg": time_intelligence.revenue_3m_rolling_avg(lines),
-        "shipping_analysis": dashboard.shipping_analysis(lines),
+        "annual_revenue_growth": time_intelligence.annual_revenue_growth(lines, by),
+        "monthly_seasonality": dashboard.monthly_seasonality(lines, by),
+        "revenue_ytd": time_intelligence.revenue_ytd(lines, by),
+        "revenue_3m_rolling_avg": time_intelligence.revenue_3m_rolling_avg(lines, by),
+        "shipping_analysis": dashboard.shipping_analysis(lines, by),
         # Insights
-        "headline_cards": ranking.headline_cards(lines),
-        # Card row and regional table under each saved view
-        "sliced_kpi_cards": slicers.sliced_kpi_cards(sliced),
-        "sliced_regional_analysis": slicers.sliced_regional_analysis(sliced),
+        "headline_cards": ranking.headline_cards(lines, by),
     }
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Recompute every dashboard dataset from the clean fact and write them as one bundle.
+    """Recompute every dashboard dataset, without selections and under each saved view.
 
-    The clean fact is built once and checkpointed to the shared folder; every
-    dataset, and the per-view slices, read the stored rows.  Returns the listing.
+    Datasets over all lines are written below ``out_dir`` by name; those under the saved views,
+    with their ``view_id``, below ``out_dir/views``.  The lines are stored once, with the views
+    that each passes as bits; every dataset reads its own columns of them and repeats lines for
+    their views only as it adds them up.  Returns the listing (report, rows, path).
     """
     out_dir = out_dir or new_run_dir(spark, "dashboard_refresh")
-    lines = features.add_features(_lines(spark, base_dir)).checkpoint(eager=True)
-    sliced = slicers.apply_slicers(reports.with_margin(lines), dashboard_filters(spark, base_dir))
-    return write_bundle(spark, dashboard_bundle(lines, sliced), out_dir)
+    lines = write_clean(reports.with_margin(_lines(spark, base_dir)), f"{out_dir}/lines", partition_by=None)
+    filters = dashboard_filters(spark, base_dir)
+    masks = slicers.view_masks(lines, filters)
+    masks = masks._replace(lines=write_clean(masks.lines, f"{out_dir}/lines_by_view", partition_by=None))
+    sliced = slicers.per_view(masks.lines, masks).select("view_id", *lines.columns)
+    everything = dashboard_bundle(lines) | {
+        "product_rank_by_sales": ranking.product_rank_by_sales(lines),
+        "product_rank_by_profit": ranking.product_rank_by_profit(lines),
+    }
+    by_view = dashboard_bundle(sliced, ["view_id"]) | {
+        "kpi_totals": slicers.sliced_kpi_cards(lines, filters),
+        "regional_analysis": slicers.sliced_regional_analysis(sliced),
+        "growth": slicers.sliced_growth(lines, filters),
+        "product_ranks": slicers.sliced_product_ranks(lines, filters),
+    }
+    return write_bundle(spark, everything | {f"views/{name}": df for name, df in by_view.items()}, out_dir)

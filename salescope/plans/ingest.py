@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning, features, profiling, reports
+from salescope.plans.reports import write_reports
 from salescope.sources import landing
 from salescope.sources.sinks import new_run_dir, write_bundle, write_clean
 from salescope.sources.tables import landing_files, landing_lines
@@ -40,6 +41,11 @@ def clean_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_sales(read_sales_csv(spark, base_dir))
 
 
+def rejected_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed dates and numbers that cleaning discards as unreadable, so they can be corrected and sent again."""
+    return cleaning.rejected_values(read_sales_csv(spark, base_dir))
+
+
 def summary_bundle(fact: DataFrame) -> dict:
     """The ETL's check summaries; one whose grouping column is absent is left out."""
     out = {}
@@ -77,6 +83,16 @@ def sales_etl_run(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return fact
 
 
+def end_to_end_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Both jobs in a row: clean the landing files into the stored fact, then report on that fact.
+
+    Writes what ``sales_etl_run`` writes and the seven tables below ``reports``; returns their values.
+    """
+    out_dir = out_dir or new_run_dir(spark, "end_to_end_run")
+    fact = sales_etl_run(spark, base_dir, out_dir)
+    return write_reports(spark, fact, f"{out_dir}/reports")
+
+
 def light_clean_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Light cleaning job over the landing files: profile, clean lightly, write.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import cleaning, exploratory, features, reports
-from salescope.sources.sinks import new_run_dir, write_bundle
+from salescope.sources.sinks import bundle_values, new_run_dir, write_bundle, write_clean
 from salescope.sources.tables import order_lines
 
 
@@ -102,31 +102,45 @@ def frequent_loss_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return exploratory.frequent_loss_products(_distinct_lines(spark, base_dir))
 
 
+# The columns that name a row of each table of the report job.
+REPORT_KEYS = {
+    "KPIs": ["kpi"],
+    "YoY_Metrics": ["order_year"],
+    "Regional": reports.REGION_KEYS,
+    "Channel_Segment": reports.SEGMENT_KEYS,
+    "Category": reports.CATEGORY_KEYS,
+    "Discount_Impact": ["discount_band"],
+    "Monthly_Trend": ["order_yearmonth"],
+}
+
+
 def report_bundle(lines: DataFrame) -> dict:
     """The report job's seven tables over report lines with features."""
     return {
         "KPIs": reports.overall_kpis(lines),
         "YoY_Metrics": reports.yoy_metrics(lines),
-        "Regional": reports.regional_analysis(lines) if reports.pick_column(lines, reports.REGION_KEYS) else None,
-        "Channel_Segment": reports.channel_analysis(lines)
-        if reports.pick_column(lines, reports.SEGMENT_KEYS)
-        else None,
-        "Category": reports.category_analysis(lines) if reports.pick_column(lines, reports.CATEGORY_KEYS) else None,
+        "Regional": reports.regional_analysis(lines),
+        "Channel_Segment": reports.channel_analysis(lines),
+        "Category": reports.category_analysis(lines),
         "Discount_Impact": reports.discount_impact(lines),
         "Monthly_Trend": reports.monthly_trend(lines),
     }
 
 
+def write_reports(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the seven tables below ``out_dir`` (an empty one is left out) and return their values."""
+    return bundle_values(spark, write_bundle(spark, report_bundle(lines), out_dir), REPORT_KEYS)
+
+
 def sales_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report job: build the featured fact once, then write the seven reports as one bundle.
 
-    The fact is checkpointed to the shared folder, so the seven reports read
-    stored rows instead of deduplicating the export seven times.  Returns the
-    bundle listing (report, rows, path).
+    The fact is stored as Parquet below ``out_dir`` too, so the lines are deduplicated once and
+    each report reads only its own columns.  Returns the reports' values as one long table.
     """
     out_dir = out_dir or new_run_dir(spark, "sales_report_run")
-    lines = features.add_features(cleaning.report_lines(order_lines(spark, base_dir))).checkpoint(eager=True)
-    return write_bundle(spark, report_bundle(lines), out_dir)
+    lines = features.add_features(cleaning.report_lines(order_lines(spark, base_dir)))
+    return write_reports(spark, write_clean(lines, f"{out_dir}/fact", partition_by=None), out_dir)
 
 
 def exploratory_bundle(lines: DataFrame) -> dict:
@@ -149,5 +163,5 @@ def exploratory_bundle(lines: DataFrame) -> dict:
 def exploratory_report_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exploratory job over the light-clean lines, written as one bundle; returns the listing."""
     out_dir = out_dir or new_run_dir(spark, "exploratory_report_run")
-    lines = cleaning.light_clean(order_lines(spark, base_dir)).checkpoint(eager=True)
+    lines = write_clean(cleaning.light_clean(order_lines(spark, base_dir)), f"{out_dir}/lines", partition_by=None)
     return write_bundle(spark, exploratory_bundle(lines), out_dir)

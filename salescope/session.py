@@ -42,15 +42,18 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+# Inputs of at most this many splits may be spread, which bounds what the extra shuffle moves.
+FEW_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the input has fewer splits than cores.
+    """Spread the rows of an input that is stored as only a few splits over the cluster.
 
-    Parsing and the map side of deduplication are per-row work; a table
-    stored as a few large row groups would otherwise be handled by a few
-    tasks.  Inputs that already have enough splits are returned unchanged, so
-    on large inputs this adds no shuffle.
+    Parsing and the map side of deduplication are per-row work; a table stored as a few
+    large row groups would otherwise be handled by a few tasks.  Inputs of more than
+    ``FEW_SPLITS`` splits are returned unchanged, so large inputs get no extra shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS + 1):
         return df.repartition(cores)
     return df

@@ -1,20 +1,20 @@
 """Streaming ingest of landing files into the clean fact, and running monthly totals.
 
-``start_ingest`` runs a Structured Streaming query over a landing folder where
-each delivered file's lines arrive as Parquet rows (``file_name``, ``line_no``,
-``line``, ``arrived_at``).  Each micro-batch is decoded and cleaned by the same
-code as the batch ETL, then:
+``deliver`` stores files in a landing folder: their lines first, then a manifest row for
+each file.  ``start_ingest`` streams the manifest, so a file is taken only once all of its
+lines are stored, in however many parts they came; a file without a header line stops the
+stream with an error.  Each micro-batch reads the lines of its own files, which are decoded
+and cleaned by the same code as the batch ETL, then:
 
 * copies inside the batch keep their first arrival (earliest ``arrived_at``,
   then smallest file name and line number);
 * lines whose key is already in the fact (taken from an earlier file) are
   dropped: the stored 256-bit line keys are filtered in place by a broadcast
   of the batch's keys (no shuffle of the history), then anti-joined;
-* the new rows are written to a staging folder and renamed into
-  ``fact/ingest_batch=<id>`` in one step.  A batch that is replayed after a
-  stop finds its folder and writes nothing, so a restart never loses or
-  doubles lines.  Progress (which files were taken) lives in the query's
-  checkpoint.
+* the new rows are written to a staging folder and renamed in one step into a folder named
+  after the query and the batch.  A batch that is replayed after a stop finds its folder and
+  writes nothing, so a restart never loses or doubles lines; a query with a new checkpoint
+  has folders of its own.  Progress (which files were taken) lives in the query's checkpoint.
 
 ``start_monthly_totals`` is a second streaming query over the fact folder: a
 stateful ``groupBy`` on the order month whose state store keeps running sums,
@@ -37,12 +37,17 @@ from salescope.session import work_dir
 from salescope.sources import landing
 from salescope.sources.tables import ORDER_LINE_NAMES
 
-LANDING_SCHEMA = "file_name string, line_no bigint, line binary, arrived_at timestamp"
+MANIFEST_SCHEMA = "file_name string, arrived_at timestamp, lines_path string"
+LINES_SCHEMA = "file_name string, line_no bigint, line binary"
 
 FACT_SOURCE_COLUMNS = ["file_name", "line_no", "arrived_at", "line_key"]
 
-# A micro-batch with up to this many distinct line keys is broadcast against the history.
-BROADCAST_BATCH_KEYS = 5_000_000
+# Distinct line keys of a micro-batch are broadcast against the history up to this size in bytes.
+BROADCAST_BYTES = 64 << 20
+KEY_BYTES = 64  # a 32-byte digest and its row in a hash table
+
+# Manifest files, each written by one delivery, that a micro-batch takes at most.
+DELIVERIES_PER_BATCH = 1000
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,6 +68,14 @@ def _rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def deliver(lines: DataFrame, files: DataFrame, landing_dir: str) -> None:
+    """Store the ``lines`` of new landing files, then list the ``files`` (name, arrival) as arrived."""
+    path = f"{landing_dir}/lines/{uuid.uuid4().hex}"
+    lines.select("file_name", F.col("line_no").cast("bigint").alias("line_no"), "line").write.parquet(path)
+    arrived = files.select("file_name", F.col("arrived_at").cast("timestamp").alias("arrived_at"), F.lit(path).alias("lines_path"))
+    arrived.coalesce(1).write.mode("append").parquet(f"{landing_dir}/manifest")
+
+
 def new_lines(batch: DataFrame, history: DataFrame | None) -> DataFrame:
     """Clean rows of one micro-batch that the fact does not hold yet.
 
@@ -70,7 +83,7 @@ def new_lines(batch: DataFrame, history: DataFrame | None) -> DataFrame:
     ``history`` has the ``line_key`` of every row already stored (or None).
     """
     arrivals = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    rows = landing.read_sales_csv(batch.select("file_name", "line_no", "line"))
+    rows = landing.read_sales_csv(batch.select("file_name", "line_no", "line"), require_header=True)
     rows = rows.join(arrivals, "file_name")
     dated = cleaning.parse_dates(rows)
     dated = dated.withColumn("line_key", cleaning.line_key(dated))
@@ -87,39 +100,38 @@ def new_lines(batch: DataFrame, history: DataFrame | None) -> DataFrame:
     return cleaning.finish_clean(first, extra=FACT_SOURCE_COLUMNS)
 
 
-def already_stored(batch_keys: DataFrame, history: DataFrame, broadcast_keys: int = BROADCAST_BATCH_KEYS) -> DataFrame:
+def already_stored(batch_keys: DataFrame, history: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The batch's keys that the fact already holds.
 
     A semi-join of the stored keys with the batch's keys: with the batch keys
-    broadcast (after their count is checked), the history is only scanned and
+    broadcast (after their size is checked), the history is only scanned and
     filtered in place, never shuffled; the result is at most the batch's size.
     """
     keys = batch_keys.distinct()
-    small = keys.count() <= broadcast_keys
+    small = keys.count() * KEY_BYTES <= broadcast_bytes
     return history.join(F.broadcast(keys) if small else keys, "line_key", "left_semi")
 
 
-def _history(spark: SparkSession, fact_dir: str, before_batch: int) -> DataFrame | None:
-    if not _exists(spark, fact_dir):
-        return None
-    try:
-        stored = spark.read.parquet(fact_dir)
-    except Exception as err:
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "Unable to infer schema" in str(err):
-            return None
-        raise
-    return stored.where(F.col("ingest_batch") < before_batch).select("line_key")
+def _history(spark: SparkSession, fact_dir: str) -> DataFrame | None:
+    """Line keys of all committed batches, or None before the first."""
+    fs, path = _fs(spark, fact_dir)
+    committed = fs.exists(path) and any(f.getPath().getName().startswith("ingest_run=") for f in fs.listStatus(path))
+    return spark.read.parquet(fact_dir).select("line_key") if committed else None
 
 
-def _process_batch(fact_dir: str):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{fact_dir}/ingest_batch={batch_id}"
-        if _exists(spark, target):
+def _process_batch(fact_dir: str, checkpoint_dir: str):
+    def process(manifest: DataFrame, batch_id: int) -> None:
+        spark = manifest.sparkSession
+        # The id that the checkpoint gives its query, the same after every restart.
+        run = spark.read.json(f"{checkpoint_dir}/metadata").first()["id"]
+        target = f"{fact_dir}/ingest_run={run}/ingest_batch={batch_id}"
+        paths = [r.lines_path for r in manifest.select("lines_path").distinct().collect()]
+        if not paths or _exists(spark, target):
             return
-        out = new_lines(batch, _history(spark, fact_dir, batch_id))
-        staging = f"{fact_dir}/_staging/ingest_batch={batch_id}-{uuid.uuid4().hex}"
-        out.write.mode("overwrite").parquet(staging)
+        lines = spark.read.schema(LINES_SCHEMA).parquet(*paths)
+        out = new_lines(lines.join(manifest.select("file_name", "arrived_at"), "file_name"), _history(spark, fact_dir))
+        staging = f"{fact_dir}/_staging/{run}-{batch_id}-{uuid.uuid4().hex}"
+        out.write.parquet(staging)
         if not _rename(spark, staging, target) and not _exists(spark, target):
             raise RuntimeError(f"could not commit {target}")
 
@@ -130,8 +142,9 @@ def start_ingest(
     spark: SparkSession, landing_dir: str, fact_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the landing-to-fact stream; with ``available_now`` it stops when caught up."""
-    source = spark.readStream.schema(LANDING_SCHEMA).parquet(landing_dir)
-    writer = source.writeStream.foreachBatch(_process_batch(fact_dir)).option("checkpointLocation", checkpoint_dir)
+    source = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", DELIVERIES_PER_BATCH)
+    writer = source.parquet(f"{landing_dir}/manifest").writeStream.option("checkpointLocation", checkpoint_dir)
+    writer = writer.foreachBatch(_process_batch(fact_dir, checkpoint_dir))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

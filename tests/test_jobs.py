@@ -4,8 +4,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from compare import assert_same_rows
 from conftest import data_dir
-from salescope.plans import ingest, reports
+from salescope.operators import cleaning
+from salescope.operators import reports as report_operators
+from salescope.plans import ingest, lines, reports
+from salescope.sources import sinks
+from salescope.sources.tables import ORDER_LINE_NAMES
 
 
 def test_read_csv_or_empty_for_a_missing_file(spark):
@@ -31,13 +36,15 @@ def test_sales_etl_run_writes_fact_and_checks(spark, tmp_path):
 
 def test_report_job_bundle_matches_single_queries(spark, tmp_path):
     base = data_dir("sf0.001")
-    listing = {r.report: r.path for r in reports.sales_report_run(spark, base, str(tmp_path / "rep")).collect()}
+    values = reports.sales_report_run(spark, base, str(tmp_path / "rep")).collect()
+    listing = {r.report: str(tmp_path / "rep" / r.report) for r in values}
     assert set(listing) == {"KPIs", "YoY_Metrics", "Regional", "Channel_Segment", "Category", "Discount_Impact", "Monthly_Trend"}
     stored = sorted(tuple(r) for r in spark.read.parquet(listing["Regional"]).collect())
     direct = sorted(tuple(r) for r in reports.regional_analysis(spark, base).collect())
     assert stored == direct
     kpis = {r.kpi: r.value for r in spark.read.parquet(listing["KPIs"]).collect()}
     assert kpis == {r.kpi: r.value for r in reports.overall_kpis(spark, base).collect()}
+    assert kpis == {r.key_1: r.number for r in values if r.report == "KPIs"}
     assert spark.read.parquet(listing["Monthly_Trend"]).where(F.col("order_yearmonth").isNull()).count() == 0
 
 
@@ -54,7 +61,7 @@ def test_dashboard_refresh_matches_single_queries(spark, tmp_path):
     for name, query in [
         ("kpi_cards", dashboard.kpi_cards),
         ("headline_cards", dashboard.headline_cards),
-        ("sliced_kpi_cards", dashboard.sliced_kpi_cards),
+        ("views/kpi_totals", dashboard.sliced_kpi_cards),
         ("shipping_analysis", dashboard.shipping_analysis),
         ("product_rank_by_sales", dashboard.product_rank_by_sales),
     ]:
@@ -62,3 +69,62 @@ def test_dashboard_refresh_matches_single_queries(spark, tmp_path):
         stored = sorted((tuple(r) for r in spark.read.parquet(listing[name]).select(*df.columns).collect()), key=key)
         direct = sorted((tuple(r) for r in df.collect()), key=key)
         assert stored == direct, name
+
+    # Under a saved view, each dataset equals the one computed from that view's lines alone.
+    sliced = dashboard.apply_slicers(spark, base)
+    view = sliced.groupBy("view_id").count().orderBy("count", "view_id").first().view_id
+    mine = sliced.where(F.col("view_id") == view).drop("view_id").checkpoint()
+    for name, df in dashboard.dashboard_bundle(mine).items():
+        stored = spark.read.parquet(listing[f"views/{name}"]).where(F.col("view_id") == view).select(*df.columns)
+        assert_same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in df.collect()], name)
+
+
+def test_end_to_end_run_reports_on_the_stored_fact(spark, tmp_path):
+    values = ingest.end_to_end_run(spark, data_dir("odd"), str(tmp_path / "all")).collect()
+    fact = spark.read.parquet(str(tmp_path / "all" / "fact"))
+    revenue = [r.number for r in values if r.key_1 == "Total Revenue ($)"]
+    assert revenue == [float(fact.agg(F.bround(F.sum("sales"), 2)).first()[0])]
+    assert len({(r.report, r.key_1, r.key_2, r.measure) for r in values}) == len(values)
+    assert all((r.number is None) or (r.text is None) for r in values)
+
+
+def test_csv_copy_of_the_fact_keeps_text_and_types(spark, tmp_path):
+    texts = ['a, "b"', "back\\slash", "two\nlines", "cr\r\nlf", "  padded\t", "007", "Café", '"', "\\", '\\"', "#x", "NA", None]
+    rows = [(i, text, i / 3) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id int, text string, share double")
+    sinks.write_csv(df, str(tmp_path / "copy"))
+    got = sinks.read_clean(spark, str(tmp_path / "copy"), "id int, text string, share double").collect()
+    assert sorted(tuple(r) for r in got) == rows
+
+
+def test_reloaded_fact_equals_the_featured_lines(spark, tmp_path):
+    base = data_dir("odd")
+    fact, direct = lines.read_clean(spark, base, str(tmp_path / "clean")), lines.add_features(spark, base)
+    assert fact.dtypes == direct.dtypes
+    # Only empty text may come back as NULL.
+    direct = direct.select([F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in direct.dtypes])
+    fact = fact.select([F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in fact.dtypes])
+    assert fact.exceptAll(direct).count() == 0 and direct.exceptAll(fact).count() == 0
+
+
+def test_rejected_values_name_each_unreadable_field(spark):
+    schema = "file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in ORDER_LINE_NAMES)
+    blank = dict.fromkeys(ORDER_LINE_NAMES)
+    # Values made up for the test.
+    rows = [
+        {"file_name": "a.csv", "line_no": 1} | blank | {"order_date": "2/30/2012", "sales": " 2.5 ", "quantity": "1,234"},
+        {"file_name": "a.csv", "line_no": 2} | blank | {"ship_date": "2012-02-29", "profit": " ", "discount": "123456.5", "city": "abc"},
+    ]
+    got = cleaning.rejected_values(spark.createDataFrame([tuple(r.values()) for r in rows], schema)).collect()
+    assert sorted((r.line_no, r.column_name, r.raw_value) for r in got) == [
+        (1, "order_date", "2/30/2012"), (1, "quantity", "1,234"), (2, "discount", "123456.5"), (2, "profit", " "),
+    ]
+
+
+def test_grouped_reports_use_the_columns_present(spark):
+    frame = spark.createDataFrame([("EU", 10.0, 1.0), (None, 5.0, 1.0)], "market string, sales double, profit double")
+    frame = frame.withColumns({c: F.col(c).cast("decimal(18,4)") for c in ("sales", "profit")})
+    assert [tuple(r) for r in report_operators.dimension_totals(frame).collect()] == [("Regional", "market", "EU", 10.0, 1.0, 10.0)]
+    assert report_operators.dimension_totals(frame.drop("market")).count() == 0
+    assert report_operators.regional_summary(frame.drop("market")).count() == 0
+    assert report_operators.category_summary(frame).count() == 0
