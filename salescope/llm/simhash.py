@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.common import in_small_batches, kept
+from salescope.llm.common import free_name, in_small_batches, kept
 from salescope.llm.components import connected_components
 
 # Shingles whose bits are counted at once; bounds the memory a long document takes.
@@ -50,14 +50,14 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fp``, the SimHash of every whole text as a signed long."""
+    """``doc_id``, ``digest`` (a hash of the text) and ``fp``, the SimHash of every whole text as a signed long."""
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         found = np.fromiter((fingerprint(t, shingle_words) for t in texts), np.uint64, len(texts))
         return pd.Series(found.view(np.int64))
 
-    return in_small_batches(docs).select("doc_id", of("text").alias("fp"))
+    return in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("digest"), of("text").alias("fp"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -69,28 +69,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     texts have fingerprint zero and are linked like any other; rows with a null id get
     a fingerprint and the id of their group.  Other columns of ``docs`` are ignored.
     """
-    prints = kept(fingerprints(docs, shingle_words))
-    # One node for each distinct fingerprint, named by its smallest document.
-    nodes = kept(prints.groupBy("fp").agg(F.min("doc_id").alias("node")))
-    groups = connected_components(
-        close_pairs(nodes.select("fp"), max_bits)
-        .join(nodes.toDF("x", "a"), "x")
-        .join(nodes.toDF("y", "b"), "y")
-        .select("a", "b")
-    )
-    labels = nodes.join(groups, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labels, "fp").select(
+    return _grouped(docs, shingle_words, max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The rows of ``fingerprints`` with their ``component``, a fingerprint of it, and ``component_id``."""
+    prints = kept(fingerprints(docs, shingle_words))
+    # Nodes are fingerprints: documents that share an id by mistake do not link their groups.
+    nodes = kept(prints.groupBy("fp").agg(F.min("doc_id").alias("least")))
+    groups = connected_components(close_pairs(nodes.select("fp"), max_bits).toDF("a", "b")).withColumnRenamed("node", "fp")
+    nodes = nodes.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    ids = nodes.groupBy("component").agg(F.min("least").alias("component_id"))
+    return prints.join(nodes.drop("least").join(ids, "component"), "fp")
+
+
 def near_distinct(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one of smallest id.
+    """``docs`` with one row of each near-duplicate group, one of smallest id.
 
-    Rows with a null id are kept.
+    Of rows that repeat an id and its text, one stays.  Rows with a null id are kept.
     """
-    extra = near_duplicates(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    digest = free_name(docs, "_digest")
+    stays = (
+        _grouped(docs, shingle_words, max_bits)
+        .where("doc_id is not null")
+        .groupBy("component")
+        .agg(F.min(F.struct("doc_id", "digest")).alias("one"))
+        .select("one.doc_id", F.col("one.digest").alias(digest))
+    )
+    one_each = docs.withColumn(digest, F.xxhash64("text")).join(stays, ["doc_id", digest], "left_semi").dropDuplicates(["doc_id", digest])
+    return one_each.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from salescope.llm import simhash
+from salescope.llm import repeats, simhash
 from salescope.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, fp string"  # a column with a name used inside the operator
@@ -47,6 +47,17 @@ def test_groups_equal_brute_force(spark, max_bits):
     assert {r.doc_id for r in stay.collect()} == {g[2] for g in got}
 
 
+def test_repeated_rows_leave_one_that_keeps_its_text(spark):
+    rng = random.Random(5)
+    a, b, c, d = (" ".join(rng.choice("abcdefghij") * rng.randint(1, 6) for _ in range(80)) for _ in range(4))
+    # Rows 1 and 2 are stored twice, 7 is a copy of 1, two texts share the id 3, and two rows have no id.
+    rows = [(1, a), (1, a), (7, a), (2, b), (2, b), (3, c), (3, d), (3, d), (None, "no id"), (None, "no id")]
+    stay = simhash.near_distinct(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    want = sorted([(1, a), (2, b), (3, c), (3, d), (0, "no id"), (0, "no id")])
+    assert sorted((r.doc_id or 0, r.text) for r in stay.collect()) == want
+    assert sorted((r.doc_id or 0, r.text) for r in repeats.remove_repeats(stay, window=35).collect()) == want
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
