@@ -36,19 +36,32 @@ BESIDE = frozenset(
     "newsletter notice notices pager pagination popup promo promoted related replies respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Elements that are never left out for their class, id or role, nor is what stands around the main ones.
+PAGE = frozenset("html body main article".split())
+LARGE = 0.75  # share of a page's running text from which a marked element may be the main text
 # Weights of the lines two before to two after, by the normal curve.
 KERNEL = (0.0545, 0.2442, 0.4026, 0.2442, 0.0545)
 
 
 class _Page(HTMLParser):
-    """Collects lines as [text pieces, tags, characters outside links, region]."""
+    """Collects lines as [text pieces, tags, characters outside links, region].
 
-    def __init__(self) -> None:
+    Elements are numbered as they begin.  Those marked by a class, id or role as something
+    other than main text are skipped, except the numbers in ``wanted``.
+    """
+
+    def __init__(self, wanted: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[list] = []
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]  # tag, skipped, region
+        # Tag, never main text, skipped, region, number of the nearest marked element.
+        self.open: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
         self.fresh = True
-        self.tags = self.links = self.regions = 0
+        self.tags = self.links = self.regions = self.begun = 0
+        self.wanted = wanted
+        # By number, the next marked element around it and the characters outside links in it alone.
+        self.marked: dict[int, list[int]] = {0: [0, 0]}
+        self.around_main: set[int] = set()
+        self.has_main = self.has_article = False
 
     def updatepos(self, i: int, j: int) -> int:
         """Line and column numbers are not needed."""
@@ -65,17 +78,43 @@ class _Page(HTMLParser):
             if tag == "br" and not self.fresh:
                 self.lines[-1][0].append(" ")
             return
-        _, skipped, region = self.open[-1]
-        if not skipped:
-            skipped = tag in SKIPPED or (tag != "body" and any(_marks_beside(k, v) for k, v in attrs))
-            if tag in REGIONS or tag == "header":
-                inside = any(t in ("article", "main") for t, _, _ in self.open)
-                skipped |= tag == "header" and not inside
-                if tag in REGIONS and not inside:
-                    self.regions += 1
-                    region = self.regions
+        self.begun += 1
+        _, never, skipped, region, mark = self.open[-1]
+        if not never:
+            inside = (tag in REGIONS or tag == "header") and any(t in ("article", "main") for t, *_ in self.open)
+            never = tag in SKIPPED or (tag == "header" and not inside)
+            if tag == "main" or (tag == "article" and not self.has_article):
+                self._hold_main(tag, mark)
+            elif not never and tag not in PAGE and any(_marks_beside(k, v) for k, v in attrs):
+                self.marked[self.begun] = [mark, 0]
+                mark = self.begun
+                skipped |= mark not in self.wanted
+            skipped |= never
+            if tag in REGIONS and not inside:
+                self.regions += 1
+                region = self.regions
         self.links += tag == "a"
-        self.open.append((tag, skipped, region))
+        self.open.append((tag, never, skipped, region, mark))
+
+    def _hold_main(self, tag: str, mark: int) -> None:
+        """Note that the marked elements around a main element hold it.
+
+        Only the first article counts: later ones in marked elements are comments or other stories.
+        """
+        self.has_main = True
+        self.has_article |= tag == "article"
+        while mark and mark not in self.around_main:
+            self.around_main.add(mark)
+            mark = self.marked[mark][0]
+
+    def misjudged(self) -> frozenset[int]:
+        """Marked elements that hold the main element or, on a page without one, most of the running text."""
+        if self.has_main:
+            return frozenset(self.around_main)
+        held = {number: chars for number, (_, chars) in self.marked.items()}
+        for number in sorted(held, reverse=True)[:-1]:
+            held[self.marked[number][0]] += held[number]
+        return frozenset(number for number, chars in held.items() if number and chars >= LARGE * held[0] > 0)
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -85,7 +124,7 @@ class _Page(HTMLParser):
     def _close(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[i:])
+                self.links -= sum(t == "a" for t, *_ in self.open[i:])
                 del self.open[i:]
                 return
             # An end tag for an inline element does not reach out of its block.
@@ -93,7 +132,9 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        _, skipped, region = self.open[-1]
+        _, never, skipped, region, mark = self.open[-1]
+        if not never and not self.links:
+            self.marked[mark][1] += len(data.strip())
         if skipped:
             return
         if self.fresh:
@@ -114,11 +155,18 @@ def _marks_beside(name: str, value: str | None) -> bool:
     return not BESIDE.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
 
 
+def _read(html: str, wanted: frozenset[int] = frozenset()) -> _Page:
+    page = _Page(wanted)
+    page.feed(html)
+    page.close()
+    return page
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, separated by an empty line; "" if there is none."""
-    page = _Page()
-    page.feed(html or "")
-    page.close()
+    page = _read(html or "")
+    if wanted := page.misjudged():
+        page = _read(html or "", wanted)
     lines = [(" ".join("".join(pieces).split()), chars / tags, region) for pieces, tags, chars, region in page.lines]
     lines = [line for line in lines if line[0]]
     if not lines:

@@ -63,6 +63,21 @@ def test_main_text(spark):
     assert len(got[6]) == 5 * 300_000 - 1
 
 
+def test_class_words_around_the_main_text():
+    story = "<p>" + "A story of the river and its stones. " * 9 + "</p>"
+    want = " ".join(html_text.main_text(story).split())
+    beside = '<div class="sidebar"><p>Popular stories that go on for a while.</p></div>'
+    reader = '<div id="comments"><article class="comment"><p>I disagree with all of this text.</p></article></div>'
+    for page in (
+        f'<html class="no-cookie"><body>{story}{beside}</body></html>',
+        f'<main class="content with-sidebar">{story}{beside}</main>',
+        f'<article class="post comments-open">{story}</article>{reader}',
+        f'<div class="with-sidebar"><div id="nav-top"><article>{story}</article></div>{beside}</div>',
+        f'<div class="content with-sidebar">{story}{beside}</div>',
+    ):
+        assert html_text.main_text(page) == want
+
+
 def test_edit_fingerprints_beside_the_next_document(spark, monkeypatch):
     rng = random.Random(4)
     texts = {i * 3: "".join(rng.choice("abcdé fgh𝒳") for _ in range(rng.choice([0, 1, 3, 400, 900]))) for i in range(80)}
