@@ -2,8 +2,9 @@
 
 Each sentence gets a probability from its words and the beginnings of its words.  A document
 is toxic if at least one of its sentences is, so its probability is one minus the product of
-the sentences' chances of being harmless.  Only that combined probability is fitted to the
-labels; which sentences are to blame is learned on the way.
+the sentences' chances of being harmless.  A sentence counts only as far as it exceeds a faint
+suspicion, so a text does not become toxic by its length.  Only the combined probability is
+fitted to the labels; which sentences are to blame is learned on the way.
 """
 
 from __future__ import annotations
@@ -26,9 +27,15 @@ PLAIN = bytes(46 if b in b".!?\n" else b if b > 127 or chr(b).isalnum() else 32
 STARTS = (4, 5, 6)  # lengths of the word beginnings that are looked at
 REMEMBERED = 1 << 19  # words whose weight a task keeps
 BASE = -10.0  # log-odds of a sentence without telling words
+FAINT = -5.0  # log-odds up to which a sentence adds nothing to its text's probability
 SPARSITY = 1.0  # evidence, in documents, that a sign must exceed to count
 
 
+def harm(odds: np.ndarray) -> np.ndarray:
+    """What sentences of these log-odds add to minus the logarithm of a text's chance of being harmless."""
+    return np.maximum(np.logaddexp(0, odds) - np.logaddexp(0, FAINT), 0)
+
+
 def tokens(text: str) -> list[bytes]:
     """Lower-case words, and a full stop where a sentence ends."""
     return text.lower().encode().translate(PLAIN).replace(b".", b" . ").split()
@@ -70,7 +77,7 @@ class ToxicityModel:
             odds = np.where(np.bincount(of) > 0, BASE + np.bincount(of, found), -np.inf)
             blamed = np.flatnonzero(odds >= bar)
             parts = SENTENCE_END.split(text) if len(blamed) else []
-            yield float(-np.expm1(-np.logaddexp(0, odds).sum())), [parts[i].strip() for i in blamed]
+            yield float(-np.expm1(-harm(odds).sum())), [parts[i].strip() for i in blamed]
 
 
 def fit(sample: list[tuple[str, int]], rounds: int = 120) -> ToxicityModel:
@@ -95,8 +102,10 @@ def fit(sample: list[tuple[str, int]], rounds: int = 120) -> ToxicityModel:
     for _ in range(rounds if toxic.any() else 0):
         by_word = np.bincount(pairs[0], weights[pairs[1]], len(vocabulary))
         odds = BASE + np.bincount(sentence, by_word[word], sentences)
-        harmless = np.bincount(doc, np.logaddexp(0, odds), len(sample))  # minus its logarithm
-        blame = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(harmless, 50)), 1e-9), 1.0)
+        harmless = np.clip(np.bincount(doc, harm(odds), len(sample)), 1e-9, 50)  # minus its logarithm
+        # A toxic text's sentences share the blame by their chances, equally before any word is telling.
+        chances = np.maximum(np.bincount(doc, np.logaddexp(0, odds), len(sample)), 1e-9)
+        blame = np.where(toxic, -harmless / np.expm1(harmless) / chances, 1.0)
         slope = blame[doc] / (1 + np.exp(-np.maximum(odds, -50)))
         change = np.bincount(pairs[1], np.bincount(word, slope[sentence], len(vocabulary))[pairs[0]], len(numbers))
         speed += change**2

@@ -43,6 +43,10 @@ def test_toxic_sentences_are_located(spark):
     got = {r.doc_id: r for r in got}
     assert got[1].toxic_sentences == ["you Blorp"] and got[2].score == got[3].score == 0 and got[4].score < 0.3
     assert toxicity.fit([]).weights == {}
+    # Length alone does not make a text toxic, and does not hide an insult.
+    clean = "The river is long.\n" * 10_000
+    (p, blamed), (q, found) = model.judge([clean, clean + "you blorp"], 0.3)
+    assert p < 0.01 and blamed == [] and q > 0.3 and found == ["you blorp"]
 
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var a="</p>";</script></head><body class="nav-open">
