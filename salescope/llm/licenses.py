@@ -1,13 +1,15 @@
 """Find the licence of every file from notices in its text or in a folder above it.
 
 Sentences and lines of a file, and the whole text of files named like a licence, are compared with template
-texts by the cosine of their TF-IDF weights.  A file without a notice of its own takes the
+texts by the cosine of their TF-IDF weights: sentences with notices, whole licence files with
+the full texts of licences too.  A file without a notice of its own takes the
 licence of the nearest folder above it that has a licence file.
 """
 
 from __future__ import annotations
 
-import math
+from math import log
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,12 +29,18 @@ NOTICES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
 }
+# Full texts, one file for each SPDX identifier.
+TEXTS = Path(__file__).parent / "license_texts"
+# Lines that name the holders; they differ from one copy of a licence to the next.
+HOLDER = r"(?im)^.*copyright\s*(\(c\)|©|[0-9]{4}).*$"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying)([.-][^/]*)?$"
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    """``NOTICES`` as a table of ``license`` and ``text``."""
-    return spark.createDataFrame([(k, t) for k, texts in NOTICES.items() for t in texts], "license string, text string")
+    """``NOTICES`` and the full texts of licences as a table of ``license`` and ``text``."""
+    notices = [(k, t) for k, texts in NOTICES.items() for t in texts]
+    texts = [(f.stem, f.read_text(encoding="utf-8")) for f in sorted(TEXTS.glob("*.txt"))]
+    return spark.createDataFrame(notices + texts, "license string, text string")
 
 
 def _terms(text: Column) -> Column:
@@ -40,59 +48,74 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0)))
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """Each sentence of each file, and the whole text of licence files, with their terms."""
-    sentences = F.split(F.coalesce("text", F.lit("")), r"\n|(?<=[.!?])\s+")
-    whole = F.when(F.col("path").rlike(LICENSE_FILE), F.concat(sentences, F.array("text")))
-    passages = files.select("id", F.posexplode(F.coalesce(whole, sentences)).alias("line", "passage"))
-    return passages.select("id", "line", _terms(F.col("passage")).alias("terms"))
+def _without_holders(text: Column) -> Column:
+    return F.regexp_replace(text, HOLDER, "")
 
 
-def template_weights(files: DataFrame, templates: DataFrame) -> tuple[DataFrame, float]:
-    """TF-IDF weights of the templates' terms, and the weight of a term that occurs in one file.
+def term_weights(files: DataFrame) -> tuple[DataFrame, float]:
+    """``term`` and ``idf`` of every word of the files, and the weight of a word that none has."""
+    counts = files.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    n = files.count()
+    idf = F.log(F.lit(n + 1.0) / (F.col("count") + 1)) + 1
+    return kept(counts.select("term", idf.alias("idf"))), log(n + 1) + 1
+
+
+def template_weights(idf: DataFrame, unseen: float, templates: DataFrame) -> DataFrame:
+    """The templates' terms: ``template`` (a number), ``license``, ``full``, ``term``, ``idf`` and the template's ``norm``.
 
-    How many files have a term is counted over all files.  A row is a ``template`` number, its
-    ``license``, a ``term`` with its ``idf``, and the template's ``norm``.
+    ``full`` templates, those of several lines, are whole licence texts.
     """
-    terms = templates.select(F.xxhash64("license", "text").alias("template"), "license", F.explode(_terms(F.col("text"))).alias("term"))
-    words = terms.select(F.array_sort(F.collect_set("term")).alias("words")).first().words  # a few words for each template
-    known = F.array(*map(F.lit, words))
-    counts = files.select(F.explode(F.array_intersect(_terms(F.col("text")), known)).alias("term")).groupBy("term").count()
-    n = files.count()
-    weighted = terms.join(F.broadcast(counts), "term", "left").withColumn(
-        "idf", F.log((F.lit(n) + 1) / (F.coalesce("count", F.lit(0)) + 1)) + 1
+    terms = templates.select(
+        F.xxhash64("license", "text").alias("template"),
+        "license",
+        F.col("text").contains("\n").alias("full"),
+        F.explode(_terms(_without_holders(F.col("text")))).alias("term"),
     )
+    known = idf.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
+    weighted = terms.join(F.broadcast(known), "term", "left").withColumn("idf", F.coalesce("idf", F.lit(unseen)))
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("norm"))
-    return weighted.join(norms, "template").select("template", "license", "term", "idf", "norm"), math.log((n + 1) / 2) + 1
+    return weighted.join(norms, "template").select("template", "license", "full", "term", "idf", "norm")
+
+
+def _passages(files: DataFrame, telling: list[str]) -> DataFrame:
+    """Terms of each sentence that has a telling one, and of the whole text of licence files as line -1."""
+    sentences = F.split("text", r"\n|(?<=[.!?])\s+")
+    lines = files.select("id", F.posexplode(sentences).alias("line", "passage")).select("id", "line", _terms(F.col("passage")).alias("terms"))
+    whole = files.where(F.col("path").rlike(LICENSE_FILE)).select("id", F.lit(-1).alias("line"), _terms(_without_holders(F.col("text"))).alias("terms"))
+    # Equal files have the same id and count once.
+    return lines.where(F.arrays_overlap("terms", F.array(*map(F.lit, telling)))).union(whole).dropDuplicates(["id", "line"])
 
 
 def license_scan(files: DataFrame, templates: DataFrame, least: float = 0.8) -> DataFrame:
     """The licence of each file: ``path``, ``license``, ``score`` and ``found_in``.
 
     ``files`` has ``path`` (parts separated by "/") and ``text``; ``templates`` has ``license``
-    and ``text``, and is small.  ``found_in`` is the file itself or the folder whose licence
+    and ``text``, and is small; texts of several lines are compared with whole licence files only.
+    ``found_in`` is the file itself or the folder whose licence
     file counts; without a licence all three are null.  A text matches a template if their
     cosine is ``least`` or more; the best match counts, on a tie the first name.  Several
     licence files in a folder count as one, by the same rule.  Each row gives one row, equal
     paths included; a null path takes only the file's own licence, and other columns are ignored.
     """
     files = files.select("path", "text", F.xxhash64("path", "text").alias("id"))
-    weights, rare = template_weights(files, templates)
-    weights = kept(weights)
-    idf = F.create_map(*(x for r in weights.select("term", "idf").distinct().collect() for x in (F.lit(r.term), F.lit(r.idf))))
+    idf, unseen = term_weights(files)
+    weights = kept(template_weights(idf, unseen, templates))
     # A match shares more weight with the template than its commonest terms hold together, so
     # it has one of the others; lines without them are passed over.
     by_weight = Window.partitionBy("template").orderBy("idf", "term")
-    telling = weights.withColumn("below", F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(by_weight)) / F.col("norm"))
+    telling = weights.where("not full").withColumn("below", F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(by_weight)) / F.col("norm"))
     telling = [r.term for r in telling.where(F.col("below") >= least - 1e-9).select("term").distinct().collect()]
+    words = kept(_passages(files, telling).select("id", "line", F.explode("terms").alias("term")))
+    used = kept(idf.join(words.select("term").distinct(), "term", "left_semi"))
+    words = words.join(broadcast_if_small(used, F.length("term") + 8), "term")
+    norms = words.groupBy("id", "line").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("own_norm"))
     own = (
-        _passages(files)
-        .where(F.arrays_overlap("terms", F.array(*map(F.lit, telling))))
-        .withColumn("norm_", F.sqrt(F.aggregate("terms", F.lit(0.0), lambda s, t: s + F.pow(F.coalesce(idf[t], F.lit(rare)), F.lit(2.0)))))
-        .select("id", "line", "norm_", F.explode("terms").alias("term"))
-        .join(F.broadcast(weights), "term")
-        .groupBy("id", "line", "template", "license")
-        .agg((F.sum(F.col("idf") * F.col("idf")) / F.first("norm_") / F.first("norm")).alias("score"))
+        words.join(F.broadcast(weights.drop("idf")), "term")
+        .where("line = -1 or not full")
+        .groupBy("id", "line", "template", "license", "norm")
+        .agg(F.sum(F.col("idf") * F.col("idf")).alias("shared"))
+        .join(norms, ["id", "line"])
+        .withColumn("score", F.col("shared") / F.col("own_norm") / F.col("norm"))
         .where(F.col("score") >= least - 1e-9)
         .groupBy("id")
         .agg(_best())

@@ -1,6 +1,7 @@
 """Nearest neighbours against brute force, licences on a small tree of made-up files."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from salescope.llm import licenses, neighbours
@@ -61,3 +62,11 @@ def test_own_notice_then_nearest_folder(spark):
         ("ab/z.py", "MIT", ""),
     ]
     assert licenses.license_scan(df.limit(0), licenses.notice_templates(spark)).collect() == []
+
+
+@pytest.mark.parametrize("n", [200, 5000])
+def test_a_common_word_does_not_hide_a_notice(spark, n):
+    rows = [(f"{i}.txt", f"and the river w{i} flows by the town") for i in range(n)]
+    rows.append(("notice.txt", "And released under the MIT License."))
+    got = licenses.license_scan(spark.createDataFrame(rows, "path string, text string"), licenses.notice_templates(spark))
+    assert [(r.path, r.license, r.score > 0.95) for r in got.where("license is not null").collect()] == [("notice.txt", "MIT", True)]
