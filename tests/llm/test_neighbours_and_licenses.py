@@ -70,3 +70,16 @@ def test_a_common_word_does_not_hide_a_notice(spark, n):
     rows.append(("notice.txt", "And released under the MIT License."))
     got = licenses.license_scan(spark.createDataFrame(rows, "path string, text string"), licenses.notice_templates(spark))
     assert [(r.path, r.license, r.score > 0.95) for r in got.where("license is not null").collect()] == [("notice.txt", "MIT", True)]
+
+
+def test_full_licence_files_apply_to_their_folders(spark):
+    # Holders are made up; the MIT text has them in several lines, as is usual after many years.
+    holders = "".join(f"Copyright (c) {y} Ada Quillfeather{y} and the Zorbex{y} authors\n" for y in range(2001, 2009))
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "Apache-2.0", "CC-BY-4.0", "CC-BY-SA-4.0", "ISC"]
+    rows = [(f"x{i}.txt", f"the river w{i} and this software") for i in range(300)]
+    for name in names:
+        text = (licenses.TEXTS / f"{name}.txt").read_text()
+        rows += [(f"{name}/LICENSE", f"The Zorbex project\n{holders}\n{text}"), (f"{name}/src/a.py", "nothing")]
+    got = licenses.license_scan(spark.createDataFrame(rows, "path string, text string"), licenses.notice_templates(spark))
+    found = {r.path: (r.license, r.found_in) for r in got.where("license is not null").collect()}
+    assert found == {p: x for n in names for p, x in ((f"{n}/LICENSE", (n, f"{n}/LICENSE")), (f"{n}/src/a.py", (n, n)))}
