@@ -24,7 +24,6 @@ from salescope.llm.components import connected_components
 BITS = 256
 KINDS = 32  # kinds of characters the walk tells apart
 STEPS = 256  # steps after which the table of random bits begins again; they fit a byte
-BANDS = 32
 PIECE = 1 << 20  # characters walked at once
 
 
@@ -113,34 +112,94 @@ def similar_documents(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """Group documents whose fingerprints are alike, directly or through others.
 
     ``prints`` has ``doc_id`` and ``fingerprint``.  Each fingerprint is cut into bands, every
-    band a fixed random choice of its bits; documents that agree on a band are compared with
-    the first of them and linked if their likeness is ``least`` or more.  Returns ``doc_id``
-    and ``group_id``, the smallest document id of the group.  Rows with a null id are left out.
+    band a random choice of its bits, and all fingerprints that agree on a band are compared
+    with each other; those of likeness ``least`` or more are linked.  Bands are as wide as the
+    number of fingerprints asks for, so that few unlike ones meet, and as many as it takes to
+    miss at most one in a thousand pairs of likeness ``least``.  Returns ``doc_id`` and
+    ``group_id``, the smallest document id of the group.  Rows with a null id are left out.
     """
     prints = prints.where("doc_id is not null").select("doc_id", "fingerprint")
     nodes = kept(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    order = np.random.default_rng(19).permutation(BITS // 4)  # hexadecimal digits
-    digits = [F.substring("fingerprint", int(i) + 1, 1) for i in order]
-    width = len(digits) // BANDS * 2  # a digit serves in two bands
-    bands = F.array(*(F.xxhash64(F.lit(i), *(digits * 2)[i * width : (i + 1) * width]) for i in range(BANDS)))
-    banded = nodes.select("node", "fingerprint", F.explode(bands).alias("band"))
-    first = banded.groupBy("band").agg(F.min(F.struct("node", "fingerprint")).alias("first"), F.count("*").alias("n"))
-
-    @F.pandas_udf("double")
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([likeness(bytes.fromhex(x), bytes.fromhex(y)) for x, y in zip(a, b)], dtype=float)
-
-    pairs = (
-        banded.join(first.where("n > 1"), "band")
-        .select(F.col("node").alias("a"), F.col("first.node").alias("b"), "fingerprint", F.col("first.fingerprint").alias("other"))
-        .where("a <> b")
-        .distinct()
-    )
-    groups = connected_components(pairs.where(alike("fingerprint", "other") >= least).select("a", "b"))
+    most = int((1 - least) * BITS / 2 + 1e-9)  # bits in which a linked pair may differ
+    bands = choose_bands(nodes.count(), most)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                some = batch[i : i + 1024]
+                bits = np.unpackbits(_packed(some.fingerprint), axis=1)
+                for band, places in enumerate(bands):
+                    value = np.zeros((len(some), 8), np.uint8)
+                    packed = np.packbits(bits[:, places], axis=1)
+                    value[:, : packed.shape[1]] = packed
+                    yield pd.DataFrame({"band": band, "value": value.view(np.int64).ravel(), "node": some.node, "fingerprint": some.fingerprint})
+
+    dealt = nodes.mapInPandas(cut, "band int, value long, node long, fingerprint string").repartition("band", "value")
+    links = dealt.sortWithinPartitions("band", "value").mapInPandas(_linker(most), "a long, b long")
+    groups = connected_components(links)
     labels = nodes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group_id"))
     return prints.join(labels, "fingerprint").select("doc_id", "group_id")
 
 
+def choose_bands(n: int, most: int, missed: float = 1e-3) -> np.ndarray:
+    """The bits of each band, for ``n`` fingerprints and pairs that differ in up to ``most`` bits."""
+    width = int(np.clip(np.ceil(np.log2(max(n, 2))), 8, 62))
+    free = np.arange(width)
+    agree = np.prod(np.maximum(BITS - most - free, 0) / (BITS - free))  # chance that such a pair agrees on a band
+    count = int(np.ceil(np.log(missed) / np.log1p(-min(agree, 0.999)))) if agree else 1
+    rng = np.random.default_rng(19)
+    return np.array([rng.permutation(BITS)[:width] for _ in range(count)])
+
+
+def _packed(fingerprints: pd.Series) -> np.ndarray:
+    return np.frombuffer(bytes.fromhex("".join(fingerprints)), np.uint8).reshape(-1, BITS // 8)
+
+
+def _linker(most: int):
+    """Links that connect all fingerprints within ``most`` bits in each run of equal ``band`` and ``value``."""
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            band, value = rows.band.to_numpy(), rows.value.to_numpy()
+            cuts = np.flatnonzero((band[1:] != band[:-1]) | (value[1:] != value[:-1])) + 1
+            last = cuts[-1] if len(cuts) else 0  # the last run may go on
+            yield _links(rows[:last], cuts[:-1], most)
+            rest = rows[last:]
+        if rest is not None:
+            yield _links(rest, np.zeros(0, np.int64), most)
+
+    return link
+
+
+def _links(rows: pd.DataFrame, cuts: np.ndarray, most: int) -> pd.DataFrame:
+    found = [np.zeros((2, 0), np.int64)]
+    starts = np.append(0, cuts)
+    lengths = np.diff(np.append(starts, len(rows)))
+    nodes = rows.node.to_numpy(np.int64)
+    prints = _packed(rows.fingerprint).view(np.uint64) if len(rows) else None
+    for i in np.flatnonzero(lengths > 1):
+        run = slice(starts[i], starts[i] + lengths[i])
+        found.append(spanning_links(nodes[run], prints[run], most))
+    return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"])
+
+
+def spanning_links(nodes: np.ndarray, prints: np.ndarray, most: int) -> np.ndarray:
+    """One link for each fingerprint but the first of each connected set, found by a search."""
+    left, found = np.arange(len(nodes)), [np.zeros((2, 0), np.int64)]
+    while len(left) > 1:
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            x = reached.pop()
+            near = np.bitwise_count(prints[left] ^ prints[x]).sum(1) <= most
+            if near.any():
+                new, left = left[near], left[~near]
+                found.append(np.stack([np.full(len(new), nodes[x]), nodes[new]]))
+                reached.extend(new)
+    return np.concatenate(found, axis=1)
+
+
 def in_order(docs: DataFrame, range_characters: int = 1 << 23) -> DataFrame:
     """Deal documents out by ranges of ``doc_id`` so that each is followed by the next one.
 

@@ -113,6 +113,18 @@ def test_edited_copies_are_grouped(spark):
     assert groups == {d: d - d % 2 for d, _ in rows}
 
 
+def test_alike_fingerprints_are_found_among_many_that_share_bits(spark):
+    rng = random.Random(7)
+    same, rows = rng.getrandbits(128), []
+    for i in range(200):
+        bits = same << 128 | rng.getrandbits(128)
+        edited = bits ^ sum(1 << 4 * digit + rng.randrange(4) for digit in rng.sample(range(32), 25))
+        rows += [(2 * i, f"{bits:064x}"), (2 * i + 1, f"{edited:064x}")]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    groups = {r.doc_id: r.group_id for r in edit_prints.similar_documents(prints).collect()}
+    assert sum(groups[d] == d - d % 2 for d in groups) >= 398 and len(groups) == 400
+
+
 def test_ids_equal_the_model_and_decode(spark, monkeypatch):
     texts = ["a  b", " a", "a ", "a  ", "", " ", "  ", "x\n\n y", "<s> x </s>", "  a   b  c   ", "naïve 𝒳 words, words", None]
     texts.append(" ".join(f"w{i % 97}  x{i}" for i in range(5000)))
