@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm import edit_prints, html_text, mixing, neighbours, pieces, quality, repeats, simhash, toxicity
+from salescope.llm import edit_prints, html_text, mixing, neighbours, pieces, quality, repeats, simhash, subvectors, toxicity
 from salescope.sources.tables import read_table
 
 
@@ -75,3 +75,8 @@ def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = repeats.remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"), window=35)
     words = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return docs.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight clusters of the stored vectors after ten rounds, with each vector's distance to its centroid."""
+    return subvectors.cluster(read_table(spark, base_dir, "embeddings").select("vec_id", "embedding"), k=8, dims=64, rounds=10)
