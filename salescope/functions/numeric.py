@@ -148,12 +148,30 @@ def distinct_with_null(c) -> Column:
     return F.count_distinct(col) + F.max(F.when(col.isNull(), F.lit(1)).otherwise(F.lit(0)))
 
 
+RATIO_DIGITS = 12
+RATIO_PARTS = 4
+
+
 def ratio_order(num, den) -> Column:
-    """A whole number that orders four-place decimals' ratios ``num / den``, in units of 10**-12.
+    """An array that orders the ratios ``num / den`` of four-place decimals exactly; NULL without a ratio.
 
-    Equal ratios give the same number, which their doubles need not.
+    It holds the whole part and then ``RATIO_DIGITS`` decimal places at a time.  Ratios of sums
+    below 10**18 that agree in 36 places are equal, which their doubles do not tell.
     """
-    return round_ratio(unscaled(num) * F.lit(10**12).cast(WHOLE), unscaled(den))
+    n, d = unscaled(num), unscaled(den)
+    rest = F.when(d < 0, -n).otherwise(n).cast(WHOLE)
+    d = F.abs(d)
+    parts = []
+    for _ in range(RATIO_PARTS):
+        left = F.pmod(rest, d)
+        parts.append(((rest - left) / d).cast(WHOLE))
+        rest = (left * F.lit(10**RATIO_DIGITS)).cast(WHOLE)
+    return F.when(n.isNotNull() & (d != 0), F.array(*parts))
+
+
+def ratio_order_or_zero(num, den) -> Column:
+    """``ratio_order``, with a missing ratio in the place of 0."""
+    return F.coalesce(ratio_order(num, den), F.array(*[F.lit(0).cast(WHOLE)] * RATIO_PARTS))
 
 
 def sum_or_zero(c) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salescope.functions.dates import month_name, year_month
-from salescope.functions.numeric import distinct_with_null, div, ratio_order
+from salescope.functions.numeric import distinct_with_null, div, ratio_order_or_zero
 from salescope.operators.measures import growth, margin_of
 
 KPI_CARDS = ["Revenue", "Profit", "Margin", "Orders"]
@@ -48,7 +48,7 @@ def kpi_cards(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     def has(offset: int):
         return F.max(F.when(yearly & (F.col("_y") == F.col("_latest") - offset), F.lit(1)))
 
-    totals = agg.groupBy(*by).agg(
+    return kpi_rows(agg.groupBy(*by).agg(
         F.sum(F.when(yearly, F.col("_s"))).alias("s"),
         F.sum(F.when(yearly, F.col("_p"))).alias("p"),
         F.max(F.when(F.col("_g") == 1, F.col("_o"))).alias("o"),
@@ -60,7 +60,16 @@ def kpi_cards(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         at(1, "_p").alias("p_p"),
         at(1, "_o").alias("o_p"),
         has(1).alias("h_p"),
-    )
+    ), by)
+
+
+def kpi_rows(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four cards from one row for each value of ``by``.
+
+    ``s``, ``p`` and ``o`` are sales, profit and orders over all lines; with ``_y`` those of the
+    latest year and with ``_p`` those of the year before; ``h_y`` and ``h_p`` are NULL when the
+    year has no lines.
+    """
 
     def margin_or_null(p, s, present):
         return F.when(F.col(present).isNotNull(), margin_of(F.col(p), F.col(s)))
@@ -126,25 +135,34 @@ def underperformer_flag(lines: DataFrame, key: str = "region", by: Sequence[str]
     The all-members margin comes from summing the per-member sums, so the lines
     are scanned once.
     """
-    agg = lines.groupBy(*by, key).agg(F.sum("profit").alias("_p"), F.sum("sales").alias("_s"))
+    sums = lines.groupBy(*by, key).agg(F.sum("profit").alias("_p"), F.sum("sales").alias("_s"))
+    return flag_members(sums, key, by).drop("_p", "_s")
+
+
+def flag_members(agg: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """``underperformer_flag`` from each member's sums ``_p`` (profit) and ``_s`` (sales)."""
     everyone = Window.partitionBy(*by)
-    overall = margin_of(F.sum("_p").over(everyone), F.sum("_s").over(everyone))
     # Compared as exact ratios: equal margins can differ as doubles.
-    own = F.coalesce(ratio_order("_p", "_s"), F.lit(0))
-    all_ = F.coalesce(ratio_order(F.sum("_p").over(everyone), F.sum("_s").over(everyone)), F.lit(0))
+    agg = agg.withColumns({"_all_p": F.sum("_p").over(everyone), "_all_s": F.sum("_s").over(everyone)})
+    below = ratio_order_or_zero("_p", "_s") < ratio_order_or_zero("_all_p", "_all_s")
     return agg.select(
-        *by,
-        key,
-        margin_of(F.col("_p"), F.col("_s")).alias("region_margin"),
-        overall.alias("overall_margin"),
-        F.when(own < all_, F.lit("Underperformer")).otherwise(F.lit("On Target")).alias("flag"),
+        *[c for c in agg.columns if not c.startswith("_all_")],
+        margin_of(F.col("_p"), F.col("_s")).alias(f"{key}_margin"),
+        margin_of(F.col("_all_p"), F.col("_all_s")).alias("overall_margin"),
+        F.when(below, F.lit("Underperformer")).otherwise(F.lit("On Target")).alias("flag"),
     )
 
 
 def region_margin_ranking(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Regions by weighted margin, with the underperformer flag and their position."""
-    flags = underperformer_flag(lines, by=by)
-    position = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(F.round("region_margin", 12)))).cast("int")
+    sums = lines.groupBy(*by, "region").agg(F.sum("profit").alias("_p"), F.sum("sales").alias("_s"))
+    return rank_regions(flag_members(sums, "region", by), by)
+
+
+def rank_regions(flags: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Flagged regions (with their sums ``_p`` and ``_s``) by margin; equal margins share a position."""
+    flags = flags.withColumn("_order", ratio_order_or_zero("_p", "_s"))
+    position = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("_order"))).cast("int")
     return flags.select(
         *by, "region", F.col("region_margin").alias("margin"), "flag", position.alias("position")
     ).orderBy(*by, F.desc("margin"), "region")
@@ -182,7 +200,12 @@ def discount_vs_margin(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def discount_margin_trend(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Least-squares line ``margin = intercept + slope * avg_discount`` across sub-categories."""
-    pts = discount_vs_margin(lines, by).where(F.col("avg_discount").isNotNull() & F.col("margin").isNotNull())
+    return trend_line(discount_vs_margin(lines, by), by)
+
+
+def trend_line(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The line through points of ``avg_discount`` and ``margin``; NULL when all discounts are equal."""
+    pts = points.where(F.col("avg_discount").isNotNull() & F.col("margin").isNotNull())
     agg = pts.groupBy(*by).agg(
         F.regr_slope("margin", "avg_discount").alias("_slope"),
         F.regr_intercept("margin", "avg_discount").alias("_icpt"),

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salescope.functions.numeric import div_or_zero, ratio_order, sum_or_zero
+from salescope.functions.numeric import div_or_zero, ratio_order_or_zero, sum_or_zero
 from salescope.operators.measures import margin_of
 from salescope.operators.time_intelligence import fastest_growth
 
@@ -137,12 +137,12 @@ def winners(
 
 def _weighted_margin_by(lines: DataFrame, key: str) -> DataFrame:
     sums = lines.groupBy(key).agg(F.sum("profit").alias("_p"), F.sum("sales").alias("_s"))
-    return sums.select(key, *_margin_and_order())
+    return sums.select(key, *margin_and_order())
 
 
-def _margin_and_order() -> list:
-    """The margin of the sums ``_p`` and ``_s``, and the whole number that compares it exactly."""
-    return [margin_of(F.col("_p"), F.col("_s")).alias("margin"), F.coalesce(ratio_order("_p", "_s"), F.lit(0)).alias("_order")]
+def margin_and_order() -> list:
+    """The margin of the sums ``_p`` and ``_s``, and a value that compares it exactly."""
+    return [margin_of(F.col("_p"), F.col("_s")).alias("margin"), ratio_order_or_zero("_p", "_s").alias("_order")]
 
 
 def top_region_by_margin(lines: DataFrame) -> DataFrame:
@@ -176,11 +176,16 @@ def headline_cards(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.grouping_id().alias("_g"),
     )
     # grouping_id bits, most significant first: region, category, order_year (1 = rolled up).
-    by_region = agg.where(F.col("_g") == 3).select(*by, "region", *_margin_and_order())
+    by_region = agg.where(F.col("_g") == 3).select(*by, "region", *margin_and_order())
     by_category = agg.where(F.col("_g") == 5).select(*by, "category", F.coalesce(F.col("_p"), F.lit(0)).alias("profit"))
     by_year = agg.where((F.col("_g") == 6) & F.col("order_year").isNotNull()).select(
         *by, "order_year", F.col("_s").alias("revenue")
     )
+    return insight_cards(by_region, by_category, by_year, by)
+
+
+def insight_cards(by_region: DataFrame, by_category: DataFrame, by_year: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The four cards from regions (``margin`` and its ``_order``), categories (``profit``) and years (``revenue``)."""
     best_year = fastest_growth(by_year, by)
     cards = [
         winners(by_region, "region", "margin", largest=True, order="_order", by=by).select(

@@ -175,7 +175,11 @@ def regional_analysis(lines: DataFrame, by=()) -> DataFrame:
     ]
     if "order_id" in lines.columns:
         aggs.append(F.count_distinct("order_id").cast("bigint").alias("orders"))
-    out = df.groupBy(*by, key).agg(*aggs)
+    return flag_below_median(df.groupBy(*by, key).agg(*aggs), key, by)
+
+
+def flag_below_median(out: DataFrame, key: str, by=()) -> DataFrame:
+    """The regional report's rows with their flag, largest revenue first."""
     median = F.median("avg_margin").over(Window.partitionBy(*by))
     flag = F.when(F.col("avg_margin") < median, F.lit(UNDERPERFORMER)).otherwise(F.lit(ON_TARGET))
     return out.withColumn("performance_flag", flag).orderBy(*by, F.desc("revenue"), key)

@@ -18,6 +18,7 @@ are repeated for each view (``view_masks`` and ``per_view``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +28,6 @@ from salescope.functions.dates import year_month, year_text
 from salescope.functions.numeric import distinct_with_null
 from salescope.operators.measures import growth, margin_of
 from salescope.operators.ranking import competition_rank
-from salescope.operators.reports import regional_analysis
 from salescope.session import work_dir
 
 VIEWS_PER_WORD = 64
@@ -54,17 +54,17 @@ def _words(masks: DataFrame, *keys: str) -> DataFrame:
 class ViewMasks(NamedTuple):
     """Lines with the views they pass, as bits."""
 
-    lines: DataFrame  # the lines with ``_word``, ``_pass`` and ``_open``; lines that pass nothing are left out
+    lines: DataFrame  # the lines with ``_word``, ``_pass`` and each ``_open_<field>``; those that pass nothing are left out
     ids: DataFrame  # a single value: all view ids in order
     views: int
 
 
-def view_masks(lines: DataFrame, filters: DataFrame, ignoring: str | None = None) -> ViewMasks:
+def view_masks(lines: DataFrame, filters: DataFrame, ignoring: Sequence[str] = ()) -> ViewMasks:
     """Each line once per word of views, with the bits of the views it passes.
 
     Values are compared as text, exactly.  Selections with a null are ignored; a field that
-    the lines do not have passes nothing.  ``_open`` holds the views passed when selections on
-    the field ``ignoring`` do not count; without such a field it equals ``_pass``.
+    the lines do not have passes nothing.  For each field of ``ignoring``, ``_open_<field>`` holds
+    the views passed when selections on that field do not count.
     """
     work_dir(lines.sparkSession)
     filters = (
@@ -96,15 +96,17 @@ def view_masks(lines: DataFrame, filters: DataFrame, ignoring: str | None = None
         df = df.withColumn(f"_key{i}", key).join(own, F.col(f"_key{i}") == F.col(f"_value{i}"), "left")
     words = -(-count // VIEWS_PER_WORD)
     df = df.withColumn("_word", F.explode(F.sequence(F.lit(0), F.lit(words - 1)))) if words > 1 else df.withColumn("_word", F.lit(0))
-    passes = is_open = F.lit(-1 if fields else 0).cast("bigint")
+    passes = F.lit(-1 if fields else 0).cast("bigint")
+    is_open = dict.fromkeys(ignoring, passes)
     for i, field in enumerate(fields):
         named_by = F.get(by_field.scalar()[i]["masks"], F.col("_word"))
         mine = F.coalesce(F.get(f"_masks{i}", F.col("_word")), F.lit(0).cast("bigint"))
         one = mine.bitwiseOR(F.bitwise_not(named_by))
         passes = passes.bitwiseAND(one)
-        if field != ignoring:
-            is_open = is_open.bitwiseAND(one)
-    df = df.select(*lines.columns, "_word", passes.alias("_pass"), is_open.alias("_open")).where("_open <> 0")
+        is_open = {other: mask if other == field else mask.bitwiseAND(one) for other, mask in is_open.items()}
+    opened = {f"_open_{field}": mask for field, mask in is_open.items()}
+    df = df.select(*lines.columns, "_word", passes.alias("_pass"), *[mask.alias(name) for name, mask in opened.items()])
+    df = df.where(" or ".join(f"{name} <> 0" for name in ["_pass", *opened]))
     return ViewMasks(df, ids, count)
 
 
@@ -132,11 +134,6 @@ def sliced_revenue_trend(lines: DataFrame, filters: DataFrame) -> DataFrame:
     return sums.groupBy("view_id", "order_yearmonth").agg(F.sum("_s").cast("double").alias("revenue"))
 
 
-def sliced_regional_analysis(sliced: DataFrame) -> DataFrame:
-    """The regional report within each view (median flag taken within the view)."""
-    return regional_analysis(sliced, by=["view_id"])
-
-
 def sliced_kpi_cards(lines: DataFrame, filters: DataFrame) -> DataFrame:
     """Revenue, profit, weighted margin and distinct orders per view.
 
@@ -163,9 +160,9 @@ def sliced_growth(lines: DataFrame, filters: DataFrame) -> DataFrame:
     The prior year's lines must pass the view's selections on every field but ``order_year``,
     so a view of a single year is still compared with the year before it.
     """
-    masks = view_masks(lines, filters, ignoring="order_year")
-    groups = masks.lines.groupBy("_word", "_pass", "_open", F.year("order_date").alias("_y"))
-    groups = per_view(groups.agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p")), masks, "_open")
+    masks = view_masks(lines, filters, ignoring=["order_year"])
+    groups = masks.lines.groupBy("_word", "_pass", "_open_order_year", F.year("order_date").alias("_y"))
+    groups = per_view(groups.agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p")), masks, "_open_order_year")
     chosen = F.call_function("shiftright", F.col("_pass"), F.col("_bit")).bitwiseAND(F.lit(1)) == 1
     years = groups.groupBy("view_id", "_y").agg(
         F.sum("_s").alias("_open_s"),

@@ -144,7 +144,7 @@ def _by_year(lines: DataFrame, keys: Sequence[str], value: str, name: str, kind:
 
 
 def revenue_yoy(lines: DataFrame, key: str = "region") -> DataFrame:
-    """Revenue growth of each (year, key) against the same key's previous calendar year."""
+    """Revenue growth of each (year, key) against the same key's previous calendar year (a NULL revenue counts as 0)."""
     agg = _by_year(lines, [key], "sales", "revenue")
     out = with_prior_year(agg, ["revenue"], [key])
     return out.select(
@@ -152,7 +152,7 @@ def revenue_yoy(lines: DataFrame, key: str = "region") -> DataFrame:
         key,
         "revenue",
         F.col("revenue_prior").alias("prior_revenue"),
-        growth(F.col("revenue"), F.col("revenue_prior")).alias("revenue_yoy"),
+        growth(F.coalesce("revenue", F.lit(0.0)), F.col("revenue_prior")).alias("revenue_yoy"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.operators import (
     approx,
@@ -17,6 +18,7 @@ from salescope.operators import (
     scenarios,
     slicers,
     time_intelligence,
+    views,
 )
 from salescope.sources.sinks import new_run_dir, write_bundle, write_clean
 from salescope.sources.tables import dashboard_filters, order_lines
@@ -181,9 +183,8 @@ def sliced_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sliced_regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
-    # The line margin is computed once per line, before lines are repeated per view.
     lines = reports.with_margin(_lines(spark, base_dir))
-    return slicers.sliced_regional_analysis(slicers.apply_slicers(lines, dashboard_filters(spark, base_dir)))
+    return views.regional_analysis(slicers.view_masks(lines, dashboard_filters(spark, base_dir)))
 
 
 def sliced_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -241,22 +242,22 @@ def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None =
 
     Datasets over all lines are written below ``out_dir`` by name; those under the saved views,
     with their ``view_id``, below ``out_dir/views``.  The lines are stored once, with the views
-    that each passes as bits; every dataset reads its own columns of them and repeats lines for
-    their views only as it adds them up.  Returns the listing (report, rows, path).
+    that each passes as bits; every dataset reads its own columns of them and adds them up before
+    it repeats the sums for each view.  Measures that look past a selection do so under every view
+    (see ``salescope.operators.views``).  Returns the listing (report, rows, path).
     """
     out_dir = out_dir or new_run_dir(spark, "dashboard_refresh")
     lines = write_clean(reports.with_margin(_lines(spark, base_dir)), f"{out_dir}/lines", partition_by=None)
     filters = dashboard_filters(spark, base_dir)
-    masks = slicers.view_masks(lines, filters)
+    masks = slicers.view_masks(lines, filters, ignoring=views.IGNORED)
     masks = masks._replace(lines=write_clean(masks.lines, f"{out_dir}/lines_by_view", partition_by=None))
-    sliced = slicers.per_view(masks.lines, masks).select("view_id", *lines.columns)
+    latest = lines.agg(F.max(F.year("order_date"))).scalar()
     everything = dashboard_bundle(lines) | {
         "product_rank_by_sales": ranking.product_rank_by_sales(lines),
         "product_rank_by_profit": ranking.product_rank_by_profit(lines),
     }
-    by_view = dashboard_bundle(sliced, ["view_id"]) | {
+    by_view = views.bundle(masks, latest) | {
         "kpi_totals": slicers.sliced_kpi_cards(lines, filters),
-        "regional_analysis": slicers.sliced_regional_analysis(sliced),
         "growth": slicers.sliced_growth(lines, filters),
         "product_ranks": slicers.sliced_product_ranks(lines, filters),
     }

@@ -72,7 +72,7 @@ def _by_year(key: str | None, value: str, name: str) -> str:
 
 REVENUE_YOY_SQL = f"""
 SELECT a.order_year, a.region, a.revenue, b.revenue AS prior_revenue,
-       CASE WHEN b.revenue <> 0 THEN (a.revenue - b.revenue) / b.revenue END AS revenue_yoy
+       CASE WHEN b.revenue <> 0 THEN (coalesce(a.revenue, 0) - b.revenue) / b.revenue END AS revenue_yoy
 FROM {_by_year('region', 'sales', 'revenue')} a
 LEFT JOIN {_by_year('region', 'sales', 'revenue')} b
   ON a.region IS NOT DISTINCT FROM b.region AND a.order_year = b.order_year + 1

@@ -35,19 +35,26 @@ def test_r2_of_exact_halves(spark):
     assert got == [0.12, 1.02, 0.54, 0.0]
 
 
-def test_line_features_of_sample_rows(spark):
-    rows = [
-        (D("250.1"), 2, D("0"), D("40.016")),
-        (D("900.05"), 5, D("0.45"), D("-360.02")),
-        (D("20.4"), 2, D("0.2"), D("2.295")),
-        (D("0"), 0, D("0"), D("5")),
-        (None, 3, D("0.1"), D("1")),
-    ]
-    out = add_features(_lines(spark, rows)).orderBy("row_id").collect()
-    assert [r.profit_margin_pct for r in out] == [16.0, -40.0, 11.25, 0.0, None]
-    assert [r.revenue_per_unit for r in out] == [125.05, 180.01, 10.2, 0.0, None]
-    assert [r.discount_band for r in out] == ["No Discount", "30%+", "10–20%", "No Discount", "0–10%"]
-    assert [r.is_profitable for r in out] == [True, False, True, True, True]
+def _features(spark, **values):
+    line = {"sales": D("1"), "qty": 1, "disc": D("0"), "profit": D("0")} | values
+    return add_features(_lines(spark, [tuple(line.values())])).first()
+
+
+def test_halves_of_margin_and_unit_revenue_round_to_even(spark):
+    assert _features(spark, sales=D("800"), profit=D("1")).profit_margin_pct == 0.12
+    assert _features(spark, sales=D("800"), profit=D("3")).profit_margin_pct == 0.38
+    assert _features(spark, sales=D("800"), profit=D("-1")).profit_margin_pct == -0.12
+    assert _features(spark, sales=D("0.25"), qty=2).revenue_per_unit == 0.12
+    assert _features(spark, sales=D("0.75"), qty=2).revenue_per_unit == 0.38
+
+
+def test_features_of_returns_empty_lines_and_missing_values(spark):
+    returned = _features(spark, sales=D("-64"), qty=3, profit=D("16"))
+    assert (returned.profit_margin_pct, returned.revenue_per_unit, returned.is_profitable) == (-25.0, -21.33, True)
+    free = _features(spark, sales=D("0"), qty=0, profit=D("-7"))
+    assert (free.profit_margin_pct, free.revenue_per_unit, free.is_profitable) == (0.0, 0.0, False)
+    unknown = _features(spark, sales=None, qty=None, profit=None)
+    assert (unknown.profit_margin_pct, unknown.revenue_per_unit, unknown.is_profitable) == (None, None, False)
 
 
 def test_discount_band_edges(spark):
