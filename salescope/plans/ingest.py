@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import cleaning, features, profiling, reports
 from salescope.plans.reports import write_reports
-from salescope.sources import landing
+from salescope.sources import csv_files, landing, snapshots
 from salescope.sources.sinks import new_run_dir, write_bundle, write_clean
 from salescope.sources.tables import landing_files, landing_lines
 
@@ -28,6 +28,24 @@ def read_csv_or_empty(spark: SparkSession, base_dir: str, file_name: str | None
     return landing.read_csv_or_empty(landing_lines(spark, base_dir), file_name)
 
 
+def featured_fact(raw: DataFrame) -> DataFrame:
+    """The clean fact with its derived columns, from the text rows of landing files."""
+    return features.add_features(cleaning.clean_sales(raw))
+
+
+def replace_fact(raw: DataFrame, fact_dir: str) -> DataFrame:
+    """Export the clean fact of ``raw`` as the next version of the table at ``fact_dir``.
+
+    Until all of it is stored, and whenever the export fails, readers find the version before.
+    """
+    return snapshots.replace_table(featured_fact(raw), fact_dir, partition_by="order_year")
+
+
+def csv_folder_etl(spark: SparkSession, csv_dir: str, fact_dir: str) -> DataFrame:
+    """Read every CSV file in a folder, clean the lines and replace the fact with them."""
+    return replace_fact(csv_files.read_csv_folder(spark, csv_dir), fact_dir)
+
+
 def file_encoding_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.file_encoding_audit(landing_lines(spark, base_dir), landing_files(spark, base_dir))
 
@@ -61,16 +79,15 @@ def summary_bundle(fact: DataFrame) -> dict:
 def sales_etl_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """ETL job: landing files -> clean -> features -> stored fact, with its checks.
 
-    Writes under ``out_dir``: ``fact`` (partitioned by order year, replacing an
-    earlier copy), ``checks/regional_summary``, ``checks/yearly_summary``,
+    Writes under ``out_dir``: ``fact`` (partitioned by order year; a new version
+    replaces the earlier one once it is complete, see ``salescope.sources.snapshots``), ``checks/regional_summary``, ``checks/yearly_summary``,
     ``checks/category_summary`` (each only when its key column exists),
     ``checks/duplicates`` (rows read, rows kept, duplicates dropped),
     ``checks/null_report`` and ``checks/preview``.  Returns the stored fact.
     """
     out_dir = out_dir or new_run_dir(spark, "sales_etl_run")
     raw = read_sales_csv(spark, base_dir)
-    featured = features.add_features(cleaning.clean_sales(raw))
-    fact = write_clean(featured, f"{out_dir}/fact")
+    fact = replace_fact(raw, f"{out_dir}/fact")
     checks = summary_bundle(fact)
     rows_read = raw.agg(F.count("*").alias("rows_read"))
     checks["duplicates"] = rows_read.select(

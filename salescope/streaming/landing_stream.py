@@ -9,8 +9,9 @@ and cleaned by the same code as the batch ETL, then:
 * copies inside the batch keep their first arrival (earliest ``arrived_at``,
   then smallest file name and line number);
 * lines whose key is already in the fact (taken from an earlier file) are
-  dropped: the stored 256-bit line keys are filtered in place by a broadcast
-  of the batch's keys (no shuffle of the history), then anti-joined;
+  dropped.  Copies of a line share its order date, and the fact is stored by order month, so only
+  the 256-bit line keys of the months that occur in the batch are read, however long the history
+  is; they are filtered in place by a broadcast of the batch's keys, then anti-joined;
 * the new rows are written to a staging folder and renamed in one step into a folder named
   after the query and the batch.  A batch that is replayed after a stop finds its folder and
   writes nothing, so a restart never loses or doubles lines; a query with a new checkpoint
@@ -26,8 +27,9 @@ table as snapshot ``v=<batch id>``; ``read_monthly_totals`` reads the latest.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -46,6 +48,9 @@ FACT_SOURCE_COLUMNS = ["file_name", "line_no", "arrived_at", "line_key"]
 BROADCAST_BYTES = 64 << 20
 KEY_BYTES = 64  # a 32-byte digest and its row in a hash table
 
+# The folder that a row is stored in: its order month as a number such as 201203, none without a date.
+MONTH = "order_month"
+
 # Manifest files, each written by one delivery, that a micro-batch takes at most.
 DELIVERIES_PER_BATCH = 1000
 
@@ -76,11 +81,11 @@ def deliver(lines: DataFrame, files: DataFrame, landing_dir: str) -> None:
     arrived.coalesce(1).write.mode("append").parquet(f"{landing_dir}/manifest")
 
 
-def new_lines(batch: DataFrame, history: DataFrame | None) -> DataFrame:
+def new_lines(batch: DataFrame, history: Callable[[list[int | None]], DataFrame] | None) -> DataFrame:
     """Clean rows of one micro-batch that the fact does not hold yet.
 
     ``batch`` has ``file_name``, ``line_no``, ``line`` and ``arrived_at``;
-    ``history`` has the ``line_key`` of every row already stored (or None).
+    ``history``, if any, maps the batch's order months to the ``line_key`` of the rows stored for them.
     """
     arrivals = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
     rows = landing.read_sales_csv(batch.select("file_name", "line_no", "line"), require_header=True)
@@ -96,10 +101,16 @@ def new_lines(batch: DataFrame, history: DataFrame | None) -> DataFrame:
         # instead of an expression over the parsed text that the optimizer may repeat.
         work_dir(batch.sparkSession)
         first = first.checkpoint(eager=True)
-        first = first.join(already_stored(first.select("line_key"), history), "line_key", "left_anti")
+        months = [r[0] for r in first.select(order_month()).distinct().collect()]
+        stored = already_stored(first.select("line_key"), history(months))
+        first = first.join(stored, "line_key", "left_anti")
     return cleaning.finish_clean(first, extra=FACT_SOURCE_COLUMNS)
 
 
+def order_month() -> Column:
+    return (F.year("order_date") * 100 + F.month("order_date")).alias(MONTH)
+
+
 def already_stored(batch_keys: DataFrame, history: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """The batch's keys that the fact already holds.
 
@@ -112,11 +123,17 @@ def already_stored(batch_keys: DataFrame, history: DataFrame, broadcast_bytes: i
     return history.join(F.broadcast(keys) if small else keys, "line_key", "left_semi")
 
 
-def _history(spark: SparkSession, fact_dir: str) -> DataFrame | None:
-    """Line keys of all committed batches, or None before the first."""
+def stored_keys(spark: SparkSession, fact_dir: str, months: list[int | None]) -> DataFrame:
+    """Line keys of all committed rows of the given order months; no other folder is read."""
+    dated = F.col(MONTH).isin([m for m in months if m is not None])
+    return spark.read.parquet(fact_dir).where(dated | F.col(MONTH).isNull() if None in months else dated).select("line_key")
+
+
+def _history(spark: SparkSession, fact_dir: str) -> Callable[[list[int | None]], DataFrame] | None:
+    """The keys stored for given months, or None before the first committed batch."""
     fs, path = _fs(spark, fact_dir)
     committed = fs.exists(path) and any(f.getPath().getName().startswith("ingest_run=") for f in fs.listStatus(path))
-    return spark.read.parquet(fact_dir).select("line_key") if committed else None
+    return (lambda months: stored_keys(spark, fact_dir, months)) if committed else None
 
 
 def _process_batch(fact_dir: str, checkpoint_dir: str):
@@ -131,7 +148,8 @@ def _process_batch(fact_dir: str, checkpoint_dir: str):
         lines = spark.read.schema(LINES_SCHEMA).parquet(*paths)
         out = new_lines(lines.join(manifest.select("file_name", "arrived_at"), "file_name"), _history(spark, fact_dir))
         staging = f"{fact_dir}/_staging/{run}-{batch_id}-{uuid.uuid4().hex}"
-        out.write.parquet(staging)
+        # Rows of one month come together, and a month with many is shared by several tasks.
+        out.withColumn(MONTH, order_month()).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(staging)
         if not _rename(spark, staging, target) and not _exists(spark, target):
             raise RuntimeError(f"could not commit {target}")
 

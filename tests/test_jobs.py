@@ -9,7 +9,7 @@ from conftest import data_dir
 from salescope.operators import cleaning
 from salescope.operators import reports as report_operators
 from salescope.plans import ingest, lines, reports
-from salescope.sources import sinks
+from salescope.sources import sinks, snapshots
 from salescope.sources.tables import ORDER_LINE_NAMES
 
 
@@ -26,7 +26,9 @@ def test_sales_etl_run_writes_fact_and_checks(spark, tmp_path):
     out = str(tmp_path / "etl")
     fact = ingest.sales_etl_run(spark, base, out)
     assert fact.count() == ingest.clean_sales(spark, base).count()
-    assert any(name.startswith("order_year=") for name in os.listdir(f"{out}/fact"))
+    stored = snapshots.read_current(spark, f"{out}/fact")
+    assert "/order_year=" in stored.select("_metadata.file_path").first()[0]
+    assert stored.count() == fact.count()
     for name in ("regional_summary", "yearly_summary", "category_summary", "duplicates", "null_report", "preview"):
         assert os.path.isdir(f"{out}/checks/{name}"), name
     dup = spark.read.parquet(f"{out}/checks/duplicates").first()
@@ -85,7 +87,7 @@ def test_dashboard_refresh_matches_single_queries(spark, tmp_path):
 
 def test_end_to_end_run_reports_on_the_stored_fact(spark, tmp_path):
     values = ingest.end_to_end_run(spark, data_dir("odd"), str(tmp_path / "all")).collect()
-    fact = spark.read.parquet(str(tmp_path / "all" / "fact"))
+    fact = snapshots.read_current(spark, str(tmp_path / "all" / "fact"))
     revenue = [r.number for r in values if r.key_1 == "Total Revenue ($)"]
     assert revenue == [float(fact.agg(F.bround(F.sum("sales"), 2)).first()[0])]
     assert len({(r.report, r.key_1, r.key_2, r.measure) for r in values}) == len(values)

@@ -109,3 +109,17 @@ def test_a_file_without_header_stops_the_stream(spark):
     landing_stream.deliver(*_file(spark, "a.csv", 1, [(1, b"1,A-1,1/2/2020,Pen,2.5")]), f"{root}/landing")
     with pytest.raises(Exception, match="no header line"):
         _ingest(spark, root, "ckpt")
+
+
+def test_a_batch_reads_the_stored_keys_of_its_own_months_only(spark):
+    root = f"{work_dir(spark)}/stream-test-{uuid.uuid4().hex}"
+    old = [(n, f"{n},A-{n},{n % 12 + 1}/2/2019,Pen,{n}".encode()) for n in range(1, 37)]
+    undated = [(40, b"40,A-40,,Pen,1")]
+    landing_stream.deliver(*_file(spark, "a.csv", 1, [(0, HEADER), *old, *undated]), f"{root}/landing")
+    assert len(_ingest(spark, root, "ckpt")) == 37
+    keys = [landing_stream.stored_keys(spark, f"{root}/fact", months) for months in ([201903], [201903, None], [202001], [])]
+    assert [k.count() for k in keys] == [3, 4, 0, 0]
+    assert "PartitionFilters: [isnotnull(order_month" in keys[0]._jdf.queryExecution().toString()
+    again = [(0, HEADER), (1, old[13][1]), (2, b"40,A-40,,Pen,1.0"), (3, b"41,A-41,3/2/2019,Pen,1")]
+    landing_stream.deliver(*_file(spark, "b.csv", 2, again), f"{root}/landing")
+    assert len(_ingest(spark, root, "ckpt")) == 38
