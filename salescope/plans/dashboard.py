@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from salescope.operators import (
     approx,
+    baskets,
     cleaning,
     customers,
     dashboard,
+    forecast,
     measures,
     ranking,
     reports,
@@ -208,6 +210,38 @@ def discount_cap_scenario(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenarios.discount_cap_scenario(_lines(spark, base_dir))
 
 
+def margin_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scenarios.margin_bridge(cleaning.distinct_lines(order_lines(spark, base_dir)))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return forecast.demand_forecast(cleaning.distinct_lines(order_lines(spark, base_dir)))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    # An order's products do not depend on duplicates, so the raw export is read as is.
+    return baskets.products_bought_together(order_lines(spark, base_dir))
+
+
+def measures_by_quarter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, profit, margin and orders of each calendar quarter; lines without a date have a group of their own."""
+    lines = _lines(spark, base_dir)
+    related = time_intelligence.join_calendar(lines, time_intelligence.date_dimension(order_lines(spark, base_dir)))
+    return measures.evaluate(related, ["total_revenue", "total_profit", "profit_margin", "total_orders"], ["year_quarter"])
+
+
+def profit_against_prior_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profit of each category in 2013 and 2014 next to that of the year before, which the selection leaves out."""
+    lines = _lines(spark, base_dir).withColumn("order_year", F.year("order_date"))
+    by, selected = ["order_year", "category"], {"order_year": [2013, 2014]}
+    return measures.measure_at(lines, "total_profit", by, selected, "order_year", lambda y: y - 1, "profit_year_before")
+
+
+def margin_against_all_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weighted margin of each segment and region next to that of the segment in all regions."""
+    return measures.measure_ignoring(_lines(spark, base_dir), "profit_margin", ["segment", "region"])
+
+
 def dashboard_bundle(lines: DataFrame, by: Sequence[str] = ()) -> dict:
     """Every dataset behind the five pages, within each value of ``by``."""
     return {

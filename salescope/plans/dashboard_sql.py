@@ -355,3 +355,48 @@ WITH m AS (SELECT view_id, product_name, sum(sales) AS s, sum(profit) AS p, true
        FROM every e LEFT JOIN m ON m.view_id = e.view_id AND m.product_name IS NOT DISTINCT FROM e.product_name)
 SELECT * EXCLUDE (sold) FROM ranked WHERE sold
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT order_id, product_name AS p FROM order_lines WHERE order_id IS NOT NULL AND product_name IS NOT NULL),
+     c AS (SELECT p, count(*) AS n FROM i GROUP BY p),
+     t AS (SELECT a.p AS product_a, b.p AS product_b, count(*) AS orders FROM i a JOIN i b USING (order_id) WHERE a.p < b.p GROUP BY 1, 2)
+SELECT product_a, product_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders::DOUBLE * (SELECT count(DISTINCT order_id) FROM i) / (a.n::DOUBLE * b.n) AS lift
+FROM t JOIN c a ON a.p = product_a JOIN c b ON b.p = product_b
+"""
+
+MARGIN_BRIDGE_SQL = """
+WITH d AS (SELECT year(order_date)::INTEGER AS y, sub_category AS c, coalesce(sum(sales), 0)::DOUBLE AS s,
+                  coalesce(sum(profit), 0)::DOUBLE AS p
+           FROM (SELECT DISTINCT * FROM order_lines) WHERE order_date IS NOT NULL GROUP BY 1, 2),
+     t AS (SELECT y, sum(s) AS s, sum(p) AS p FROM d GROUP BY y),
+     k AS (SELECT y, c FROM d UNION SELECT y + 1, c FROM d),
+     r AS (SELECT k.y, k.c, coalesce(a.s, 0) / n.s AS s1, coalesce(a.p, 0) / n.s AS c1, coalesce(b.s, 0) / o.s AS s0,
+                  coalesce(b.p, 0) / o.s AS c0, o.p / o.s AS m
+           FROM k JOIN t n ON n.y = k.y AND n.s <> 0 JOIN t o ON o.y = k.y - 1 AND o.s <> 0
+           LEFT JOIN d a ON a.y = k.y AND a.c IS NOT DISTINCT FROM k.c
+           LEFT JOIN d b ON b.y = k.y - 1 AND b.c IS NOT DISTINCT FROM k.c)
+SELECT y AS order_year, c AS sub_category, s1 AS share, s0 AS prior_share,
+       s1 * (CASE WHEN s0 = 0 THEN m ELSE c0 / s0 END) - c0 - (s1 - s0) * m AS mix_effect,
+       c1 - s1 * (CASE WHEN s0 = 0 THEN m ELSE c0 / s0 END) AS rate_effect
+FROM r
+"""
+
+MEASURES_BY_QUARTER_SQL = f"""
+SELECT year(order_date) || ' Q' || quarter(order_date) AS year_quarter, sum(sales)::DOUBLE AS total_revenue,
+       sum(profit)::DOUBLE AS total_profit, {margin()} AS profit_margin, {distinct_with_null('order_id')}::BIGINT AS total_orders
+FROM {L} GROUP BY 1
+"""
+
+PROFIT_AGAINST_PRIOR_YEAR_SQL = f"""
+WITH p AS (SELECT year(order_date)::INTEGER AS order_year, category, sum(profit)::DOUBLE AS total_profit FROM {L} GROUP BY 1, 2)
+SELECT a.order_year, a.category, a.total_profit, b.total_profit AS profit_year_before
+FROM p a LEFT JOIN p b ON b.order_year = a.order_year - 1 AND a.category IS NOT DISTINCT FROM b.category
+WHERE a.order_year IN (2013, 2014)
+"""
+
+MARGIN_AGAINST_ALL_REGIONS_SQL = f"""
+WITH a AS (SELECT segment, {margin()} AS profit_margin_all_region FROM {L} GROUP BY 1),
+     r AS (SELECT segment, region, {margin()} AS profit_margin FROM {L} GROUP BY 1, 2)
+SELECT r.segment, region, profit_margin, profit_margin_all_region FROM r JOIN a ON a.segment IS NOT DISTINCT FROM r.segment
+"""
