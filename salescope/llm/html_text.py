@@ -3,13 +3,18 @@
 A streaming parser turns a page into lines, one for each block of text, with the number of
 tags each line took.  Lines of running text have many characters for each tag; menus and
 link lists have few.  The ratios are smoothed over neighbouring lines and split into two
-clusters, and the page regions that hold lines of the upper cluster are the content.
+clusters; lines of the upper cluster are running text, and the page regions around them are the
+content.  Articles and main elements with running text are taken whole.  On a page without them
+the content is the region around all running text with everything that stands beside it, such as
+headings and short sections, but for lists of links.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,6 +41,8 @@ BESIDE = frozenset(
     "newsletter notice notices pager pagination popup promo promoted related replies respond search share sharing sidebar "
     "signup skip social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those of them that name a part of the text itself inside an article or main element.
+OWN_PARTS = frozenset("banner header masthead".split())
 # Elements that are never left out for their class, id or role, nor is what stands around the main ones.
 PAGE = frozenset("html body main article".split())
 LARGE = 0.75  # share of a page's running text from which a marked element may be the main text
@@ -43,8 +50,18 @@ LARGE = 0.75  # share of a page's running text from which a marked element may b
 KERNEL = (0.0545, 0.2442, 0.4026, 0.2442, 0.0545)
 
 
+class _Open(NamedTuple):
+    """An open element."""
+
+    tag: str
+    never: bool  # never main text
+    skipped: bool
+    region: int
+    mark: int  # number of the nearest marked element
+
+
 class _Page(HTMLParser):
-    """Collects lines as [text pieces, tags, characters outside links, region].
+    """Collects lines as [text pieces, tags, characters outside links, region, top heading].
 
     Elements are numbered as they begin.  Those marked by a class, id or role as something
     other than main text are skipped, except the numbers in ``wanted``.
@@ -53,8 +70,12 @@ class _Page(HTMLParser):
     def __init__(self, wanted: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[list] = []
-        # Tag, never main text, skipped, region, number of the nearest marked element.
-        self.open: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
+        self.open = [_Open("", False, False, 0, 0)]
+        # The place of each open block in ``open``, with the inline elements open directly in it.
+        self.blocks: list[tuple[int, Counter]] = [(0, Counter())]
+        self.open_blocks: Counter = Counter()
+        self.around: dict[int, int] = {}  # the region around each region
+        self.main_regions: set[int] = set()
         self.fresh = True
         self.tags = self.links = self.regions = self.begun = 0
         self.wanted = wanted
@@ -81,20 +102,28 @@ class _Page(HTMLParser):
         self.begun += 1
         _, never, skipped, region, mark = self.open[-1]
         if not never:
-            inside = (tag in REGIONS or tag == "header") and any(t in ("article", "main") for t, *_ in self.open)
+            inside = self.open_blocks["article"] + self.open_blocks["main"] > 0
             never = tag in SKIPPED or (tag == "header" and not inside)
             if tag == "main" or (tag == "article" and not self.has_article):
                 self._hold_main(tag, mark)
-            elif not never and tag not in PAGE and any(_marks_beside(k, v) for k, v in attrs):
+            elif not never and tag not in PAGE and any(_marks_beside(k, v, inside) for k, v in attrs):
                 self.marked[self.begun] = [mark, 0]
                 mark = self.begun
                 skipped |= mark not in self.wanted
             skipped |= never
             if tag in REGIONS and not inside:
                 self.regions += 1
+                self.around[self.regions] = region
                 region = self.regions
+                if tag in ("article", "main"):
+                    self.main_regions.add(region)
         self.links += tag == "a"
-        self.open.append((tag, never, skipped, region, mark))
+        if tag in BLOCKS:
+            self.blocks.append((len(self.open), Counter()))
+            self.open_blocks[tag] += 1
+        else:
+            self.blocks[-1][1][tag] += 1
+        self.open.append(_Open(tag, never, skipped, region, mark))
 
     def _hold_main(self, tag: str, mark: int) -> None:
         """Note that the marked elements around a main element hold it.
@@ -122,14 +151,22 @@ class _Page(HTMLParser):
         self._close(tag)
 
     def _close(self, tag: str) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(t == "a" for t, *_ in self.open[i:])
-                del self.open[i:]
-                return
-            # An end tag for an inline element does not reach out of its block.
-            if self.open[i][0] in BLOCKS and (tag not in BLOCKS or tag == "p"):
-                return
+        """End the innermost open ``tag`` and all in it, if there is one within reach.
+
+        The end of an inline element or a paragraph does not reach out of the innermost block.
+        Only elements that are removed are looked at, so unclosed tags cost no time.
+        """
+        at, inline = self.blocks[-1]
+        within = self.open[at].tag == "p" if tag == "p" else self.open_blocks[tag] if tag in BLOCKS else inline[tag]
+        while within:
+            ended = self.open.pop().tag
+            self.links -= ended == "a"
+            if ended in BLOCKS:
+                self.blocks.pop()
+                self.open_blocks[ended] -= 1
+            else:
+                self.blocks[-1][1][ended] -= 1
+            within = ended != tag
 
     def handle_data(self, data: str) -> None:
         _, never, skipped, region, mark = self.open[-1]
@@ -140,7 +177,7 @@ class _Page(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            self.lines.append([[], 1, 0, region])
+            self.lines.append([[], 1, 0, region, self.open_blocks["h1"] > 0])
             self.fresh, self.tags = False, 0
         line = self.lines[-1]
         line[0].append(data)
@@ -149,10 +186,11 @@ class _Page(HTMLParser):
         self.tags = 0
 
 
-def _marks_beside(name: str, value: str | None) -> bool:
+def _marks_beside(name: str, value: str | None, inside: bool) -> bool:
     if not value or name not in ("class", "id", "role"):
         return False
-    return not BESIDE.isdisjoint(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
+    words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
+    return not BESIDE.isdisjoint(words - OWN_PARTS if inside else words)
 
 
 def _read(html: str, wanted: frozenset[int] = frozenset()) -> _Page:
@@ -167,16 +205,44 @@ def main_text(html: str | None) -> str:
     page = _read(html or "")
     if wanted := page.misjudged():
         page = _read(html or "", wanted)
-    lines = [(" ".join("".join(pieces).split()), chars / tags, region) for pieces, tags, chars, region in page.lines]
-    lines = [line for line in lines if line[0]]
+    lines = [_Line(" ".join("".join(pieces).split()), *rest) for pieces, *rest in page.lines]
+    lines = [line for line in lines if line.text]
     if not lines:
         return ""
-    ratios = [ratio for _, ratio, _ in lines]
+    ratios = [line.chars / line.tags for line in lines]
     around = [0.0, 0.0, *ratios, 0.0, 0.0]
     smooth = [sum(w * r for w, r in zip(KERNEL, around[i : i + 5])) for i in range(len(lines))]
     cut = _between_clusters(smooth)
-    regions = {region for (_, ratio, region), s in zip(lines, smooth) if s >= cut and ratio}
-    return "\n\n".join(text for text, _, region in lines if region in regions)
+    running = {line.region for line, s in zip(lines, smooth) if s >= cut and line.chars}
+    regions = running & page.main_regions or _beside(running, page, lines)
+    return "\n\n".join(line.text for line in lines if line.region in regions or line.heading)
+
+
+class _Line(NamedTuple):
+    """A block of text."""
+
+    text: str
+    tags: int
+    chars: int  # outside links
+    region: int
+    heading: bool  # in an h1
+
+
+def _beside(running: set[int], page: _Page, lines: list[_Line]) -> set[int]:
+    """The region around all ``running`` ones, with those beside it that are no lists of links."""
+    # Regions are numbered as they begin, so the one around another has a smaller number.
+    while len(running) > 1:
+        last = max(running)
+        running = running - {last} | {page.around[last]}
+    within = {page.around.get(region, region) for region in running}
+    text, outside = Counter(), Counter()
+    for line in lines:
+        text[line.region] += len(line.text)
+        outside[line.region] += line.chars
+    for region, around in page.around.items():
+        if around in within:
+            within.add(region)
+    return {region for region in within if 2 * outside[region] >= text[region]}
 
 
 def _between_clusters(values: list[float]) -> float:

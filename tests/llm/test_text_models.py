@@ -3,7 +3,9 @@
 import hashlib
 import random
 import statistics
+import time
 
+import pytest
 import sentencepiece
 
 from salescope.llm import edit_prints, html_text, pieces, quality, toxicity
@@ -82,6 +84,28 @@ def test_class_words_around_the_main_text():
         assert html_text.main_text(page) == want
 
 
+def test_headings_and_short_parts_beside_the_long_text_stay():
+    story = "<p>" + "A story of the river and its stones. " * 9 + "</p>"
+    want = html_text.main_text(story)
+    menu = '<div><a href="/a">Rivers</a> <a href="/b">Stones</a></div>'
+    for page in (
+        f"<body>{menu}<h1>Title</h1><div>{story}</div></body>",
+        f"<body><section><h2>Title</h2></section><section>{story}</section></body>",
+        f'<article><div class="header-text">Title</div>{story}</article>',
+        f'<body><h1>Title</h1><div id="main-banner"><article>{story}</article></div></body>',
+    ):
+        assert html_text.main_text(page) == f"Title\n\n{want}", page
+    two = f"<body><section>{story}</section><section><p>A short end.</p></section></body>"
+    assert html_text.main_text(two) == f"{want}\n\nA short end."
+
+
+@pytest.mark.parametrize("repeated", ["<div>", "<b>", "<i><div><b></i>", "<p><b></div></p>", "<b></p>", "<a><section></b>", '<div class="ad">'])
+def test_unclosed_tags_take_no_more_time_each(repeated):
+    start = time.perf_counter()
+    html_text.main_text(repeated * 100_000 + "The end.")
+    assert time.perf_counter() - start < 20
+
+
 def test_edit_fingerprints_beside_the_next_document(spark, monkeypatch):
     rng = random.Random(4)
     texts = {i * 3: "".join(rng.choice("abcdé fgh𝒳") for _ in range(rng.choice([0, 1, 3, 400, 900]))) for i in range(80)}
