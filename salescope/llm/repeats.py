@@ -3,15 +3,18 @@
 A passage of ``window`` words that occurs twice contains, in either place, one whole block
 of about half its length that starts at a multiple of the block length.  So the blocks of
 all documents are indexed, every position of every document is looked up in the index, and
-only around the hits are whole windows compared.  Touching repeated windows make up the
-longest exact repeats.
+only around the hits are whole windows compared, by 128 bits made from digests of their words.
+Touching repeated windows make up the longest exact repeats.
 
-Positions travel between tasks as packed arrays, a few bytes for each word.
+Positions travel between tasks as packed arrays, a few bytes for each word.  A passage that
+repeats among the texts at hand is settled there, and only one sign of it travels, so one that
+occurs in every document reaches no task as often as it occurs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,7 @@ from salescope.llm.common import broadcast_if_small, free_name, in_small_batches
 WORDS_A_PART = 1 << 26  # words whose lookups meet in one part at most; a part holds only the marks among them
 PIECE_WORDS = 1 << 16  # words of a document that are hashed at once
 FLUSH_WORDS = 1 << 18  # words whose lookups are packed together
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+REMEMBERED = 1 << 18  # words whose digest a task keeps
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _PACKED = "part int, probe boolean, unit long, hashes binary, twice binary, docs binary, counts binary, places binary"
@@ -47,7 +50,7 @@ def repeated_runs(docs: DataFrame, window: int = 35) -> DataFrame:
     def blocks(text: str, _) -> Iterator[tuple]:
         for first, hashes in window_hashes(text, block, window):
             at = np.arange(first, first + len(hashes))
-            yield hashes, at, at % block == 0
+            yield hashes[:, :1], at, at % block == 0
 
     def candidates(text: str, hits: bytes) -> Iterator[tuple]:
         near = np.unpackbits(np.frombuffer(hits, np.uint8)).astype(bool)
@@ -58,7 +61,7 @@ def repeated_runs(docs: DataFrame, window: int = 35) -> DataFrame:
 
     hits = kept(_found_elsewhere(docs.withColumn("hits", F.lit(b"")), blocks, parts, 4))
     near = docs.join(broadcast_if_small(_by_document(hits, _bitmap), F.length("hits")), "doc_id")
-    again = _found_elsewhere(near, candidates, parts, 8)
+    again = _found_elsewhere(near, candidates, parts, 16)
     return _by_document(again, lambda at: covered(at, window).tobytes()).withColumnRenamed("hits", "runs")
 
 
@@ -128,25 +131,35 @@ def _bitmap(at: np.ndarray) -> bytes:
 
 
 def window_hashes(text: str | None, length: int, least: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Hashes of every ``length`` consecutive words, in pieces with the position of the first.
+    """Two 64-bit hashes of every ``length`` consecutive words, in pieces with the position of the first.
 
-    Texts of fewer than ``least`` words have none.
+    They are sums of the words' digests, weighted by position.  Texts of fewer than ``least``
+    words have none.
     """
     words = (text or "").encode().split()
     if len(words) < least:
         return
     for first in range(0, len(words) - length + 1, PIECE_WORDS):
         some = words[first : first + PIECE_WORDS + length - 1]
-        letters = np.frombuffer(b" ".join(some), np.uint8)
-        ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1)
-        starts = np.concatenate([[0], ends[:-1]])[: len(some) - length + 1]
-        up, down = _powers(len(letters))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[letters] * up[: len(letters)], dtype=np.uint64)])
-        hashes = (sums[ends[length - 1 :] - 1] - sums[starts]) * down[starts]
+        digests = np.frombuffer(b"".join(map(_digests.__getitem__, some)), np.uint64).reshape(-1, 2)
+        up, down = (p[: len(some), None] for p in _powers(len(some)))
+        sums = np.concatenate([np.zeros((1, 2), np.uint64), np.cumsum(digests * up, axis=0, dtype=np.uint64)])
+        hashes = (sums[length:] - sums[:-length]) * down[: len(some) - length + 1]
         hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX
         yield first, hashes ^ (hashes >> np.uint64(32))
 
 
+class _Digests(dict):
+    """128-bit digests of words, worked out when first asked for."""
+
+    def __missing__(self, word: bytes) -> bytes:
+        digest = blake2b(word, digest_size=16).digest()
+        if len(word) < 64 and len(self) < REMEMBERED:
+            self[word] = digest
+        return digest
+
+
+_digests = _Digests()
 _known: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -163,7 +176,7 @@ def _powers(n: int) -> list[np.ndarray]:
 def _found_elsewhere(docs: DataFrame, hashes_of: Callable, parts: int, hash_bytes: int) -> DataFrame:
     """The positions whose hash is also marked at another position.
 
-    ``hashes_of(text, hits)`` yields hashes, their positions and which of them are marked.
+    ``hashes_of(text, hits)`` yields hashes (one or two columns), their positions and which of them are marked.
     Marks and lookups of equal hashes meet in one of ``parts`` parts; there the marks come
     first and are held as a set, and the lookups pass by in batches.
     """
@@ -193,24 +206,52 @@ def _batch(rows: list[tuple], columns: str) -> pa.RecordBatch:
 
 def _rows(held: list[tuple], parts: int, hash_bytes: int) -> pa.RecordBatch:
     doc, hashes, at, marked = map(np.concatenate, zip(*held))
-    unit = int(hashes[0].astype(np.int64)) ^ int(doc[0]) ^ int(at[0])
-    part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1))
+    unit = int(hashes[0, 0].astype(np.int64)) ^ int(doc[0]) ^ int(at[0])
+    part = ((hashes[:, 0] >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    keys = hashes[:, 0].astype("<u4") if hash_bytes == 4 else np.ascontiguousarray(hashes).view(_kind(hash_bytes)).ravel()
+    # Marks that repeat among these texts settle all that look them up here.
+    marks, times = np.unique(keys[marked], return_counts=True)
+    settled = _among(keys, marks[times > 1])
     rows = []
+    if settled.any():
+        rows.append((unit % parts, True, unit, b"", b"", *_pack_places(doc[settled], at[settled])))
+    # Of each settled hash one marked position goes on, for the texts elsewhere.
+    first = np.zeros(len(keys), bool)
+    signs = np.flatnonzero(settled & marked)
+    first[signs[np.unique(keys[signs], return_index=True)[1]]] = True
+    sent = np.flatnonzero(~settled | first)
+    order = sent[np.argsort(part[sent], kind="stable")]
+    cuts = np.searchsorted(part[order], np.arange(parts + 1))
     for p in range(parts):
         mine = order[cuts[p] : cuts[p + 1]]
         if len(mine):
-            short = hashes[mine].astype(f"<u{hash_bytes}")
+            short = keys[mine]
             marks, times = np.unique(short[marked[mine]], return_counts=True)
+            times = np.where(_among(marks, short[first[mine]]), 2, times)
+            mine = mine[~settled[mine]]
+            short = keys[mine]
             if len(marks):
                 rows.append((p, False, unit, marks.tobytes(), np.packbits(times > 1).tobytes(), b"", b"", b""))
             # The lowest bit of a position tells whether it is marked itself.
-            place = at[mine] * 2 + marked[mine]
-            rows.append((p, True, unit, short.tobytes(), b"", *_pack_places(doc[mine], place)))
+            if len(mine):
+                place = at[mine] * 2 + marked[mine]
+                rows.append((p, True, unit, short.tobytes(), b"", *_pack_places(doc[mine], place)))
     return _batch(rows, _PACKED)
 
 
+def _kind(hash_bytes: int) -> str:
+    """The array type of hashes as they travel: whole numbers, or strings of bytes beyond 8."""
+    return f"<u{hash_bytes}" if hash_bytes <= 8 else f"S{hash_bytes}"
+
+
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are among the ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(keys), bool)
+    known = np.sort(known)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
 def _pack_places(doc: np.ndarray, place: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """Documents with their number of positions, and the positions with like bytes together."""
     if not len(doc):
@@ -226,7 +267,7 @@ def _places(docs: bytes, counts: bytes, places: bytes) -> tuple[np.ndarray, np.n
 
 
 def _look_up(hash_bytes: int) -> Callable:
-    kind = f"<u{hash_bytes}"
+    kind = _kind(hash_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, new, marks, twice = None, [], np.zeros(0, kind), np.zeros(0, bool)
@@ -236,6 +277,9 @@ def _look_up(hash_bytes: int) -> Callable:
                 if own.as_py() != part:
                     part, new, marks, twice = own.as_py(), [], np.zeros(0, kind), np.zeros(0, bool)
                 hashes = np.frombuffer(hashes.as_py(), kind)
+                if probe.as_py() and not len(hashes):  # settled before
+                    found.append((unit.as_py(), *(p.as_py() for p in places)))
+                    continue
                 if not probe.as_py():
                     new.append((hashes, np.unpackbits(np.frombuffer(flags.as_py(), np.uint8), count=len(hashes)).astype(bool)))
                     if sum(len(h) for h, _ in new) > len(marks) + FLUSH_WORDS:

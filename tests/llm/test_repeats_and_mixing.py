@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from salescope.llm import mixing, repeats
 
 
@@ -39,9 +41,29 @@ def test_removal_equals_brute_force(spark):
 
 def test_long_documents_are_hashed_in_pieces(monkeypatch):
     text = " ".join(map(str, range(500)))
-    whole = [h for _, hs in repeats.window_hashes(text, 7, 7) for h in hs]
+    whole = [tuple(h) for _, hs in repeats.window_hashes(text, 7, 7) for h in hs]
     monkeypatch.setattr(repeats, "PIECE_WORDS", 64)
-    assert [h for _, hs in repeats.window_hashes(text, 7, 7) for h in hs] == whole and len(set(whole)) == 494
+    assert [tuple(h) for _, hs in repeats.window_hashes(text, 7, 7) for h in hs] == whole and len(set(whole)) == 494
+
+
+def test_alike_windows_with_very_long_words_stay(spark):
+    # The two long words are made so that many sums over letters cannot tell them apart.
+    bits = [i.bit_count() % 2 for i in range(2048)]
+    same = " ".join(f"w{i}" for i in range(34))
+    texts = [f"{same} {''.join('ab'[b ^ flip] for b in bits)}" for flip in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(docs, 35).collect()] == [0, 0]
+
+
+def test_a_passage_in_every_document_travels_once_for_each_pack():
+    hashes = np.tile(np.random.default_rng(1).integers(1, 1 << 63, 35, dtype=np.uint64), 1000)[:, None]
+    at = np.tile(np.arange(35), 1000)
+    rows = repeats._rows([(np.repeat(np.arange(1000), 35), hashes, at, at % 18 == 0)], 4, 4).to_pylist()
+    looked_up = sum(len(r["hashes"]) // 4 for r in rows if r["probe"])
+    assert looked_up == 33 * 1000  # what no mark of these texts settles
+    hashes = np.tile(hashes, 2)
+    rows = repeats._rows([(np.repeat(np.arange(1000), 35), hashes, at, np.ones(35_000, bool))], 4, 16).to_pylist()
+    assert sum(len(r["hashes"]) // 16 for r in rows) == 35 and sum(r["probe"] for r in rows) == 1
 
 
 def test_no_documents(spark):
