@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from salescope.llm.common import free_name, in_small_batches
 from salescope.llm.sampling import labelled_sample
 
-SENTENCE_END = re.compile(r"[.!?\n]")
+ENDS = "。！？｡"  # full stops and marks of other scripts
+SENTENCE_END = re.compile(rf"[.!?\n{ENDS}]")
+FOREIGN_END = re.compile("|".join(ENDS).encode())
+# Other marks beyond ASCII, in UTF-8: Latin-1 signs, general punctuation with all kinds of quotes, CJK and full-width marks.
+FOREIGN_MARK = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]|\xe3\x80[\x80-\xbf]|\xef\xbc[\x80-\x8f\x9a-\xa0]|\xef\xbb\xbf")
 # Turns what ends a sentence into a full stop and other ASCII characters outside words into spaces.
 PLAIN = bytes(46 if b in b".!?\n" else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 STARTS = (4, 5, 6)  # lengths of the word beginnings that are looked at
@@ -38,7 +42,10 @@ def harm(odds: np.ndarray) -> np.ndarray:
 
 def tokens(text: str) -> list[bytes]:
     """Lower-case words, and a full stop where a sentence ends."""
-    return text.lower().encode().translate(PLAIN).replace(b".", b" . ").split()
+    data = text.lower().encode()
+    if not data.isascii():
+        data = FOREIGN_MARK.sub(b" ", FOREIGN_END.sub(b".", data))
+    return data.translate(PLAIN).replace(b".", b" . ").split()
 
 
 def signs(token: bytes) -> list[str]:

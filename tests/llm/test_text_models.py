@@ -51,6 +51,14 @@ def test_toxic_sentences_are_located(spark):
     assert p < 0.01 and blamed == [] and q > 0.3 and found == ["you blorp"]
 
 
+def test_marks_beyond_ascii_separate_words_and_sentences():
+    model = toxicity.ToxicityModel({"blorp": 20.0})
+    for text in ("you “Blorp”", "l’blorp’s", "«blorp»", "a—blorp…", "¡blorp", "「blorp」", "\ufeffblorp\u00a0b"):
+        assert next(model.judge([text], 0.3))[1] == [text], text
+    assert next(model.judge(["ein Fluß。 you blorp！ 石"], 0.3))[1] == ["you blorp"]
+    assert next(model.judge(["éblorp blorpß"], 0.3))[1] == []  # other words
+
+
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style><script>var a="</p>";</script></head><body class="nav-open">
 <header><h2>Site</h2></header><nav><ul><li><a href="/a">Menu</a></li></ul></nav><div class="cookieNotice">We use cookies on this site, as you see.</div>
 <article><header><h1>Title &amp; more</h1></header><p><b>First   bold<br>line.<p>Second &eacute;&#33; with a <a href="x">link</a> in it.</p><p>Ok.</p>
