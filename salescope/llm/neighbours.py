@@ -178,7 +178,7 @@ def _walk(queries: np.ndarray, vectors: np.ndarray, links: np.ndarray, found: np
 def _search_shard(index: tuple, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pd.DataFrame:
     """The best finds of one shard, with their exact cosines."""
     vectors, ids, counts, layers = index
-    found = walk_to(unit(queries), unit(vectors), layers, BEAM)[:, : 2 * k + 2]
+    found = walk_to(unit(queries), unit(vectors), layers, BEAM)
     a, b = queries / np.abs(queries).max(1, keepdims=True), vectors / np.abs(vectors).max(1, keepdims=True)
     a, b = a / np.sqrt((a * a).sum(1, keepdims=True)), b / np.sqrt((b * b).sum(1, keepdims=True))
     scores = np.where(found >= 0, np.einsum("qd,qjd->qj", a, b[found]), -np.inf)
