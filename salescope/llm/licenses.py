@@ -23,6 +23,11 @@ NOTICES = {
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0"],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0"],
+    "AGPL-3.0": [
+        "GNU Affero General Public License",  # the title line, which sets its text apart from that of the GPL
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "SPDX-License-Identifier: AGPL-3.0",
+    ],
     "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0"],
     "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
@@ -44,8 +49,8 @@ def notice_templates(spark: SparkSession) -> DataFrame:
 
 
 def _terms(text: Column) -> Column:
-    """Distinct lower-case words and numbers; a version such as 2.0 is one of them."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0)))
+    """Lower-case words and numbers, as often as they occur; a version such as 2.0 is one of them."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z]+|[0-9]+(?:\.[0-9]+)*"), F.lit(0))
 
 
 def _without_holders(text: Column) -> Column:
@@ -54,14 +59,14 @@ def _without_holders(text: Column) -> Column:
 
 def term_weights(files: DataFrame) -> tuple[DataFrame, float]:
     """``term`` and ``idf`` of every word of the files, and the weight of a word that none has."""
-    counts = files.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
+    counts = files.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").count()
     n = files.count()
     idf = F.log(F.lit(n + 1.0) / (F.col("count") + 1)) + 1
     return kept(counts.select("term", idf.alias("idf"))), log(n + 1) + 1
 
 
 def template_weights(idf: DataFrame, unseen: float, templates: DataFrame) -> DataFrame:
-    """The templates' terms: ``template`` (a number), ``license``, ``full``, ``term``, ``idf`` and the template's ``norm``.
+    """The templates' terms: ``template`` (a number), ``license``, ``full``, ``term``, ``weight`` and the template's ``norm``.
 
     ``full`` templates, those of several lines, are whole licence texts.
     """
@@ -71,10 +76,12 @@ def template_weights(idf: DataFrame, unseen: float, templates: DataFrame) -> Dat
         F.col("text").contains("\n").alias("full"),
         F.explode(_terms(_without_holders(F.col("text")))).alias("term"),
     )
+    terms = terms.groupBy(*terms.columns).agg(F.count("*").alias("times"))
     known = idf.join(F.broadcast(terms.select("term").distinct()), "term", "left_semi")
-    weighted = terms.join(F.broadcast(known), "term", "left").withColumn("idf", F.coalesce("idf", F.lit(unseen)))
-    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("norm"))
-    return weighted.join(norms, "template").select("template", "license", "full", "term", "idf", "norm")
+    weight = F.col("times") * F.coalesce("idf", F.lit(unseen))
+    weighted = terms.join(F.broadcast(known), "term", "left").withColumn("weight", weight)
+    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
+    return weighted.join(norms, "template").select("template", "license", "full", "term", "weight", "norm")
 
 
 def _passages(files: DataFrame, telling: list[str]) -> DataFrame:
@@ -102,18 +109,20 @@ def license_scan(files: DataFrame, templates: DataFrame, least: float = 0.8) ->
     weights = kept(template_weights(idf, unseen, templates))
     # A match shares more weight with the template than its commonest terms hold together, so
     # it has one of the others; lines without them are passed over.
-    by_weight = Window.partitionBy("template").orderBy("idf", "term")
-    telling = weights.where("not full").withColumn("below", F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(by_weight)) / F.col("norm"))
+    by_weight = Window.partitionBy("template").orderBy("weight", "term")
+    share = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(by_weight)) / F.col("norm")
+    telling = weights.where("not full").withColumn("below", share)
     telling = [r.term for r in telling.where(F.col("below") >= least - 1e-9).select("term").distinct().collect()]
-    words = kept(_passages(files, telling).select("id", "line", F.explode("terms").alias("term")))
+    words = _passages(files, telling).select("id", "line", F.explode("terms").alias("term"))
+    words = kept(words.groupBy("id", "line", "term").agg(F.count("*").alias("times")))
     used = kept(idf.join(words.select("term").distinct(), "term", "left_semi"))
-    words = words.join(broadcast_if_small(used, F.length("term") + 8), "term")
-    norms = words.groupBy("id", "line").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("own_norm"))
+    words = words.join(broadcast_if_small(used, F.length("term") + 8), "term").withColumn("own", F.col("times") * F.col("idf"))
+    norms = words.groupBy("id", "line").agg(F.sqrt(F.sum(F.col("own") * F.col("own"))).alias("own_norm"))
     own = (
-        words.join(F.broadcast(weights.drop("idf")), "term")
+        words.join(F.broadcast(weights), "term")
         .where("line = -1 or not full")
         .groupBy("id", "line", "template", "license", "norm")
-        .agg(F.sum(F.col("idf") * F.col("idf")).alias("shared"))
+        .agg(F.sum(F.col("own") * F.col("weight")).alias("shared"))
         .join(norms, ["id", "line"])
         .withColumn("score", F.col("shared") / F.col("own_norm") / F.col("norm"))
         .where(F.col("score") >= least - 1e-9)

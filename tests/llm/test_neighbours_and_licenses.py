@@ -1,5 +1,9 @@
 """Nearest neighbours against brute force, licences on a small tree of made-up files."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -83,3 +87,44 @@ def test_full_licence_files_apply_to_their_folders(spark):
     got = licenses.license_scan(spark.createDataFrame(rows, "path string, text string"), licenses.notice_templates(spark))
     found = {r.path: (r.license, r.found_in) for r in got.where("license is not null").collect()}
     assert found == {p: x for n in names for p, x in ((f"{n}/LICENSE", (n, f"{n}/LICENSE")), (f"{n}/src/a.py", (n, n)))}
+
+
+def test_affero_licence_is_told_from_the_general_one(spark):
+    gpl = (licenses.TEXTS / "GPL-3.0.txt").read_text()
+    # A stand-in for the Affero licence, whose text is that of the general one but for its title and a section.
+    affero = gpl.replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE").replace("Use with the GNU Affero", "Remote Network Interaction; Use with the GNU")
+    rows = [(f"x{i}.txt", f"the river w{i} and this software") for i in range(300)]
+    rows += [("a/LICENSE", affero), ("g/COPYING", gpl), ("h/COPYING", gpl.replace("your program", "this program"))]
+    got = licenses.license_scan(spark.createDataFrame(rows, "path string, text string"), licenses.notice_templates(spark))
+    found = {r.path: r.license for r in got.where("license is not null").collect()}
+    assert found == {"a/LICENSE": "AGPL-3.0", "g/COPYING": "GPL-3.0", "h/COPYING": "GPL-3.0"}
+
+
+def test_scores_equal_brute_force(spark):
+    rng = random.Random(9)
+    words = "licensed under the mit license river stone town and of version 2.0 3 gpl".split()
+    files = [(f"{i}.txt", "\n".join(" ".join(rng.choices(words, k=rng.randint(1, 9))) for _ in range(4))) for i in range(150)]
+    files += [("150.txt", "license license under the mit"), ("151.txt", "mit " * 5000)]
+    templates = [("A", "licensed under the mit license"), ("B", "under the gpl license version 3"), ("C", "under the gpl license version 3")]
+    idf = {}
+    for _, text in files:
+        for word in set(text.split()):
+            idf[word] = idf.get(word, 0) + 1
+    idf = {w: math.log((len(files) + 1) / (n + 1)) + 1 for w, n in idf.items()}
+
+    def vector(text):
+        return {w: n * idf[w] for w, n in Counter(text.split()).items()}
+
+    def cosine(a, b):
+        return sum(a[w] * b.get(w, 0) for w in a) / math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+
+    want = {}
+    for path, text in files:
+        scores = [(-round(cosine(vector(line), vector(t)), 9), name) for line in text.split("\n") for name, t in templates if line.strip()]
+        score, name = min(scores)
+        want[path] = (name, -score) if -score >= 0.8 else (None, None)
+    got = licenses.license_scan(
+        spark.createDataFrame(files, "path string, text string"), spark.createDataFrame(templates, "license string, text string")
+    )
+    found = {r.path: (r.license, r.score and round(r.score, 9)) for r in got.collect()}
+    assert found == want and {w[0] for w in want.values()} == {"A", "B", None}
