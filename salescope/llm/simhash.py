@@ -29,6 +29,11 @@ LOOKUP_COST = 50
 # Fingerprints sharing one looked-up value that are compared in pairs; larger groups
 # are linked by a search that emits one link for each member.
 PAIRED = 48
+# Fingerprints sharing one looked-up value from which the value is split by further bits.
+# Their number is estimated from one fingerprint in ``SAMPLED``; links do not depend on it.
+HOT = 20_000
+SAMPLED = 64
+MOST_HOT = 100_000
 
 
 def fingerprint(text: str | None, shingle_words: int = 4) -> int:
@@ -109,21 +114,52 @@ def close_pairs(distinct: DataFrame, max_bits: int) -> DataFrame:
     returned: any two are connected by a chain of returned links.
     """
     n, together = bit_statistics(distinct)
+    plan = plan_parts(n, together, max_bits)
     # Both sides of a pair are looked up within half the part's threshold, so they meet.
     lookups = F.array(
         *(
             F.struct(F.lit(i).alias("part"), F.lit(_signed(mask)).alias("mask"), F.lit(_signed(v)).alias("flip"))
-            for i, (mask, threshold) in enumerate(plan_parts(n, together, max_bits))
+            for i, (mask, threshold) in enumerate(plan)
             for v in _variants(mask, threshold // 2)
         )
     )
-    looked_up = distinct.select("fp", F.explode(lookups).alias("p")).select(
-        "p.part", F.expr("(fp & p.mask) ^ p.flip").alias("value"), "fp"
-    )
+
+    def look_up(prints: DataFrame) -> DataFrame:
+        found = prints.select("fp", F.explode(lookups).alias("p"))
+        return found.select("p.part", F.expr("(fp & p.mask) ^ p.flip").alias("value"), "fp")
+
+    # A value counts as hot from a share of all fingerprints at least, so there are few hot ones.
+    limit = max(HOT, n // MOST_HOT) // SAMPLED
+    some = look_up(distinct.where(F.pmod(F.xxhash64("fp"), F.lit(SAMPLED)) == 0))
+    hot = kept(some.groupBy("part", "value").count().where(F.col("count") > limit).select("part", "value"))
+    looked_up = look_up(distinct)
+    if not hot.isEmpty():
+        looked_up = _split_values(looked_up, hot, [mask for mask, _ in plan], max_bits)
     dealt = looked_up.repartition("part", "value").sortWithinPartitions("part", "value")
     return dealt.mapInPandas(_linker(max_bits), "x long, y long").distinct()
 
 
+def _split_values(looked_up: DataFrame, hot: DataFrame, masks: list[int], max_bits: int) -> DataFrame:
+    """``looked_up`` with each ``hot`` value split by the bits outside its part.
+
+    These bits are dealt into ``max_bits + 1`` sets, at least one of which is the same in both
+    fingerprints of a close pair.  So each fingerprint goes to as many finer values, and meets
+    there all that are close to it.
+    """
+    finer = F.lit(None)
+    for part, mask in enumerate(masks):
+        others = [b for b in range(64) if not mask >> b & 1]
+        sets = [sum(1 << b for b in others[i :: max_bits + 1]) for i in range(max_bits + 1)]
+        values = [
+            F.struct(F.lit(len(masks) + i).alias("part"), F.xxhash64("part", "value", F.col("fp").bitwiseAND(F.lit(_signed(s)))).alias("value"))
+            for i, s in enumerate(sets)
+        ]
+        finer = F.when(F.col("part") == part, F.array(*values)).otherwise(finer)
+    alone = F.array(F.struct("part", "value"))
+    marked = looked_up.join(F.broadcast(hot.withColumn("hot", F.lit(True))), ["part", "value"], "left")
+    return marked.select("fp", F.explode(F.when(F.col("hot"), finer).otherwise(alone)).alias("p")).select("p.part", "p.value", "fp")
+
+
 def _signed(v: int) -> int:
     return v - (1 << 64) if v >> 63 else v
 

@@ -47,6 +47,26 @@ def test_groups_equal_brute_force(spark, max_bits):
     assert {r.doc_id for r in stay.collect()} == {g[2] for g in got}
 
 
+def test_common_values_are_split_without_losing_links(spark, monkeypatch):
+    rng = random.Random(8)
+    same, prints = rng.getrandbits(40), set()
+    for _ in range(1500):  # fingerprints that share 40 bits
+        fp = rng.getrandbits(24) << 40 | same
+        prints |= {fp, fp ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64)}
+    signed = [(fp - (1 << 64) if fp >> 63 else fp,) for fp in prints]
+    df = spark.createDataFrame(signed, "fp long").repartition(5)
+    split = []
+    whole = simhash._split_values
+    monkeypatch.setattr(simhash, "_split_values", lambda *a: split.append(1) or whole(*a))
+
+    def groups():
+        return {r.node: r.component for r in connected_components(simhash.close_pairs(df, 4).toDF("a", "b")).collect()}
+
+    want = groups()
+    monkeypatch.setattr(simhash, "HOT", 64)
+    assert groups() == want and split == [1] and len(want) > 1000
+
+
 def test_repeated_rows_leave_one_that_keeps_its_text(spark):
     rng = random.Random(5)
     a, b, c, d = (" ".join(rng.choice("abcdefghij") * rng.randint(1, 6) for _ in range(80)) for _ in range(4))
