@@ -27,7 +27,7 @@ from salescope.llm.common import broadcast_if_small, free_name, in_small_batches
 WORDS_A_PART = 1 << 26  # words whose lookups meet in one part at most; a part holds only the marks among them
 PIECE_WORDS = 1 << 16  # words of a document that are hashed at once
 FLUSH_WORDS = 1 << 18  # words whose lookups are packed together
-REMEMBERED = 1 << 18  # words whose digest a task keeps
+REMEMBERED = 1 << 15  # words whose digest a Python worker keeps
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _PACKED = "part int, probe boolean, unit long, hashes binary, twice binary, docs binary, counts binary, places binary"
