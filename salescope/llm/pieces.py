@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -127,9 +128,19 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids", column: st
 def encode_checked(docs: DataFrame, model_path: str) -> DataFrame:
     """``docs`` without ``text`` but with ``ids``, ``n_ids`` and ``exact``: whether decoding gives the text back.
 
-    A text that holds the model's own sign for a space does not come back exactly.
+    A text that holds the model's own sign for a space does not come back exactly.  Columns of
+    these names are replaced.  Words are remembered within a task only, so workers that wait for
+    their next task hold none.
     """
-    text = free_name(docs, "_decoded")
-    decoded = decode_ids(encode_texts(docs, model_path), model_path, column=text)
-    exact = F.col(text) == F.coalesce("text", F.lit(""))
-    return decoded.withColumns({"n_ids": F.size("ids"), "exact": exact}).drop("text", text)
+    model, name = _read(model_path), free_name(docs, "_encoded")
+
+    @F.pandas_udf("ids array<int>, exact boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(model)
+        for texts in batches:
+            ids = [encoder.encode(t) for t in texts]
+            exact = [encoder.pieces.decode(i.tolist()) == (t or "") for i, t in zip(ids, texts)]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": exact})
+
+    encoded = in_small_batches(docs).withColumn(name, encode("text")).drop("text", "ids", "n_ids", "exact")
+    return encoded.select("*", f"{name}.ids", F.size(f"{name}.ids").alias("n_ids"), f"{name}.exact").drop(name)
