@@ -59,7 +59,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5) -> Data
         .groupBy("length", "block")
         .applyInPandas(_pack_queries, "length int, queries binary")
     )
-    visits = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, ["length", "shard"])
+    visits = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    # Every block occurs once for each shard, which Spark's estimate of its size leaves out: broadcast, the copies
+    # would all pass through the driver.
+    visits = visits.hint("merge").join(index, ["length", "shard"])
 
     def search(batches):
         for batch in batches:

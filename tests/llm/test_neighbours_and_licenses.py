@@ -42,6 +42,14 @@ def test_few_or_no_vectors(spark):
     assert neighbours.nearest_neighbours(df.limit(0), F.lit(True)).collect() == []
 
 
+def test_query_blocks_do_not_pass_through_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 64)
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(np.random.default_rng(4).normal(size=(300, 8)))]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    assert len(found.collect()) == 30
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_own_notice_then_nearest_folder(spark):
     files = [
         ("LICENSE", "Released under the MIT License."),
