@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from salescope.operators import cleaning, reports
 from salescope.plans import dashboard, lines, reports as report_queries
+from salescope.session import spread
 from salescope.sources.tables import order_lines
 
 
@@ -102,3 +103,10 @@ def test_summary_bundle_skips_missing_keys(spark, base):
     fact = cleaning.report_lines(order_lines(spark, base))
     assert set(summary_bundle(fact)) == {"regional_summary", "yearly_summary", "category_summary"}
     assert set(summary_bundle(fact.drop("region", "category", "sub_category"))) == {"yearly_summary"}
+
+
+def test_a_task_reads_a_bounded_part_of_the_input(spark, tmp_path):
+    path = str(tmp_path / "files")
+    spark.range(0, 60, 1, 60).write.parquet(path)
+    # Opening a file counts as 4 MB, so a task of 16 MB takes at most four of them.
+    assert spread(spark.read.parquet(path)).rdd.getNumPartitions() >= 15
