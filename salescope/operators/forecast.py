@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescope.session import work_dir
+
 
 def monthly_units(lines: DataFrame) -> DataFrame:
     """Units sold of every ``sub_category`` in each ``order_year`` and ``order_month`` with lines."""
@@ -51,7 +53,9 @@ def demand_forecast(lines: DataFrame) -> DataFrame:
     Forecasts for the latest year use earlier lines only, so they show how far to trust those for
     the next.  A sub-category or month without history is forecast as 0.
     """
-    months = monthly_units(lines)
+    # Stored, as each step below would otherwise deduplicate and add up all lines again.
+    work_dir(lines.sparkSession)
+    months = monthly_units(lines).checkpoint(eager=True)
     latest = months.agg(F.max("order_year")).scalar()
     month = F.explode(F.sequence(F.lit(1), F.lit(12))).alias("order_month")
     grid = months.select("sub_category").distinct().withColumn("_latest", latest).select("sub_category", "_latest", month)

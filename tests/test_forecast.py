@@ -43,3 +43,8 @@ def test_growth_and_season_go_on(spark):
     first = demand_forecast(lines.where("year(order_date) = 2001")).where("order_year = 2001").collect()
     assert len(first) == 24 and {r.forecast_units for r in first} == {0.0}
     assert demand_forecast(lines.limit(0)).count() == 0
+
+
+def test_lines_are_added_up_once(spark):
+    found = demand_forecast(distinct_lines(order_lines(spark, data_dir("sf0.01"))))
+    assert found.inputFiles() == []  # only the stored months are read from here on
