@@ -3,6 +3,9 @@
 from datetime import date
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
+from salescope.functions.text import strip
 from salescope.operators.cleaning import clean_sales
 from salescope.sources.landing import file_encoding_audit, header_normalization, read_sales_csv
 
@@ -100,3 +103,18 @@ def test_bundle_skips_empty_reports_and_round_trips(spark, tmp_path):
     assert listing == {"a": 5}
     assert sorted(r.x for r in spark.read.parquet(str(tmp_path / "a")).collect()) == [0, 2, 4, 6, 8]
     assert not (tmp_path / "b").exists()
+
+
+def test_each_line_is_parsed_once(spark):
+    rows = read_sales_csv(_lines(spark, {"a.csv": ("utf-8", [HEADER, _row(1)])}))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the file's header line and once for its data lines, not once for each field.
+    assert plan.count("from_csv") <= 2
+
+
+def test_padding_is_any_unicode_white_space(spark):
+    # Made-up padding: every character that the pattern for white space matches, and some that it does not.
+    codes = [*range(1, 0x3100), 0xFEFF]
+    texts = spark.createDataFrame([(f"{chr(c)} a{chr(c)}b{chr(c)}",) for c in codes], "text string")
+    expected = F.regexp_replace("text", r"(?U)^\s+|\s+$", "")
+    assert texts.where(~strip(F.col("text")).eqNullSafe(expected)).count() == 0
