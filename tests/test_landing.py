@@ -1,5 +1,6 @@
 """Landing CSV decoding and cleaning on small made-up files."""
 
+import re
 from datetime import date
 from decimal import Decimal as D
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from salescope.functions.text import strip
 from salescope.operators.cleaning import clean_sales
 from salescope.sources.landing import file_encoding_audit, header_normalization, read_sales_csv
+from salescope.sources.tables import ORDER_LINE_NAMES
 
 HEADER = (
     "Row ID,Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Customer Name,Segment,Country,City,State,"
@@ -118,3 +120,10 @@ def test_padding_is_any_unicode_white_space(spark):
     texts = spark.createDataFrame([(f"{chr(c)} a{chr(c)}b{chr(c)}",) for c in codes], "text string")
     expected = F.regexp_replace("text", r"(?U)^\s+|\s+$", "")
     assert texts.where(~strip(F.col("text")).eqNullSafe(expected)).count() == 0
+
+
+def test_deduplication_moves_each_text_once(spark, capsys):
+    rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in [*ORDER_LINE_NAMES, "arrived_at", "file_name", "line_no"]))
+    clean_sales(rows, keep_source=True).explain("formatted")
+    kept = re.findall(r"partial_min\((?:named_)?struct\((.*)", capsys.readouterr().out)
+    assert kept and not any("order_id" in columns for columns in kept)
