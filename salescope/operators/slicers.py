@@ -160,7 +160,11 @@ def sliced_growth(lines: DataFrame, filters: DataFrame) -> DataFrame:
     The prior year's lines must pass the view's selections on every field but ``order_year``,
     so a view of a single year is still compared with the year before it.
     """
-    masks = view_masks(lines, filters, ignoring=["order_year"])
+    return growth_by_view(view_masks(lines, filters, ignoring=["order_year"]))
+
+
+def growth_by_view(masks: ViewMasks) -> DataFrame:
+    """``sliced_growth`` of lines whose masks look past the years."""
     groups = masks.lines.groupBy("_word", "_pass", "_open_order_year", F.year("order_date").alias("_y"))
     groups = per_view(groups.agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p")), masks, "_open_order_year")
     chosen = F.call_function("shiftright", F.col("_pass"), F.col("_bit")).bitwiseAND(F.lit(1)) == 1
@@ -196,7 +200,11 @@ def sliced_product_ranks(lines: DataFrame, filters: DataFrame) -> DataFrame:
     Names without a passing line count as 0: they rank before negative revenues and before
     profits.  They are counted, not listed.
     """
-    masks = view_masks(lines, filters)
+    return product_ranks_by_view(view_masks(lines, filters), lines)
+
+
+def product_ranks_by_view(masks: ViewMasks, lines: DataFrame) -> DataFrame:
+    """``sliced_product_ranks`` of lines with masks; ``lines`` has all product names."""
     groups = masks.lines.groupBy("_word", "_pass", "product_name")
     groups = per_view(groups.agg(F.sum("sales").alias("_s"), F.sum("profit").alias("_p")), masks)
     members = groups.groupBy("view_id", "product_name").agg(F.sum("_s").alias("_s"), F.sum("_p").alias("_p"))

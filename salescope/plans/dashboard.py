@@ -186,7 +186,8 @@ def sliced_revenue_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sliced_regional_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = reports.with_margin(_lines(spark, base_dir))
-    return views.regional_analysis(slicers.view_masks(lines, dashboard_filters(spark, base_dir)))
+    masks = slicers.view_masks(lines, dashboard_filters(spark, base_dir))
+    return views.regional_analysis(views.add_up(masks, ["region"], [["region"]]))
 
 
 def sliced_kpi_cards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,28 +272,31 @@ def dashboard_bundle(lines: DataFrame, by: Sequence[str] = ()) -> dict:
     }
 
 
+# Columns that a view can select by, but that no dataset under the views shows or adds up.
+ONLY_SELECTED_BY = ["row_id", "customer_id", "customer_name", "city", "state", "postal_code", "product_id"]
+
+
 def dashboard_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recompute every dashboard dataset, without selections and under each saved view.
 
     Datasets over all lines are written below ``out_dir`` by name; those under the saved views,
     with their ``view_id``, below ``out_dir/views``.  The lines are stored once, with the views
-    that each passes as bits; every dataset reads its own columns of them and adds them up before
-    it repeats the sums for each view.  Measures that look past a selection do so under every view
+    that each passes as bits, and added up once for the datasets under the views; only the sums
+    are repeated for each view.  Measures that look past a selection do so under every view
     (see ``salescope.operators.views``).  Returns the listing (report, rows, path).
     """
     out_dir = out_dir or new_run_dir(spark, "dashboard_refresh")
     lines = write_clean(reports.with_margin(_lines(spark, base_dir)), f"{out_dir}/lines", partition_by=None)
-    filters = dashboard_filters(spark, base_dir)
-    masks = slicers.view_masks(lines, filters, ignoring=views.IGNORED)
-    masks = masks._replace(lines=write_clean(masks.lines, f"{out_dir}/lines_by_view", partition_by=None))
+    masks = slicers.view_masks(lines, dashboard_filters(spark, base_dir), ignoring=views.IGNORED)
+    by_view = masks.lines.drop(*ONLY_SELECTED_BY)
+    masks = masks._replace(lines=write_clean(by_view, f"{out_dir}/lines_by_view", partition_by=None))
     latest = lines.agg(F.max(F.year("order_date"))).scalar()
     everything = dashboard_bundle(lines) | {
         "product_rank_by_sales": ranking.product_rank_by_sales(lines),
         "product_rank_by_profit": ranking.product_rank_by_profit(lines),
     }
-    by_view = views.bundle(masks, latest) | {
-        "kpi_totals": slicers.sliced_kpi_cards(lines, filters),
-        "growth": slicers.sliced_growth(lines, filters),
-        "product_ranks": slicers.sliced_product_ranks(lines, filters),
+    under_views = views.bundle(masks, latest) | {
+        "growth": slicers.growth_by_view(masks),
+        "product_ranks": slicers.product_ranks_by_view(masks, lines),
     }
-    return write_bundle(spark, everything | {f"views/{name}": df for name, df in by_view.items()}, out_dir)
+    return write_bundle(spark, everything | {f"views/{name}": df for name, df in under_views.items()}, out_dir)

@@ -179,3 +179,14 @@ def test_orders_count_once_for_each_view_and_member(bundle):
             modes.append((view, mode, n, n / len({r["order_id"] for r in mine})))
     assert_same_rows(_rows_of(bundle["region_performance"].select("view_id", "region", "orders")), orders)
     assert_same_rows(_rows_of(bundle["shipping_analysis"].drop("avg_shipping_days")), modes)
+
+
+def test_datasets_under_views_read_sums_in_place_of_lines(spark, tmp_path):
+    lines = with_margin(spark.createDataFrame(ROWS, SCHEMA))
+    filters = spark.createDataFrame([(1, "region", "East"), (2, "order_year", "2013")], "view_id bigint, field string, value string")
+    masks = slicers.view_masks(lines, filters, ignoring=views.IGNORED)
+    masks.lines.write.parquet(str(tmp_path / "lines"))
+    stored = masks._replace(lines=spark.read.parquet(str(tmp_path / "lines")))
+    assert stored.lines.inputFiles()
+    read_lines = [name for name, df in views.bundle(stored, F.lit(2014)).items() if df.inputFiles()]
+    assert read_lines == []
