@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.plans import reports
+from salescope.plans import lines, reports
 from salescope.sources.tables import ORDER_LINE_COLUMNS
 
 QUERIES = [
     reports.exploratory_report_run,
+    lines.light_clean,
 ]
 
 
