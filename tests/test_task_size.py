@@ -9,6 +9,7 @@ from salescope.sources.tables import ORDER_LINE_COLUMNS
 QUERIES = [
     reports.exploratory_report_run,
     lines.light_clean,
+    lines.null_report,
 ]
 
 
