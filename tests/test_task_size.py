@@ -10,6 +10,7 @@ QUERIES = [
     reports.exploratory_report_run,
     lines.light_clean,
     lines.null_report,
+    lines.preview_rows,
 ]
 
 
