@@ -11,6 +11,7 @@ QUERIES = [
     lines.light_clean,
     lines.null_report,
     lines.preview_rows,
+    lines.read_clean,
 ]
 
 
