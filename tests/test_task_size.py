@@ -12,6 +12,7 @@ QUERIES = [
     lines.null_report,
     lines.preview_rows,
     lines.read_clean,
+    reports.summary_metrics,
 ]
 
 
