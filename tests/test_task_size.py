@@ -13,6 +13,7 @@ QUERIES = [
     lines.preview_rows,
     lines.read_clean,
     reports.summary_metrics,
+    reports.sales_report_run,
 ]
 
 
