@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from salescope.plans import lines, reports
+from salescope.plans import dashboard, lines, reports
 from salescope.sources.tables import ORDER_LINE_COLUMNS
 
 QUERIES = [
@@ -14,6 +14,7 @@ QUERIES = [
     lines.read_clean,
     reports.summary_metrics,
     reports.sales_report_run,
+    dashboard.approx_region_median_margin,
 ]
 
 
