@@ -15,6 +15,7 @@ QUERIES = [
     reports.summary_metrics,
     reports.sales_report_run,
     dashboard.approx_region_median_margin,
+    reports.bottom_products_by_profit,
 ]
 
 
