@@ -16,6 +16,7 @@ QUERIES = [
     reports.sales_report_run,
     dashboard.approx_region_median_margin,
     reports.bottom_products_by_profit,
+    reports.category_analysis,
 ]
 
 
