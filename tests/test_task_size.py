@@ -17,6 +17,7 @@ QUERIES = [
     dashboard.approx_region_median_margin,
     reports.bottom_products_by_profit,
     reports.category_analysis,
+    reports.channel_analysis,
 ]
 
 
