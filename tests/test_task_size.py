@@ -18,6 +18,7 @@ QUERIES = [
     reports.bottom_products_by_profit,
     reports.category_analysis,
     reports.channel_analysis,
+    dashboard.discount_cap_scenario,
 ]
 
 
