@@ -19,6 +19,7 @@ QUERIES = [
     reports.category_analysis,
     reports.channel_analysis,
     dashboard.discount_cap_scenario,
+    reports.discount_impact,
 ]
 
 
