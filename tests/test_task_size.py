@@ -20,6 +20,7 @@ QUERIES = [
     reports.channel_analysis,
     dashboard.discount_cap_scenario,
     reports.discount_impact,
+    dashboard.discount_margin_trend,
 ]
 
 
