@@ -21,6 +21,7 @@ QUERIES = [
     dashboard.discount_cap_scenario,
     reports.discount_impact,
     dashboard.discount_margin_trend,
+    dashboard.discount_vs_margin,
 ]
 
 
